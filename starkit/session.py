@@ -51,3 +51,24 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class VersionedTable:
+    """A table kept as numbered, immutable versions under one folder.
+
+    Each write adds ``<path>/v=<n>``; earlier versions stay readable, which is
+    what recovery of deleted rows and what-if copies read from.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def version_path(self, n: int) -> str:
+        return f"{self.path}/v={n}"
+
+    def write(self, df: DataFrame, n: int) -> DataFrame:
+        return write_table(df, self.version_path(n))
+
+    def read(self, n: int) -> DataFrame:
+        return self.spark.read.parquet(self.version_path(n))
