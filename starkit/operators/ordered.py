@@ -8,8 +8,8 @@ bounded by the number of shuffle partitions, so broadcasting it is safe at any
 data size.
 
 Rows that tie on the range key always land in the same range, so ranks never
-straddle a boundary. The ranged rows are checkpointed once (a reliable
-checkpoint in ``spark.checkpoint.dir``), which also cuts the lineage. A single value held by a large share of all rows still
+straddle a boundary. The ranged rows are written once to the shared folder
+(``spark.checkpoint.dir``) and read back, which also cuts the lineage. A single value held by a large share of all rows still
 makes one large range; the window over it spills to disk rather than fail.
 """
 
@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starkit.session import storage_root
+from starkit.session import run_folder, write_table
 
 _PART = "_range_part"
 
@@ -34,14 +34,16 @@ def _partitions(df: DataFrame, parts: int | None) -> int:
 def _ranged(df: DataFrame, range_order: Sequence[Column], parts: int | None) -> DataFrame:
     """Range-partition ``df`` and record each row's range id in a column.
 
-    The ranged rows are checkpointed to the shared checkpoint folder: range
+    The ranged rows are written to the shared folder and read back: range
     boundaries come from sampling, and the windows and the per-range counts
     must see one and the same assignment even when the two branches are
     planned with different columns or an executor is lost and recomputed.
+    Writing also cuts the lineage.
     """
     n = _partitions(df, parts)
-    storage_root(df.sparkSession)
-    return df.repartitionByRange(n, *range_order).withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
+    spark = df.sparkSession
+    ranged = df.repartitionByRange(n, *range_order).withColumn(_PART, F.spark_partition_id())
+    return write_table(ranged, run_folder(spark, "ranges"))
 
 
 def _offsets(stats: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -37,9 +37,20 @@ def current_sales(spark: SparkSession, root: str) -> DataFrame:
     return latest_by(sales_history(spark, root), "sale_id", "batch_id")
 
 
-def customers(spark: SparkSession, root: str) -> DataFrame:
-    """customer_master without verbatim repeats (one row per customer_id)."""
-    return read_table(spark, root, "customer_master").distinct()
+CUSTOMER_COLUMNS = ["customer_id", "customer_name", "city", "state", "membership", "segment"]
+
+
+def customers(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """customer_master without verbatim repeats: one row per customer_id.
+
+    Rows that share a customer_id are verbatim copies, so the columns a job
+    reads are selected first and the distinct runs on those alone: contact
+    fields nobody reads never reach the shuffle.
+    """
+    cols = list(columns) or CUSTOMER_COLUMNS
+    if "customer_id" not in cols:
+        cols = ["customer_id", *cols]
+    return read_table(spark, root, "customer_master").select(*cols).distinct()
 
 
 def products(spark: SparkSession, root: str) -> DataFrame:

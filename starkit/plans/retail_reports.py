@@ -95,10 +95,10 @@ def sales_dashboard(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- customers
 
 
-def _customer_totals(spark: SparkSession, root: str) -> DataFrame:
-    """One row per buying customer: its attributes and sale measures."""
+def _customer_totals(spark: SparkSession, root: str, *attributes: str) -> DataFrame:
+    """One row per buying customer: the given attributes and the sale measures."""
     per_customer = rb.per_key(rb.current_sales(spark, root), "customer_id")
-    return per_customer.join(rb.customers(spark, root), "customer_id")
+    return per_customer.join(rb.customers(spark, root, *attributes), "customer_id")
 
 
 CUSTOMER_SALES_SQL = with_current("""
@@ -114,7 +114,7 @@ ORDER BY rev DESC NULLS LAST, c.customer_id
 def customer_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sales count, quantity and revenue per customer."""
     return (
-        _customer_totals(spark, root)
+        _customer_totals(spark, root, "customer_name", "city", "state", "membership")
         .select("customer_id", "customer_name", "city", "state", "membership", "n", "qty", "rev")
         .orderBy(*_rev_desc("customer_id"))
     )
@@ -137,7 +137,7 @@ def customer_purchase_profile(spark: SparkSession, root: str) -> DataFrame:
     Grouping is by customer id, so namesakes stay apart; the id is hidden.
     """
     return (
-        _customer_totals(spark, root)
+        _customer_totals(spark, root, "customer_name", "membership")
         .orderBy(*_rev_desc("customer_id"))
         .select("customer_name", "membership", "n", "qty", "rev")
     )
@@ -154,7 +154,7 @@ ORDER BY n DESC, c.customer_id
 def customer_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Number of purchases per customer, most frequent first."""
     return (
-        _customer_totals(spark, root)
+        _customer_totals(spark, root, "customer_name")
         .select("customer_id", "customer_name", "n")
         .orderBy(F.col("n").desc(), "customer_id")
     )
@@ -177,7 +177,7 @@ def top_customers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     and only those reach the final task.
     """
     return (
-        _customer_totals(spark, root)
+        _customer_totals(spark, root, "customer_name", "city", "state", "membership")
         .select("customer_id", "customer_name", "city", "state", "membership", "rev")
         .orderBy(*_rev_desc("customer_id"))
         .limit(k)
@@ -198,7 +198,7 @@ ORDER BY row_num
 
 def customer_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Customers ranked by spend: row number, rank with gaps and dense rank."""
-    totals = _customer_totals(spark, root).select("customer_id", "customer_name", "city", "rev")
+    totals = _customer_totals(spark, root, "customer_name", "city").select("customer_id", "customer_name", "city", "rev")
     return with_ranks(totals, "rev", ["customer_id"]).orderBy("row_num")
 
 
@@ -223,7 +223,7 @@ def customer_value_segments(spark: SparkSession, root: str) -> DataFrame:
     customer with a broadcast join. The test ``rev > sum / count`` runs as
     ``rev * count > sum`` so it is exact.
     """
-    totals = _customer_totals(spark, root).select("customer_id", "customer_name", "membership", "rev")
+    totals = _customer_totals(spark, root, "customer_name", "membership").select("customer_id", "customer_name", "membership", "rev")
     mean = totals.agg(F.sum("rev").alias("_s"), F.count("rev").alias("_k"))
     high = (F.col("rev").cast("decimal(38,2)") * F.col("_k")) > F.col("_s")
     return (
@@ -256,7 +256,7 @@ FROM t ORDER BY rev DESC NULLS LAST, membership
 def membership_behavior(spark: SparkSession, root: str) -> DataFrame:
     """Buying behaviour per membership tier (membership text taken exactly)."""
     per_tier = (
-        _customer_totals(spark, root)
+        _customer_totals(spark, root, "membership")
         .groupBy("membership")
         .agg(*rb.merged_measures(), F.count(F.lit(1)).alias("customers"))
     )
@@ -286,7 +286,7 @@ def customer_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
         cur.withColumn("year", F.year("sale_date")).withColumn("month", F.month("sale_date")),
         ["customer_id", "year", "month"],
     )
-    names = rb.customers(spark, root).select("customer_id", "customer_name")
+    names = rb.customers(spark, root, "customer_name")
     return (
         per.join(names, "customer_id")
         .select("customer_id", "year", "month", "customer_name", "qty", "rev")
@@ -312,7 +312,7 @@ def customer_weekly_trend(spark: SparkSession, root: str) -> DataFrame:
         ),
         ["customer_id", "week_year", "week_no"],
     )
-    names = rb.customers(spark, root).select("customer_id", "customer_name")
+    names = rb.customers(spark, root, "customer_name")
     return (
         per.join(names, "customer_id")
         .select("customer_id", "week_year", "week_no", "customer_name", "n", "rev")
@@ -330,7 +330,7 @@ GROUP BY c.state ORDER BY rev DESC NULLS LAST, c.state
 def customer_state_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue by the customer's state; a NULL state is its own row."""
     return (
-        _customer_totals(spark, root)
+        _customer_totals(spark, root, "state")
         .groupBy("state")
         .agg(F.sum("rev").cast("decimal(22,2)").alias("rev"))
         .orderBy(F.col("rev").desc_nulls_last(), F.col("state").asc_nulls_last())
@@ -354,7 +354,7 @@ def customer_revenue_view(spark: SparkSession, root: str) -> DataFrame:
     application as ``global_temp.customer_revenue``; it stays lazy, so each
     read sees the tables as they are then.
     """
-    view = _customer_totals(spark, root).select(
+    view = _customer_totals(spark, root, "customer_name").select(
         "customer_id", "customer_name", F.col("rev").alias("total_revenue")
     )
     view.createOrReplaceGlobalTempView(CUSTOMER_REVENUE_VIEW_NAME)
@@ -871,7 +871,7 @@ ORDER BY s.sale_id
 def orders_after(spark: SparkSession, root: str, after: str = "2026-06-15 00:00:00") -> DataFrame:
     """Current sales made strictly after an instant, with the customer's name."""
     cur = rb.current_sales(spark, root).where(F.col("sold_at") > F.lit(after).cast("timestamp_ntz"))
-    names = rb.customers(spark, root).select("customer_id", "customer_name")
+    names = rb.customers(spark, root, "customer_name")
     return (
         cur.join(names, "customer_id")
         .select("sale_id", "customer_name", "sold_at", "status", "total_amount")
@@ -896,9 +896,7 @@ def sales_wide(spark: SparkSession, root: str) -> DataFrame:
     adaptive execution splits the walk-in account's oversized partition.
     """
     cur = _with_dates(rb.current_sales(spark, root))
-    cust = rb.customers(spark, root).select(
-        "customer_id", "customer_name", F.col("city").alias("customer_city"), "membership"
-    )
+    cust = rb.customers(spark, root, "customer_name", "city", "membership").withColumnRenamed("city", "customer_city")
     prod = rb.products(spark, root).select("product_id", "product_name", "category", "unit_price")
     br = rb.branches(spark, root).select("branch_id", "branch_name", F.col("city").alias("branch_city"))
     return (

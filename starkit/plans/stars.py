@@ -57,7 +57,7 @@ def build_retail_star(spark: SparkSession, root: str, out: str | None = None) ->
         f"{out}/fact_sales",
     )
     customers = write_table(
-        rb.customers(spark, root).select("customer_id", "customer_name", "city", "state", "membership"),
+        rb.customers(spark, root, "customer_name", "city", "state", "membership"),
         f"{out}/dim_customer",
     )
     products = write_table(rb.products(spark, root), f"{out}/dim_product")
@@ -201,7 +201,7 @@ def build_normalized_star(spark: SparkSession, root: str, out: str | None = None
         .select(F.col("state_name").alias("state"), F.col("city_name").alias("city"), "city_id")
     )
     customers = write_table(
-        rb.customers(spark, root)
+        rb.customers(spark, root, "customer_name", "state", "city", "membership")
         .join(F.broadcast(geo_keys), ["state", "city"], "left")
         .select("customer_id", "customer_name", "city_id", "membership"),
         f"{out}/dim_customer",
