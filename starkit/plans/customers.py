@@ -26,7 +26,8 @@ TRACKED = ["city", "state", "membership", "segment"]
 
 
 def master(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "customer_master").distinct()
+    """Master customers without verbatim repeats, with the attributes the dimensions keep."""
+    return read_table(spark, root, "customer_master").select("customer_id", *ATTRIBUTES).distinct()
 
 
 def updates(spark: SparkSession, root: str) -> DataFrame:

@@ -72,17 +72,25 @@ def classified_admissions(spark: SparkSession, root: str) -> DataFrame:
     return adm.withColumn("drop_reason", reason).drop(*[f for f, _ in checks])
 
 
-def admission_fact(spark: SparkSession, root: str) -> DataFrame:
+def admission_fact(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     """The admission fact on natural ids, with count = 1 and length of stay.
 
-    Semi joins keep only admissions whose ids exist; the calendar test is
-    pushed into the Parquet scan.
+    Rows sharing an admission_id are verbatim copies, so only the columns a
+    report reads (plus the id and the lookup keys) are selected before the
+    distinct. Semi joins keep admissions whose ids exist; the calendar test
+    is pushed into the Parquet scan.
     """
-    adm = read_table(spark, root, "admissions").where(_in_calendar("admission_date")).distinct()
+    cols = ["admission_id", *[nat for _, nat, _ in ADMISSION_LOOKUPS], "admission_date"]
+    if not columns or "length_of_stay" in columns or "discharge_date" in columns:
+        cols.append("discharge_date")
+    adm = read_table(spark, root, "admissions").where(_in_calendar("admission_date")).select(*cols).distinct()
     for table, nat, _ in ADMISSION_LOOKUPS:
         ids = read_table(spark, root, table).select(nat)
         adm = adm.join(F.broadcast(ids) if table in SMALL_DIMENSIONS else ids, nat, "left_semi")
-    return adm.withColumn("admission_count", F.lit(1).cast("bigint")).withColumn("length_of_stay", stay_days())
+    adm = adm.withColumn("admission_count", F.lit(1).cast("bigint"))
+    if "discharge_date" in cols:
+        adm = adm.withColumn("length_of_stay", stay_days())
+    return adm
 
 
 FACT_SQL_CTE = """
@@ -226,7 +234,7 @@ GROUP BY f.hospital_id, h.hospital_name ORDER BY admissions DESC, f.hospital_id
 
 def admissions_by_hospital(spark: SparkSession, root: str) -> DataFrame:
     """Number of fact admissions per hospital, most first."""
-    per = admission_fact(spark, root).groupBy("hospital_id").agg(F.count(F.lit(1)).alias("admissions"))
+    per = admission_fact(spark, root, "hospital_id").groupBy("hospital_id").agg(F.count(F.lit(1)).alias("admissions"))
     return (
         _named(per, spark, root, "hospitals", "hospital_id", "hospital_name")
         .select("hospital_id", "hospital_name", "admissions")
@@ -243,7 +251,7 @@ GROUP BY f.department_id, d.department_name ORDER BY admissions DESC, f.departme
 
 def admissions_by_department(spark: SparkSession, root: str) -> DataFrame:
     """Number of fact admissions per department, most first."""
-    per = admission_fact(spark, root).groupBy("department_id").agg(F.count(F.lit(1)).alias("admissions"))
+    per = admission_fact(spark, root, "department_id").groupBy("department_id").agg(F.count(F.lit(1)).alias("admissions"))
     return (
         _named(per, spark, root, "departments", "department_id", "department_name")
         .select("department_id", "department_name", "admissions")
@@ -260,7 +268,7 @@ GROUP BY f.doctor_id, d.doctor_name ORDER BY admissions DESC, f.doctor_id
 
 def admissions_by_doctor(spark: SparkSession, root: str) -> DataFrame:
     """Number of fact admissions per doctor (namesakes apart), most first."""
-    per = admission_fact(spark, root).groupBy("doctor_id").agg(F.count(F.lit(1)).alias("admissions"))
+    per = admission_fact(spark, root, "doctor_id").groupBy("doctor_id").agg(F.count(F.lit(1)).alias("admissions"))
     return (
         _named(per, spark, root, "doctors", "doctor_id", "doctor_name")
         .select("doctor_id", "doctor_name", "admissions")
@@ -277,7 +285,7 @@ FROM fact GROUP BY month ORDER BY month
 def admissions_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Number of fact admissions per calendar month (yyyy-MM) of admission."""
     return (
-        admission_fact(spark, root)
+        admission_fact(spark, root, "admission_date")
         .groupBy(F.date_format("admission_date", "yyyy-MM").alias("month"))
         .agg(F.count(F.lit(1)).alias("admissions"))
         .orderBy("month")
@@ -291,7 +299,7 @@ SELECT avg(los)::DOUBLE AS avg_length_of_stay FROM fact
 
 def average_stay(spark: SparkSession, root: str) -> DataFrame:
     """Mean length of stay over fact admissions with a discharge date."""
-    return admission_fact(spark, root).agg(F.avg("length_of_stay").cast("double").alias("avg_length_of_stay"))
+    return admission_fact(spark, root, "length_of_stay").agg(F.avg("length_of_stay").cast("double").alias("avg_length_of_stay"))
 
 
 STAY_BY_HOSPITAL_SQL = "WITH " + FACT_SQL_CTE + """
@@ -304,7 +312,7 @@ GROUP BY f.hospital_id, h.hospital_name ORDER BY total_days DESC NULLS LAST, f.h
 def stay_by_hospital(spark: SparkSession, root: str) -> DataFrame:
     """Total and mean patient days per hospital, by total days descending."""
     per = (
-        admission_fact(spark, root)
+        admission_fact(spark, root, "hospital_id", "length_of_stay")
         .groupBy("hospital_id")
         .agg(F.sum("length_of_stay").cast("bigint").alias("total_days"), F.avg("length_of_stay").alias("avg_days"))
     )
