@@ -179,3 +179,88 @@ def with_running_stats(
             "_rows_before", "_sum_before", "_cnt_before", "_g", "_S", "_C", "_g_back", "_S_back", "_C_back",
         )
     )
+
+
+def segmented_window(
+    df: DataFrame,
+    key: str,
+    seq: str,
+    prior_max: dict[str, str] | None = None,
+    lag: dict[str, str] | None = None,
+    lead: dict[str, str] | None = None,
+    parts: int | None = None,
+) -> DataFrame:
+    """Windows within each ``key`` in ``seq`` order that split a hot key across tasks.
+
+    Adds, for every ``out: src`` pair:
+
+    - ``prior_max``: the greatest ``src`` over the key's earlier rows (NULL for the first);
+    - ``lag``: ``src`` of the key's previous row; ``lead``: ``src`` of its next row.
+
+    ``(key, seq)`` must be unique and ``key`` not NULL. A plain window
+    partitioned by ``key`` puts all of a key's rows in one task; here the rows
+    are range-partitioned on ``(key, seq)``, so a key holding a third of all
+    rows spans several ranges. Each range computes the windows locally, and
+    only its first and last key can continue across a boundary: those are
+    repaired from a table with one row per range (the range's first row, last
+    row and the running maximum of its last key), which is bounded by the
+    number of ranges and broadcast.
+    """
+    prior_max, lag, lead = dict(prior_max or {}), dict(lag or {}), dict(lead or {})
+    order = [F.col(key).asc(), F.col(seq).asc()]
+    ranged = _ranged(df, order, parts)
+    w = Window.partitionBy(_PART, key).orderBy(seq)
+    local = ranged
+    for out, src in prior_max.items():
+        local = local.withColumn(f"_pm_{out}", F.max(src).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+        local = local.withColumn(f"_pmi_{out}", F.max(src).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    for out, src in lag.items():
+        local = local.withColumn(f"_lag_{out}", F.lag(src).over(w))
+    for out, src in lead.items():
+        local = local.withColumn(f"_lead_{out}", F.lead(src).over(w))
+
+    # One row per range: its first and last rows (with the values a neighbour needs).
+    pos = F.struct(F.col(key).alias("k"), F.col(seq).alias("s"))
+    first_vals = F.struct(pos.alias("p"), *[F.col(src).alias(f"lead_{out}") for out, src in lead.items()])
+    last_vals = F.struct(
+        pos.alias("p"),
+        *[F.col(src).alias(f"lag_{out}") for out, src in lag.items()],
+        *[F.col(f"_pmi_{out}").alias(f"tail_{out}") for out in prior_max],
+    )
+    stats = local.groupBy(_PART).agg(F.min_by(first_vals, pos).alias("_first"), F.max_by(last_vals, pos).alias("_last"))
+    order_r = Window.orderBy(_PART)
+    info = stats.select(
+        _PART,
+        "_first",
+        "_last",
+        F.lag("_last").over(order_r).alias("_prev_last"),
+        F.lead("_first").over(order_r).alias("_next_first"),
+    )
+    if prior_max:
+        # Carry-in for a range's first key: the maxima of that key in all earlier ranges.
+        earlier = info.select(F.col(_PART).alias("_r2"), F.col("_last.p.k").alias("_k2"), "_last")
+        carry = (
+            info.select(_PART, F.col("_first.p.k").alias("_k1"))
+            .join(F.broadcast(earlier), (F.col("_k1") == F.col("_k2")) & (F.col("_r2") < F.col(_PART)))
+            .groupBy(_PART)
+            .agg(*[F.max(f"_last.tail_{out}").alias(f"_carry_{out}") for out in prior_max])
+        )
+        info = info.join(carry, _PART, "left")
+    joined = local.join(F.broadcast(info), _PART)
+    k, s = F.col(key), F.col(seq)
+    is_head = (k == F.col("_first.p.k")) & (s == F.col("_first.p.s"))
+    is_tail = (k == F.col("_last.p.k")) & (s == F.col("_last.p.s"))
+    for out in prior_max:
+        first_key_rows = k == F.col("_first.p.k")
+        joined = joined.withColumn(
+            out,
+            F.when(first_key_rows, F.greatest(F.col(f"_pm_{out}"), F.col(f"_carry_{out}"))).otherwise(F.col(f"_pm_{out}")),
+        )
+    for out in lag:
+        cont = is_head & (F.col("_prev_last.p.k") == k)
+        joined = joined.withColumn(out, F.when(cont, F.col(f"_prev_last.lag_{out}")).otherwise(F.col(f"_lag_{out}")))
+    for out in lead:
+        cont = is_tail & (F.col("_next_first.p.k") == k)
+        joined = joined.withColumn(out, F.when(cont, F.col(f"_next_first.lead_{out}")).otherwise(F.col(f"_lead_{out}")))
+    helper = [c for c in joined.columns if c.startswith(("_pm_", "_pmi_", "_lag_", "_lead_", "_carry_"))]
+    return joined.drop(_PART, "_first", "_last", "_prev_last", "_next_first", *helper)

@@ -1,9 +1,11 @@
 """Slowly changing dimensions: Types 1, 2, 3, 6 and hybrid, applied in batches.
 
 A batch of updates is applied to an existing dimension frame and the next
-dimension frame is returned; keys of existing rows never change. All work is
-joins and windows partitioned by the natural key, so each key's versions meet
-in one task and no key needs data from another.
+dimension frame is returned; keys of existing rows never change. Sequences
+within a key (running maxima, previous and next versions) are segmented
+scans over range partitions, and per-key results (last update, latest
+values) are partial aggregates, so a key holding a large share of all
+updates never lands whole in one task.
 
 Updates of one key apply in sequence order. An update is *accepted* only if
 its effective date is later than that of the version it would replace and of
@@ -16,11 +18,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkit.functions.dates import OPEN_END
 from starkit.operators.keys import assign_keys
+from starkit.operators.ordered import segmented_window
 
 
 @dataclass(frozen=True)
@@ -44,13 +47,15 @@ def accept_in_order(
     ``threshold`` is the effective date already in force for the key (NULL
     when the key has no row yet, in which case the first update is accepted).
     Earlier rejected updates never raise the bar above an accepted one, so a
-    running maximum over all earlier updates is the bar.
+    running maximum over all earlier updates is the bar. The running maximum
+    is a segmented scan, so a key with a large share of all updates is split
+    across tasks.
     """
-    earlier = Window.partitionBy(key).orderBy(sequence).rowsBetween(Window.unboundedPreceding, -1)
-    bar = F.max(effective).over(earlier)
+    scanned = segmented_window(updates, key, sequence, prior_max={"_earlier_max": effective})
+    bar = F.col("_earlier_max")
     if threshold is not None:
         bar = F.greatest(bar, threshold)
-    return updates.withColumn("_accepted", bar.isNull() | (F.col(effective) > bar))
+    return scanned.withColumn("_accepted", bar.isNull() | (F.col(effective) > bar)).drop("_earlier_max")
 
 
 def overwrite_in_place(
@@ -76,20 +81,20 @@ def overwrite_in_place(
     previous = dict(previous or {})
     upd = updates.join(dim.select(key), key, "left_semi")
     acc = accept_in_order(upd, key, effective, sequence, since).where("_accepted")
-    latest_first = Window.partitionBy(key).orderBy(F.col(sequence).desc())
-    per_key = Window.partitionBy(key)
-    last = acc.select(
-        key,
-        F.row_number().over(latest_first).alias("_pos"),
-        F.count(F.lit(1)).over(per_key).alias("_k"),
+    # The value the shadowed column took from the update before the last one.
+    acc = segmented_window(
+        acc, key, sequence, lag={f"_prior_{dst}": set_columns[shadow] for dst, shadow in previous.items()}
+    )
+    carried = F.struct(
         *[F.col(src).alias(f"_new_{dst}") for dst, src in set_columns.items()],
-        *[
-            F.lead(F.col(set_columns[shadow]), 1).over(latest_first).alias(f"_prior_{dst}")
-            for dst, shadow in previous.items()
-        ],
-    ).where(F.col("_pos") == 1)
+        *[F.col(f"_prior_{dst}").alias(f"_prior_{dst}") for dst in previous],
+    )
+    # One row per key: the last accepted update and how many there were (a
+    # partial aggregate, so a key with many updates is reduced map-side).
+    last = acc.groupBy(key).agg(F.max_by(carried, sequence).alias("_last"), F.count(F.lit(1)).alias("_k"))
+    last = last.select(key, "_k", "_last.*")
     joined = dim.join(last, key, "left")
-    hit = F.col("_pos").isNotNull()
+    hit = F.col("_k").isNotNull()
     out = []
     for c in dim.columns:
         if c in set_columns:
@@ -163,9 +168,11 @@ def add_versions(
     )
     chain = old.unionByName(new_rows)
 
-    w = Window.partitionBy(key).orderBy(eff)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    nxt = F.lead(eff).over(w)
+    # Neighbours within each key's versions in effective-date order, as a
+    # segmented scan so that a key with very many versions is split.
+    prev_src = {f"_prior_{c}": src for c, src in policy.previous.items()}
+    chain = segmented_window(chain, key, eff, lag=prev_src, lead={"_next_eff": eff})
+    nxt = F.col("_next_eff")
     is_new = F.col("_new")
     reopened = F.col(cur) | is_new
     cols = {}
@@ -175,16 +182,18 @@ def add_versions(
         elif c == cur:
             cols[c] = nxt.isNull()
         elif c in policy.previous:
-            cols[c] = F.when(is_new, F.lag(policy.previous[c]).over(w)).otherwise(F.col(c))
+            cols[c] = F.when(is_new, F.col(f"_prior_{c}")).otherwise(F.col(c))
         else:
             cols[c] = F.col(c)
     stepped = chain.select(*[v.alias(c) for c, v in cols.items()])
     if policy.synced:
-        stepped = stepped.select(
-            *[
-                (F.last(c).over(whole) if c in policy.synced else F.col(c)).alias(c)
-                for c in stepped.columns
-            ]
+        # Every version shows its key's latest values: one row per key (a
+        # partial aggregate) joined back.
+        latest = stepped.groupBy(key).agg(
+            F.max_by(F.struct(*[F.col(c).alias(f"_sync_{c}") for c in policy.synced]), eff).alias("_sync")
+        )
+        stepped = stepped.join(latest.select(key, "_sync.*"), key).select(
+            *[(F.col(f"_sync_{c}") if c in policy.synced else F.col(c)).alias(c) for c in dim.columns]
         )
     return untouched.unionByName(stepped)
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starkit.operators.ordered import with_ranks, with_row_number, with_running_stats
+from starkit.operators.ordered import segmented_window, with_ranks, with_row_number, with_running_stats
 
 
 def _frame(spark, n, seed):
@@ -56,3 +56,23 @@ def test_row_number_and_running_stats(spark, parts):
         return sorted((r[0], r[1], None if r[2] is None else round(r[2], 9)) for r in rows)
 
     assert norm(got.collect()) == norm(plain.collect())
+
+
+@pytest.mark.parametrize("parts", [1, 5, 23])
+def test_segmented_window_with_a_hot_key(spark, parts):
+    rnd = random.Random(parts)
+    rows = []
+    for i in range(500):
+        k = 7 if rnd.random() < 0.4 else rnd.randint(1, 30)  # key 7 holds about 40% of the rows
+        rows.append((k, i, rnd.randint(0, 50), None if rnd.random() < 0.1 else f"v{rnd.randint(0, 9)}"))
+    df = spark.createDataFrame(rows, "k long, s long, e long, t string")
+    got = segmented_window(df, "k", "s", prior_max={"pm": "e"}, lag={"lg": "t"}, lead={"ld": "e"}, parts=parts)
+    w = Window.partitionBy("k").orderBy("s")
+    plain = df.select(
+        "k", "s", "e", "t",
+        F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("pm"),
+        F.lag("t").over(w).alias("lg"),
+        F.lead("e").over(w).alias("ld"),
+    )
+    cols = ["k", "s", "e", "t", "pm", "lg", "ld"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, plain.collect()))
