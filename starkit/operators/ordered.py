@@ -7,10 +7,11 @@ per-range offsets taken from a table with one row per range. That table is
 bounded by the number of shuffle partitions, so broadcasting it is safe at any
 data size.
 
-Rows that tie on the range key always land in the same range, so ranks never
-straddle a boundary. The ranged rows are written once to the shared folder
-(``spark.checkpoint.dir``) and read back, which also cuts the lineage. A single value held by a large share of all rows still
-makes one large range; the window over it spills to disk rather than fail.
+Ranges are cut on the full order, so even a value shared by a large share of
+all rows spans several ranges; ranks of a value that straddles a boundary are
+repaired from the per-range table. The ranged rows are written once to the
+shared folder (``spark.checkpoint.dir``) and read back, which also cuts the
+lineage.
 """
 
 from __future__ import annotations
@@ -84,13 +85,17 @@ def with_ranks(
 ) -> DataFrame:
     """Add row number, rank and dense rank by ``value`` (NULL last).
 
-    Row numbers break ties on ``ties``; rank leaves gaps after ties and dense
-    rank does not. Ranges are cut on ``value`` alone so that ties share a range.
+    Row numbers break ties on ``ties`` (which must make the order total);
+    rank leaves gaps after ties and dense rank does not. Ranges are cut on the
+    full order, so a value shared by a large share of all rows spans several
+    ranges. A value that continues from earlier ranges takes its rank from
+    the range where it starts, and is counted once for dense ranks; both
+    repairs read the one-row-per-range table.
     """
     v = F.col(value)
     key = v.desc_nulls_last() if descending else v.asc_nulls_last()
     order = [key, *[F.col(t).asc() for t in ties]]
-    ranged = _ranged(df, [key], parts)
+    ranged = _ranged(df, order, parts)
     w = Window.partitionBy(_PART).orderBy(*order)
     wv = Window.partitionBy(_PART).orderBy(key)
     local = (
@@ -98,18 +103,59 @@ def with_ranks(
         .withColumn("_l_rank", F.rank().over(wv))
         .withColumn("_l_dense", F.dense_rank().over(wv))
     )
-    # NULL counts as one more distinct value, as dense_rank treats it.
-    stats = ranged.groupBy(_PART).agg(
+    # Per range: rows, distinct values (NULL counts as one), first and last
+    # value, and the local rank at which the last value starts.
+    stats = local.groupBy(_PART).agg(
         F.count(F.lit(1)).alias("_rows"),
         (F.count_distinct(v) + F.max(F.when(v.isNull(), 1).otherwise(0))).alias("_values"),
+        F.min_by(F.struct(v.alias("fv")), F.col("_l_rn")).alias("_f"),
+        F.max_by(F.struct(v.alias("lv"), F.col("_l_rank").alias("lr")), F.col("_l_rn")).alias("_l"),
+    )
+    r = Window.orderBy(_PART)
+    before = r.rowsBetween(Window.unboundedPreceding, -1)
+    info = stats.select(
+        _PART,
+        "_rows",
+        "_values",
+        F.col("_f.fv").alias("_fv"),
+        F.col("_l.lv").alias("_lv"),
+        F.col("_l.lr").alias("_lr"),
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
+    )
+    info = info.withColumn("_cont", F.coalesce(F.col("_fv").eqNullSafe(F.lag("_lv").over(r)), F.lit(False)))
+    info = info.withColumn(
+        "_dense_before",
+        F.coalesce(F.sum("_values").over(before), F.lit(0))
+        - F.coalesce(F.sum(F.col("_cont").cast("bigint")).over(before), F.lit(0)),
+    )
+    # Where a continuing value starts: the earliest earlier range whose last value it is.
+    starts = info.select(
+        F.col(_PART).alias("_r2"), F.col("_lv").alias("_v2"), (F.col("_rows_before") + F.col("_lr")).alias("_start")
     )
-    offs = _offsets(stats, ["_rows", "_values"]).select(_PART, "_rows_before", "_values_before")
+    carry = (
+        info.where("_cont")
+        .select(_PART, "_fv")
+        .join(F.broadcast(starts), F.col("_fv").eqNullSafe(F.col("_v2")) & (F.col("_r2") < F.col(_PART)))
+        .groupBy(_PART)
+        .agg(F.min("_start").alias("_carry_rank"))
+    )
+    info = info.join(carry, _PART, "left")
+    joined = local.join(F.broadcast(info), _PART)
+    continuing = F.col("_cont") & v.eqNullSafe(F.col("_fv"))
     return (
-        local.join(F.broadcast(offs), _PART)
-        .withColumn(row_number, (F.col("_rows_before") + F.col("_l_rn")).cast("bigint"))
-        .withColumn(rank, (F.col("_rows_before") + F.col("_l_rank")).cast("bigint"))
-        .withColumn(dense_rank, (F.col("_values_before") + F.col("_l_dense")).cast("bigint"))
-        .drop(_PART, "_l_rn", "_l_rank", "_l_dense", "_rows_before", "_values_before")
+        joined.withColumn(row_number, (F.col("_rows_before") + F.col("_l_rn")).cast("bigint"))
+        .withColumn(
+            rank,
+            F.when(continuing, F.col("_carry_rank")).otherwise(F.col("_rows_before") + F.col("_l_rank")).cast("bigint"),
+        )
+        .withColumn(
+            dense_rank,
+            (F.col("_dense_before") + F.col("_l_dense") - F.col("_cont").cast("bigint")).cast("bigint"),
+        )
+        .drop(
+            _PART, "_l_rn", "_l_rank", "_l_dense", "_rows", "_values", "_fv", "_lv", "_lr", "_rows_before",
+            "_cont", "_dense_before", "_carry_rank",
+        )
     )
 
 

@@ -22,9 +22,12 @@ def _frame(spark, n, seed):
     return spark.createDataFrame(rows, "id long, grp long, v decimal(12,2)").repartition(5)
 
 
-@pytest.mark.parametrize("parts", [1, 3, 16])
-def test_ranks_match_plain_windows(spark, parts):
+@pytest.mark.parametrize("parts,hot", [(1, False), (3, False), (16, False), (7, True), (29, True)])
+def test_ranks_match_plain_windows(spark, parts, hot):
     df = _frame(spark, 400, parts)
+    if hot:
+        # one value (and NULL) held by most rows, so ties straddle many ranges
+        df = df.withColumn("v", F.when(F.col("id") % 5 != 0, F.lit(3).cast("decimal(12,2)")).otherwise(F.col("v")))
     got = with_ranks(df, "v", ["id"], parts=parts).select("id", "row_num", "rnk", "dense_rnk")
     order = Window.orderBy(F.col("v").desc_nulls_last())
     plain = df.select(
