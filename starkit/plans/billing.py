@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkit.functions import dates
@@ -100,18 +100,18 @@ class StrictLoad:
 def load_billing_strict(spark: SparkSession, root: str, out: str | None = None) -> StrictLoad:
     """All-or-nothing per file: a file with any bad record loads nothing.
 
-    The per-file verdict is a window over the file's lines (partitioned by
-    file name), so no file's records are gathered anywhere but in their own
-    partition. Refused files are reported with their first reason.
+    The per-file verdict is an aggregate (one row per file, partial counts
+    map-side) joined back to the parsed records, so a file with a large share
+    of all records is never windowed in one task. Refused files are reported
+    with their first reason.
     """
     out = out or run_folder(spark, "billing_strict")
-    parsed = parsed_billing(spark, root)
-    per_file = Window.partitionBy("file_name")
-    bad_lines = F.count_if(F.col("reject_reason").isNotNull()).over(per_file)
-    judged = write_table(parsed.withColumn("_bad_lines", bad_lines), f"{out}/billing_judged")
-    loaded = write_table(judged.where(F.col("_bad_lines") == 0).select(*OUTPUT), f"{out}/stg_billing")
+    parsed = write_table(parsed_billing(spark, root), f"{out}/billing_parsed")
+    verdict = parsed.groupBy("file_name").agg(F.count_if(F.col("reject_reason").isNotNull()).alias("_bad_lines"))
+    clean = verdict.where(F.col("_bad_lines") == 0).select("file_name")
+    loaded = write_table(parsed.join(clean, "file_name", "left_semi").select(*OUTPUT), f"{out}/stg_billing")
     refused = (
-        judged.where(F.col("reject_reason").isNotNull())
+        parsed.where(F.col("reject_reason").isNotNull())
         .groupBy("file_name")
         .agg(
             F.min_by(F.struct("line_no", "reject_reason"), "line_no").alias("_first"),
