@@ -204,6 +204,32 @@ def healthcare_admissions_build(spark: SparkSession, root: str) -> DataFrame:
     return build_admissions_star(spark, root).fact_natural
 
 
+ADMISSIONS_DROPPED_SQL = """
+WITH stg AS (SELECT DISTINCT * FROM admissions)
+SELECT * FROM (SELECT *, CASE
+    WHEN patient_id IS NULL OR patient_id NOT IN (SELECT patient_id FROM patients) THEN 'unknown patient_id'
+    WHEN doctor_id IS NULL OR doctor_id NOT IN (SELECT doctor_id FROM doctors) THEN 'unknown doctor_id'
+    WHEN hospital_id IS NULL OR hospital_id NOT IN (SELECT hospital_id FROM hospitals) THEN 'unknown hospital_id'
+    WHEN department_id IS NULL OR department_id NOT IN (SELECT department_id FROM departments) THEN 'unknown department_id'
+    WHEN admission_date NOT BETWEEN DATE '2026-01-01' AND DATE '2026-03-31' THEN 'admission date outside calendar'
+  END AS drop_reason
+FROM stg)
+WHERE drop_reason IS NOT NULL
+ORDER BY admission_id
+"""
+
+
+def admissions_dropped(spark: SparkSession, root: str) -> DataFrame:
+    """Staged admissions the fact load left out, with the first check each one failed."""
+    cols = read_table(spark, root, "admissions").columns
+    return (
+        classified_admissions(spark, root)
+        .where(F.col("drop_reason").isNotNull())
+        .select(*cols, "drop_reason")
+        .orderBy("admission_id")
+    )
+
+
 AUDIT_CONTROL_TOTALS_SQL = "WITH " + FACT_SQL_CTE + """
 SELECT (SELECT count(*) FROM stg)::BIGINT AS staged_rows, (SELECT count(*) FROM fact)::BIGINT AS fact_rows,
        ((SELECT count(*) FROM stg) - (SELECT count(*) FROM fact))::BIGINT AS dropped_rows,

@@ -181,3 +181,42 @@ def sales_as_purchased(spark: SparkSession, root: str) -> DataFrame:
         )
         .orderBy("sale_id")
     )
+
+
+SALES_AT_SALE_DATE_VERSION_SQL = "WITH " + cu._SCD_SQL_BASE + cu._VERSIONS_SQL.format(insert_new="true") + """,
+cur AS (SELECT * FROM (SELECT DISTINCT * FROM sales_batches)
+        QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY batch_id DESC) = 1)
+SELECT s.sale_id, CAST(s.sold_at AS DATE) AS sale_date, s.customer_id, w.customer_key::BIGINT AS customer_key,
+       w.effective_date AS version_effective_date, w.city, w.membership, w.segment, s.total_amount
+FROM cur s JOIN w ON w.customer_id = s.customer_id AND w.effective_date <= CAST(s.sold_at AS DATE)
+QUALIFY row_number() OVER (PARTITION BY s.sale_id ORDER BY w.effective_date DESC) = 1
+ORDER BY s.sale_id
+"""
+
+
+def sales_at_sale_date_version(spark: SparkSession, root: str) -> DataFrame:
+    """Each current sale with the Type 2 customer version valid on its sale date.
+
+    The point-in-time counterpart of binding at load time: the version whose
+    validity interval holds the sale date, found with the salted as-of join
+    (effective date at or before the sale date, greatest wins). Sales dated
+    before a customer's first version, and sales without a known customer,
+    have no version and are left out.
+    """
+    dim = cu.type2_dimension(spark, root)
+    sales = rb.current_sales(spark, root).select(
+        "sale_id", "customer_id", dates.sale_date("sold_at").alias("sale_date"), "total_amount"
+    )
+    bound = asof_join(
+        sales,
+        dim.withColumnRenamed("effective_date", "version_effective_date"),
+        "customer_id",
+        F.col("sale_date"),
+        F.col("version_effective_date"),
+        ["customer_key", "version_effective_date", "city", "membership", "segment"],
+        salt_by=["sale_id"],
+    ).where(F.col("customer_key").isNotNull())
+    return bound.select(
+        "sale_id", "sale_date", "customer_id", "customer_key", "version_effective_date", "city", "membership",
+        "segment", "total_amount",
+    ).orderBy("sale_id")

@@ -29,6 +29,31 @@ class CsvLoad:
     rejects: DataFrame
 
 
+def split_lines(spark: SparkSession, path: str, fmt: CsvFormat) -> DataFrame:
+    """Data lines of every file under ``path``, read with the splittable text reader.
+
+    A large file is read by many tasks. ``line_no`` is a position that orders
+    a file's lines (split start offset, then row within the split's
+    partition) rather than a line count, which a split cannot know. Each file's header is the
+    lowest position in its first split, found with a one-row-per-file
+    aggregate. Byte-order marks at line start are dropped; LF, CRLF and CR
+    line ends are all recognised; blank lines are ignored.
+    """
+    raw = spark.read.text(path).select(
+        F.input_file_name().alias("file_name"),
+        F.input_file_block_start().alias("_block"),
+        # the low 33 bits of the generated id count rows within the partition
+        F.expr("monotonically_increasing_id() & 8589934591").alias("_row"),
+        F.regexp_replace("value", "^\ufeff", "").alias("line"),
+    )
+    # Rows of one split keep file order, so (split start, row) orders a file's lines.
+    lines = raw.select("file_name", F.struct("_block", "_row").alias("_pos"), "_block", "line")
+    if fmt.header:
+        heads = lines.where(F.col("_block") == 0).groupBy("file_name").agg(F.min("_pos").alias("_head"))
+        lines = lines.join(heads, "file_name", "left").where(F.col("_head").isNull() | (F.col("_pos") != F.col("_head")))
+    return lines.where(F.col("line") != "").select("file_name", F.col("_pos").alias("line_no"), "line")
+
+
 def landed_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under ``path``: ``file_name`` and whole-text ``content``."""
     return spark.read.text(path, wholetext=True).select(
@@ -53,14 +78,22 @@ def load_csv(
     spec: RecordSpec,
     fmt: CsvFormat = CsvFormat(),
     on_error: str = "continue",
+    whole_files: bool = False,
 ) -> CsvLoad:
     """Parse every file under ``path`` into ``spec``'s columns, by position.
 
     ``rows`` holds the good records with ``file_name`` and ``line_no``;
     ``rejects`` the bad ones with the line and the reason. With
     ``on_error="abort"`` a single bad record raises :class:`LoadRefused`.
+    Files are read by splittable line reads (:func:`split_lines`);
+    ``whole_files=True`` reads each file as one text instead, which gives
+    true line numbers but puts a whole file in one task.
     """
-    parsed = parse_records(file_lines(landed_files(spark, path), "content", fmt), spec, fmt)
+    if whole_files:
+        lines = file_lines(landed_files(spark, path), "content", fmt)
+    else:
+        lines = split_lines(spark, path, fmt)
+    parsed = parse_records(lines, spec, fmt)
     good = parsed.where(F.col("reject_reason").isNull()).drop("reject_reason", "line")
     bad = parsed.where(F.col("reject_reason").isNotNull()).select("file_name", "line_no", "line", "reject_reason")
     if on_error == "abort":

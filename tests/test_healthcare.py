@@ -24,6 +24,7 @@ CASES = {
     "patient_dimension_load": (hc.patient_dimension_load, hc.PATIENT_DIMENSION_LOAD_SQL, True),
     "healthcare_admissions_build": (hc.healthcare_admissions_build, hc.HEALTHCARE_ADMISSIONS_BUILD_SQL, False),
     "landing_inventory": (bl.landing_inventory, bl.LANDING_INVENTORY_SQL, True),
+    "admissions_dropped": (hc.admissions_dropped, hc.ADMISSIONS_DROPPED_SQL, True),
 }
 
 
@@ -117,7 +118,7 @@ def reference_parse(files):
     good, bad = [], 0
     types = [f.type for f in bl.BILLING_SPEC.columns]
     for name, content in files:
-        text = content[1:] if content.startswith("﻿") else content
+        text = content[1:] if content.startswith("\ufeff") else content
         for ln in text.split("\n")[1:]:
             if ln.endswith("\r"):
                 ln = ln[:-1]

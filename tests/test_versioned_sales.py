@@ -10,6 +10,7 @@ from tests.conftest import rows_equal
 CASES = {
     "versioned_sales_fact_build": (vs.versioned_sales_fact_build, vs.VERSIONED_SALES_FACT_BUILD_SQL),
     "sales_as_purchased": (vs.sales_as_purchased, vs.SALES_AS_PURCHASED_SQL),
+    "sales_at_sale_date_version": (vs.sales_at_sale_date_version, vs.SALES_AT_SALE_DATE_VERSION_SQL),
 }
 
 
