@@ -86,10 +86,11 @@ def load_csv(
     ``rejects`` the bad ones with the line and the reason. With
     ``on_error="abort"`` a single bad record raises :class:`LoadRefused`.
     Files are read by splittable line reads (:func:`split_lines`);
-    ``whole_files=True`` reads each file as one text instead, which gives
+    ``whole_files=True`` (implied by ``fmt.multiline``, since a quoted line
+    break may cross a split) reads each file as one text instead, which gives
     true line numbers but puts a whole file in one task.
     """
-    if whole_files:
+    if whole_files or fmt.multiline:
         lines = file_lines(landed_files(spark, path), "content", fmt)
     else:
         lines = split_lines(spark, path, fmt)

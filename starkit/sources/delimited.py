@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -33,6 +33,8 @@ class CsvFormat:
     header: bool = True
     quote: str = '"'
     null_if: tuple[str, ...] = ("NULL", "null", "")
+    # Quoted fields may hold line breaks (files are then read whole).
+    multiline: bool = False
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,13 @@ def _esc(ch: str) -> str:
 
 
 def file_lines(files: DataFrame, content: str, fmt: CsvFormat) -> DataFrame:
-    """One row per non-blank data line: the file's other columns, ``line_no`` (1 = first line) and ``line``."""
+    """One row per non-blank data record: the file's other columns, ``line_no`` (1 = first line) and ``line``.
+
+    With ``fmt.multiline``, a line that starts inside an open quote continues
+    the record before it: the running count of quote characters over the
+    file's lines (a window per file, whose text is one row already) numbers
+    the records, and each record's lines are joined back with line breaks.
+    """
     text = F.regexp_replace(F.col(content), "^\ufeff", "")
     keep = [c for c in files.columns if c != content]
     lines = files.select(*keep, F.posexplode(F.split(text, "\n", -1)).alias("_pos", "_raw"))
@@ -66,6 +74,18 @@ def file_lines(files: DataFrame, content: str, fmt: CsvFormat) -> DataFrame:
         (F.col("_pos") + 1).alias("line_no"),
         F.regexp_replace("_raw", "\r$", "").alias("line"),
     )
+    if fmt.multiline:
+        quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit(fmt.quote), F.lit("")))
+        per_file = Window.partitionBy(*keep).orderBy("line_no")
+        opened = F.coalesce(F.sum(quotes).over(per_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2 == 1
+        starts = F.sum(F.when(opened, 0).otherwise(1)).over(per_file.rowsBetween(Window.unboundedPreceding, 0))
+        numbered = lines.withColumn("_record", starts)
+        lines = numbered.groupBy(*keep, "_record").agg(
+            F.min("line_no").alias("line_no"),
+            F.array_join(
+                F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]), "\n"
+            ).alias("line"),
+        ).drop("_record")
     first = 1 if fmt.header else 0
     return lines.where((F.col("line_no") > first) & (F.col("line") != ""))
 
