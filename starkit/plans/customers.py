@@ -10,6 +10,7 @@ effect on 2025-01-01 and stays open until 9999-12-31.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from starkit.functions.dates import OPEN_END
 from starkit.operators import scd
 from starkit.operators.keys import assign_keys, continue_keys
+from starkit.operators.quality import row_counts
 from starkit.session import run_folder, write_table
 from starkit.sources.tables import read_table
 
@@ -207,9 +209,17 @@ def _type1_start(spark: SparkSession, root: str) -> DataFrame:
     return assign_keys(master(spark, root), ["customer_id"], "customer_key").select("customer_key", *master(spark, root).columns)
 
 
-def customer_scd1_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Type 1: accepted updates overwrite city, state, membership and segment; keys stay."""
-    out = run_folder(spark, "customer_scd1")
+@dataclass
+class Refreshed:
+    """A refreshed dimension and the row counts taken around the refresh."""
+
+    dimension: DataFrame
+    counts: DataFrame
+
+
+def refresh_type1(spark: SparkSession, root: str, out: str | None = None) -> Refreshed:
+    """Type 1: write the keyed master, overwrite it from accepted updates, count rows before and after."""
+    out = out or run_folder(spark, "customer_scd1")
     dim = write_table(
         _type1_start(spark, root).select("customer_key", "customer_id", *ATTRIBUTES), f"{out}/dim_customer_v1"
     )
@@ -222,7 +232,13 @@ def customer_scd1_refresh(spark: SparkSession, root: str) -> DataFrame:
         {c: c for c in TRACKED},
         since=F.lit(FIRST_EFFECTIVE),
     )
-    return write_table(refreshed, f"{out}/dim_customer_v2").orderBy("customer_key")
+    after = write_table(refreshed, f"{out}/dim_customer_v2")
+    return Refreshed(after, row_counts({"before": dim, "after": after}))
+
+
+def customer_scd1_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Type 1: accepted updates overwrite city, state, membership and segment; keys stay."""
+    return refresh_type1(spark, root).dimension.orderBy("customer_key")
 
 
 CUSTOMER_SCD3_REFRESH_SQL = "WITH " + _SCD_SQL_BASE + """,
@@ -372,9 +388,15 @@ ORDER BY customer_id, effective_date
 """
 
 
+def hybrid_with_counts(spark: SparkSession, root: str) -> Refreshed:
+    """The hybrid dimension, written, with its total, current and historical row counts."""
+    dim = hybrid_dimension(spark, root)
+    return Refreshed(dim, scd.version_counts(dim))
+
+
 def customer_hybrid_history(spark: SparkSession, root: str) -> DataFrame:
     """Hybrid: versions per update, with city, state and current/previous values synced to all versions."""
-    return hybrid_dimension(spark, root).orderBy("customer_id", "effective_date")
+    return hybrid_with_counts(spark, root).dimension.orderBy("customer_id", "effective_date")
 
 
 CUSTOMER_CURRENT_VERSIONS_SQL = "WITH " + _SCD_SQL_BASE + _VERSIONS_SQL.format(insert_new="true") + """

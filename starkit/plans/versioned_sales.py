@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkit.functions import dates
-from starkit.operators import scd
 from starkit.operators.asof import asof_join
 from starkit.operators.keys import assign_keys
 from starkit.operators.quality import row_counts
@@ -27,12 +26,19 @@ from starkit.session import run_folder, write_table
 VERSION_COLUMNS = ["customer_key", "effective_date", "customer_name", "city", "historical_membership", "segment"]
 
 
-def accepted_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Updates of master customers that open a version, with their arrival time."""
-    known = cu.master(spark, root).select("customer_id")
-    upd = cu.updates(spark, root).join(known, "customer_id", "left_semi")
-    acc = scd.accept_in_order(upd, "customer_id", "effective_date", "update_id", F.lit(cu.FIRST_EFFECTIVE))
-    return acc.where("_accepted").select("customer_id", "effective_date", "received_at")
+def version_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """When the update that opened each (customer, effective date) version arrived.
+
+    Among updates sharing a customer and effective date only the earliest
+    can be accepted (a later one is not later than the version it would
+    replace), so the arrival of the earliest is the version's arrival. A
+    partial aggregate, with no second acceptance scan.
+    """
+    return (
+        cu.updates(spark, root)
+        .groupBy("customer_id", "effective_date")
+        .agg(F.min_by("received_at", "update_id").alias("received_at"))
+    )
 
 
 @dataclass
@@ -49,8 +55,9 @@ def build_versioned_sales(spark: SparkSession, root: str, out: str | None = None
     """Write the hybrid customer, store and product dimensions and the version-bound fact."""
     out = out or run_folder(spark, "versioned_sales")
     customers = cu.hybrid_dimension(spark, root, f"{out}/customer")
-    opened = accepted_updates(spark, root)
-    versions = customers.join(opened, ["customer_id", "effective_date"], "left")
+    # First versions (2025-01-01) were in force from the start: no arrival time.
+    arrivals = version_arrivals(spark, root).where(F.col("effective_date") > F.lit(cu.FIRST_EFFECTIVE))
+    versions = customers.join(arrivals, ["customer_id", "effective_date"], "left")
     # Stores and products are reference tables the data keeps small.
     stores = write_table(
         assign_keys(rb.branches(spark, root), ["branch_id"], "store_key", bounded=True), f"{out}/dim_store"

@@ -27,3 +27,15 @@ CASES = {
 def test_matches_sql(spark, duck, root, name):
     job, sql, ordered = CASES[name]
     rows_equal(job(spark, root).collect(), duck.execute(sql).fetchall(), ordered=ordered)
+
+
+def test_type1_counts_and_hybrid_counts(spark, root, duck):
+    run = cu.refresh_type1(spark, root)
+    counts = {r.table_name: r.row_count for r in run.counts.collect()}
+    assert counts["before"] == counts["after"] == duck.execute(
+        "SELECT count(DISTINCT customer_id) FROM customer_master"
+    ).fetchone()[0]
+    hy = cu.hybrid_with_counts(spark, root)
+    c = {r.metric: r.value for r in hy.counts.collect()}
+    assert c["total_rows"] == c["current_rows"] + c["historical_rows"] == hy.dimension.count()
+    assert c["current_rows"] == counts["after"]
