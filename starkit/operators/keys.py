@@ -60,3 +60,22 @@ def continue_keys(
         .withColumn(key, (F.col("_key_base") + F.col("_key_local")).cast("bigint"))
         .drop("_key_base", "_key_local")
     )
+
+
+def load_dimension(
+    staged: DataFrame,
+    natural_key: str,
+    key: str,
+    existing: DataFrame | None = None,
+    bounded: bool = False,
+) -> DataFrame:
+    """Staged rows to a keyed dimension; with ``existing``, new members continue its keys.
+
+    Members already in ``existing`` keep their rows and keys; only natural
+    keys not seen before are appended, numbered after the existing maximum.
+    """
+    if existing is None:
+        keyed = assign_keys(staged, [natural_key], key, bounded=bounded)
+        return keyed.select(key, *staged.columns)
+    fresh = continue_keys(existing, staged, natural_key, key, bounded=bounded)
+    return existing.unionByName(fresh.select(*existing.columns))

@@ -53,6 +53,37 @@ def merge_upsert(
     return ranked.where(F.col("_rn") == 1).select(*cols)
 
 
+def update_from(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    assignments: Mapping[str, Column],
+    where: Column | None = None,
+) -> DataFrame:
+    """UPDATE target SET ... FROM source: matched rows take the assignments; nothing is inserted.
+
+    Source columns are visible as ``src_<name>``; every right-hand side sees
+    the old target row, so assignments may swap or shift columns. ``where``
+    further limits the matched rows. The source must hold one row per key
+    (checked; a duplicate raises), and NULL keys never match. This is also
+    the update-only form of MERGE.
+    """
+    src = source.select(
+        *keys, *[F.col(c).alias(f"src_{c}") for c in source.columns if c not in keys]
+    ).withColumn("_matched", F.lit(True))
+    dup = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    src = src.withColumn(
+        "_matched", F.when(dup > 1, F.raise_error(F.lit("update source has duplicate keys"))).otherwise(F.col("_matched"))
+    )
+    joined = target.join(src, list(keys), "left")
+    hit = F.coalesce(F.col("_matched"), F.lit(False))
+    if where is not None:
+        hit = hit & F.coalesce(where, F.lit(False))
+    return joined.select(
+        *[(F.when(hit, assignments[c]).otherwise(F.col(c)) if c in assignments else F.col(c)).alias(c) for c in target.columns]
+    )
+
+
 def update_where(target: DataFrame, assignments: Mapping[str, Column], where: Column) -> DataFrame:
     """UPDATE ... SET ... WHERE: all right-hand sides see the old row."""
     hit = F.coalesce(where, F.lit(False))

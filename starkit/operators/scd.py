@@ -209,11 +209,19 @@ def as_of(dim: DataFrame, day, validity: Validity = Validity()) -> DataFrame:
     return dim.where(d.between(F.col(validity.effective), F.col(validity.expiry)))
 
 
-def version_counts(dim: DataFrame, validity: Validity = Validity()) -> DataFrame:
-    """(metric, value) rows: total, current and historical versions, from one pass."""
+def history(dim: DataFrame, key: str, keys: list | None = None, validity: Validity = Validity()) -> DataFrame:
+    """Versions in effective-date order, for the given natural keys or for all."""
+    rows = dim if keys is None else dim.where(F.col(key).isin(*keys))
+    return rows.orderBy(key, validity.effective)
+
+
+def version_counts(dim: DataFrame, validity: Validity = Validity(), as_row: bool = False) -> DataFrame:
+    """Total, current and historical versions from one pass: (metric, value) rows, or one row."""
     counts = dim.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col(validity.current)).alias("current_rows"),
         F.count_if(~F.col(validity.current)).alias("historical_rows"),
     )
+    if as_row:
+        return counts
     return counts.unpivot([], ["total_rows", "current_rows", "historical_rows"], "metric", "value")

@@ -20,7 +20,6 @@ from starkit.operators.calendar import calendar_between, date_span
 from starkit.operators.quality import Rule, check_constraints, row_counts
 from starkit.plans import retail_base as rb
 from starkit.session import run_folder, write_table
-from starkit.sources.tables import read_table
 
 # ---------------------------------------------------------------- retail star
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starkit.operators import history as hist
-from starkit.operators.mutate import delete_where, merge_upsert, overlay, restore, update_where
+from starkit.operators.mutate import delete_where, merge_upsert, overlay, restore, update_from, update_where
 
 SCHEMA = "sale_id long, branch_id long, amount decimal(12,2), sale_date date"
 D = dt.date(2026, 7, 1)
@@ -77,3 +77,19 @@ def test_change_feed_replays_to_the_next_state(spark, root):
     added = feed.where("action = 'INSERT'").select("sale_id", *compared)
     replayed = before.join(gone, "sale_id", "left_anti").unionByName(added)
     assert sorted(map(tuple, replayed.collect()), key=str) == sorted(map(tuple, after.collect()), key=str)
+
+
+def test_update_from_and_dimension_load(spark):
+    from starkit.operators.keys import load_dimension
+
+    dim = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (None, "n", "z")], "k long, name string, city string")
+    src = spark.createDataFrame([(1, "A", "X"), (3, "C", "Z"), (None, "N", "Q")], "k long, name string, city string")
+    out = update_from(dim, src, ["k"], {"name": F.col("src_name"), "city": F.col("name")})
+    assert sorted(map(tuple, out.collect()), key=str) == sorted([(1, "A", "a"), (2, "b", "y"), (None, "n", "z")], key=str)
+    limited = update_from(dim, src, ["k"], {"name": F.col("src_name")}, where=F.col("city") == "nope")
+    assert sorted(map(tuple, limited.collect()), key=str) == sorted(map(tuple, dim.collect()), key=str)
+
+    first = load_dimension(spark.createDataFrame([(10, "p"), (20, "q")], "id long, v string"), "id", "key", bounded=True)
+    assert sorted(map(tuple, first.collect())) == [(1, 10, "p"), (2, 20, "q")]
+    second = load_dimension(spark.createDataFrame([(20, "q"), (5, "r")], "id long, v string"), "id", "key", first, True)
+    assert sorted(map(tuple, second.collect())) == [(1, 10, "p"), (2, 20, "q"), (3, 5, "r")]
