@@ -157,7 +157,7 @@ def build_billing_fact(spark: SparkSession, root: str, out: str | None = None) -
     reason; net_amount = treatment_amount - discount.
     """
     out = out or run_folder(spark, "billing_fact")
-    good = parsed_billing(spark, root).where(F.col("reject_reason").isNull()).select(*BILLING_SPEC.names).distinct()
+    good = load_billing(spark, root, f"{out}/load").good.select(*BILLING_SPEC.names).distinct()
     recs = good
     reason = None
     for table, nat in BILLING_LOOKUPS:

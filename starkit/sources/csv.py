@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkit.operators.keys import assign_keys
+from starkit.session import run_folder, write_table
 from starkit.sources.delimited import CsvFormat, Field, RecordSpec, file_lines, parse_records
 
 
@@ -82,8 +83,10 @@ def load_csv(
 ) -> CsvLoad:
     """Parse every file under ``path`` into ``spec``'s columns, by position.
 
-    ``rows`` holds the good records with ``file_name`` and ``line_no``;
-    ``rejects`` the bad ones with the line and the reason. With
+    The parsed records are written to a run folder first (the staged load),
+    so good and bad records are split from stored rows rather than parsed
+    twice. ``rows`` holds the good records with ``file_name`` and
+    ``line_no``; ``rejects`` the bad ones with the line and the reason. With
     ``on_error="abort"`` a single bad record raises :class:`LoadRefused`.
     Files are read by splittable line reads (:func:`split_lines`);
     ``whole_files=True`` (implied by ``fmt.multiline``, since a quoted line
@@ -94,7 +97,7 @@ def load_csv(
         lines = file_lines(landed_files(spark, path), "content", fmt)
     else:
         lines = split_lines(spark, path, fmt)
-    parsed = parse_records(lines, spec, fmt)
+    parsed = write_table(parse_records(lines, spec, fmt), run_folder(spark, "csv_load"))
     good = parsed.where(F.col("reject_reason").isNull()).drop("reject_reason", "line")
     bad = parsed.where(F.col("reject_reason").isNotNull()).select("file_name", "line_no", "line", "reject_reason")
     if on_error == "abort":

@@ -104,34 +104,44 @@ def parse_records(lines: DataFrame, spec: RecordSpec, fmt: CsvFormat) -> DataFra
     when it has exactly the declared number of fields, every field is either
     unquoted or properly enclosed in quotes, and every non-NULL field
     converts to its type.
+
+    Each line is split once: the fields array is bound to a lambda variable
+    and every field's text is taken from it inside the lambda. Were the split
+    an ordinary column, a caller's filter on ``reject_reason`` would be pushed
+    below the projection with the split written out at every use.
     """
     q = _esc(fmt.quote)
     n = len(spec.columns)
-    fields = split_fields(F.col("line"), fmt)
-    df = lines.withColumn("_fields", fields)
     well_formed_field = f"^({q}([^{q}]|{q}{q})*{q}|[^{q}]*)$"
-    df = df.withColumn("_bad_quote", F.exists("_fields", lambda f: ~f.rlike(well_formed_field)))
+
+    def field_text(fs: Column, i: int) -> Column:
+        raw = F.get(fs, i)
+        quoted = raw.startswith(fmt.quote) & raw.endswith(fmt.quote) & (F.length(raw) >= 2)
+        inner = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit(fmt.quote * 2), F.lit(fmt.quote))
+        return F.when(quoted, inner).when(raw.isin(*fmt.null_if), F.lit(None).cast("string")).otherwise(raw)
+
+    def split_once(fs: Column) -> Column:
+        return F.struct(
+            F.size(fs).alias("n"),
+            F.exists(fs, lambda f: ~f.rlike(well_formed_field)).alias("bad_quote"),
+            *[field_text(fs, i).alias(c.name) for i, c in enumerate(spec.columns)],
+        )
+
+    parsed = F.get(F.transform(F.array(split_fields(F.col("line"), fmt)), split_once), 0)
+    df = lines.withColumn("_p", parsed)
     typed: list[Column] = []
     checks: list[tuple[Column, str]] = [
-        (F.size("_fields") != n, "wrong field count"),
-        (F.col("_bad_quote"), "malformed quoting"),
+        (F.col("_p.n") != n, "wrong field count"),
+        (F.col("_p.bad_quote"), "malformed quoting"),
     ]
-    for i, col in enumerate(spec.columns):
-        raw = F.get(F.col("_fields"), i)
-        is_quoted = raw.startswith(fmt.quote) & raw.endswith(fmt.quote) & (F.length(raw) >= 2)
-        inner = F.replace(
-            F.expr(f"substring(get(_fields, {i}), 2, length(get(_fields, {i})) - 2)"),
-            F.lit(fmt.quote * 2),
-            F.lit(fmt.quote),
-        )
-        text = F.when(is_quoted, inner).when(raw.isin(*fmt.null_if), F.lit(None).cast("string")).otherwise(raw)
-        df = df.withColumn(f"_t_{col.name}", text)
-        value, ok = _convert(F.col(f"_t_{col.name}"), col.type)
+    for col in spec.columns:
+        text = F.col(f"_p.{col.name}")
+        value, ok = _convert(text, col.type)
         typed.append(value.alias(col.name))
-        checks.append((F.col(f"_t_{col.name}").isNotNull() & ~ok, f"bad {col.name}"))
+        checks.append((text.isNotNull() & ~ok, f"bad {col.name}"))
     reason = None
-    for cond, text in checks:
-        reason = F.when(cond, F.lit(text)) if reason is None else reason.when(cond, F.lit(text))
+    for cond, label in checks:
+        reason = F.when(cond, F.lit(label)) if reason is None else reason.when(cond, F.lit(label))
     keep = [c for c in lines.columns if c != "line"]
     return df.select(*keep, *typed, reason.alias("reject_reason"), "line")
 
