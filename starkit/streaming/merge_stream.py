@@ -7,21 +7,24 @@ run with nothing new writes nothing.
 
 The target is an upsert table kept as a log of micro-batches: micro-batch
 ``n`` writes its rows, deduplicated to one row per key (greatest version),
-into ``<table>/log/batch=<n>``. Reading the table resolves each key to its
-row of greatest version across the log (merge on read), so a source row
-replaces the stored one only if its version is not smaller.
+into a new folder under ``<table>/log/batch=<n>``. Reading the table
+resolves each key to its row of greatest version across the log (merge on
+read), so a source row replaces the stored one only if its version is not
+smaller.
 
 Exactly once: ``foreachBatch`` is at-least-once, but Spark replays a failed
-micro-batch with the same id and the same offsets, and the write to
-``batch=<n>`` overwrites that folder with the same rows. A stop at any
-moment, even between the write and the offset commit, therefore leaves the
-same final table: no row lost, none doubled. Each micro-batch writes only its
+micro-batch with the same id and the same offsets, so a replay writes the
+same rows again into a new ``attempt=`` folder beside the first (nothing is
+ever deleted). Resolving each key to its row of greatest version makes the
+copies collapse, so a stop at any moment, even between the write and the
+offset commit, leaves the same final table: no row lost, none doubled. Each micro-batch writes only its
 own rows, never the whole table, so the cost of a run grows with what
 arrived, not with the table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +38,7 @@ def _writer(table: str, key: str, version: str, columns: Sequence[str]):
         rows = latest_by(batch.select(*columns).distinct(), key, version)
         if rows.isEmpty():
             return
-        rows.write.mode("overwrite").parquet(f"{table}/log/batch={batch_id}")
+        rows.write.mode("errorifexists").parquet(f"{table}/log/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     return write_batch
 
@@ -77,8 +80,8 @@ def run_merge_stream(
 
 def read_upsert_table(spark: SparkSession, table: str, key: str, version: str) -> DataFrame:
     """The table's current state: per key, the logged row of greatest version."""
-    log = spark.read.option("basePath", f"{table}/log").parquet(f"{table}/log/batch=*").drop("batch")
-    return latest_by(log, key, version)
+    log = spark.read.option("basePath", f"{table}/log").parquet(f"{table}/log/batch=*/attempt=*")
+    return latest_by(log.drop("batch", "attempt"), key, version)
 
 
 def compact(spark: SparkSession, table: str, key: str, version: str, out: str) -> DataFrame:

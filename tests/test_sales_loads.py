@@ -19,6 +19,7 @@ CASES = {
     "sales_what_if_copy": (sl.sales_what_if_copy, sl.SALES_WHAT_IF_COPY_SQL, True),
     "daily_sales_summary_refresh": (sl.daily_sales_summary_refresh, sl.DAILY_SALES_SUMMARY_REFRESH_SQL, True),
     "branch_revenue_summary_refresh": (sl.branch_revenue_summary_refresh, sl.BRANCH_REVENUE_SUMMARY_REFRESH_SQL, True),
+    "sales_stream_merge": (sl.sales_stream_merge, sl.SALES_STREAM_MERGE_SQL, True),
 }
 
 

@@ -53,3 +53,5 @@ def test_stream_merge_is_incremental_and_exactly_once(spark):
     run()
     assert _state(spark, table) == expected
     assert len(os.listdir(os.path.join(table, "log"))) == len(logged) + 1
+    replayed = os.path.join(table, "log", f"batch={last}")
+    assert len([a for a in os.listdir(replayed) if a.startswith("attempt=")]) == 2
