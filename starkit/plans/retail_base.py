@@ -13,21 +13,6 @@ from pyspark.sql import functions as F
 from starkit.operators.latest import latest_by
 from starkit.sources.tables import read_table
 
-SALE_COLUMNS = [
-    "sale_id",
-    "batch_id",
-    "customer_id",
-    "product_id",
-    "branch_id",
-    "quantity",
-    "unit_price",
-    "total_amount",
-    "sold_at",
-    "status",
-    "loaded_at",
-]
-
-
 def sales_history(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sales_batches")
 

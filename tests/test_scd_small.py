@@ -101,6 +101,10 @@ def test_backdated_replayed_and_same_day_updates_change_nothing(spark):
     once = once.checkpoint()
     twice = scd.add_versions(once, _updates(spark, rows), "customer_id", "customer_key", "update_id", TYPE2_POLICY)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+    # History of one key in effective-date order; the version valid on a day.
+    hist = [(r.effective_date, r.expiry_date) for r in scd.history(twice, "customer_id", [101]).collect()]
+    assert hist == [(D(2026, 1, 1), D(2026, 3, 31)), (D(2026, 4, 1), D(2026, 4, 30)), (D(2026, 5, 1), OPEN)]
+    assert [r.city for r in scd.as_of(twice, D(2026, 4, 30)).where("customer_id = 101").collect()] == ["Mysuru"]
     # Intervals are contiguous and there is one current row per key.
     cur = twice.groupBy("customer_id").agg(F.count_if("is_current").alias("n")).collect()
     assert all(r.n == 1 for r in cur)

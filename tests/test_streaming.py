@@ -8,7 +8,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from starkit.streaming.merge_stream import read_upsert_table, run_merge_stream
+from starkit.streaming.merge_stream import compact, read_upsert_table, run_merge_stream
 
 SCHEMA = "sale_id long, batch_id long, quantity long, status string"
 
@@ -55,3 +55,5 @@ def test_stream_merge_is_incremental_and_exactly_once(spark):
     assert len(os.listdir(os.path.join(table, "log"))) == len(logged) + 1
     replayed = os.path.join(table, "log", f"batch={last}")
     assert len([a for a in os.listdir(replayed) if a.startswith("attempt=")]) == 2
+    snapshot = compact(spark, table, "sale_id", "batch_id", os.path.join(work, "snapshot"))
+    assert sorted(map(tuple, snapshot.collect())) == expected
