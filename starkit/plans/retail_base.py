@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starkit.operators.latest import latest_by
 from starkit.sources.tables import read_table
 
+
 def sales_history(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sales_batches")
 
