@@ -5,6 +5,8 @@ All are JVM expressions that stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,12 @@ from pyspark.sql import functions as F
 OPEN_END = "9999-12-31"
 
 
+def instant(value: dt.datetime | dt.date | str) -> Column:
+    """A TIMESTAMP_NTZ literal: a wall-clock instant that no session time zone shifts."""
+    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def sale_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp (no time zone shift for TIMESTAMP_NTZ)."""
     return F.to_date(ts)

@@ -870,7 +870,7 @@ ORDER BY s.sale_id
 
 def orders_after(spark: SparkSession, root: str, after: str = "2026-06-15 00:00:00") -> DataFrame:
     """Current sales made strictly after an instant, with the customer's name."""
-    cur = rb.current_sales(spark, root).where(F.col("sold_at") > F.lit(after).cast("timestamp_ntz"))
+    cur = rb.current_sales(spark, root).where(F.col("sold_at") > dates.instant(after))
     names = rb.customers(spark, root, "customer_name")
     return (
         cur.join(names, "customer_id")

@@ -186,7 +186,7 @@ FROM r
 
 def rows_after_mark(spark: SparkSession, root: str, mark: dt.datetime = MARK) -> DataFrame:
     """Rows loaded after a high-water mark: a check that an incremental load picked them up."""
-    m = F.lit(mark).cast("timestamp_ntz")
+    m = dates.instant(mark)
     rows = _history(spark, root).where(F.col("loaded_at") > m).distinct()
     return rows.agg(
         F.count(F.lit(1)).alias("rows_after"),
@@ -207,7 +207,7 @@ ORDER BY sale_id
 
 def sales_table_as_of(spark: SparkSession, root: str, at: dt.datetime = AS_OF) -> DataFrame:
     """The sales table as it stood at a past instant, rebuilt from the load history."""
-    upto = F.col("loaded_at") <= F.lit(at).cast("timestamp_ntz")
+    upto = F.col("loaded_at") <= dates.instant(at)
     state = hist.state_as_of(_history(spark, root), KEY, VERSION, upto)
     return state.select(*TABLE_COLUMNS, F.col(VERSION).alias("last_batch_id")).orderBy("sale_id")
 
@@ -251,7 +251,9 @@ def restore_deleted_sales(spark: SparkSession, root: str) -> DataFrame:
     """
     table = purge_cancelled(spark, root)
     past, present = table.read(1), table.read(2)
-    december = (F.col("sold_at") >= F.lit(dt.datetime(2025, 12, 1))) & (F.col("sold_at") < F.lit(dt.datetime(2026, 1, 1)))
+    december = (F.col("sold_at") >= dates.instant(dt.datetime(2025, 12, 1))) & (
+        F.col("sold_at") < dates.instant(dt.datetime(2026, 1, 1))
+    )
     restored = table.write(restore(present, past, [KEY], december), 3)
     return restored.orderBy("sale_id")
 
