@@ -24,17 +24,21 @@ def storage_root(spark: SparkSession) -> str:
     made and set as the checkpoint directory. On a cluster an unset folder is
     an error: a job must never write to a machine-local folder there.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a session without a classic Spark context (e.g. Spark Connect)
+    root = spark.conf.get("spark.checkpoint.dir", None) or (sc.getCheckpointDir() if sc else None)
     if not root:
-        if not sc.master.startswith("local"):
+        master = sc.master if sc else spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise RuntimeError(
                 "No shared folder: set spark.checkpoint.dir to a folder every executor can reach"
             )
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="starkit-"))
-        root = sc.getCheckpointDir()
-    elif not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
+        root = tempfile.mkdtemp(prefix="starkit-")
+        if sc:
+            sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
