@@ -7,11 +7,13 @@ unioned and sorted by time inside each key, and the right row in force is
 carried forward with a running maximum over the key's rows.
 
 Skew: one key may hold a large share of the left rows (a walk-in customer
-holding a third of all sales). Left rows are spread over ``salts``
-sub-partitions by a hash of their own columns, and every right row is copied
-into each salt; right rows per key are few (versions of a dimension member),
-so the copies cost little while the hot key's left rows are split ``salts``
-ways.
+holding a third of all sales). The left rows are counted per key (a partial
+aggregate); a key with more than ``rows_per_task`` rows is spread over
+``ceil(rows / rows_per_task)`` salts by a hash of the left row's own columns,
+and only that key's right rows are copied into each of its salts. Every
+other key keeps one salt and its right rows are not copied. The table of
+hot keys has at most (left rows / ``rows_per_task``) entries, which bounds
+its broadcast.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ def asof_join(
     right_time: Column,
     right_columns: Sequence[str],
     salt_by: Sequence[str],
-    salts: int = 16,
+    rows_per_task: int = 1_000_000,
     pick: str | None = None,
 ) -> DataFrame:
     """Left rows with the ``right_columns`` of their key's right row in force at ``left_time``.
@@ -40,26 +42,37 @@ def asof_join(
     ties with left rows of the same time. Among the rows in force the one
     with the greatest ``pick`` column wins (by default the latest in time).
     Left rows with no right row in force get NULLs. ``salt_by`` names left
-    columns whose hash spreads a key's left rows; it must be deterministic
-    (e.g. the left row's own id).
+    columns whose hash spreads a hot key's left rows; it must be
+    deterministic (e.g. the left row's own id).
     """
     order_by = F.col(pick) if pick else right_time
     packed = F.struct(order_by.alias("_order"), *[F.col(c).alias(c) for c in right_columns])
-    r = right.select(
-        F.col(key).alias("_k"),
-        right_time.alias("_t"),
-        F.lit(0).alias("_side"),
-        packed.alias("_r"),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"),
+    hot = (
+        left.groupBy(F.col(key).alias("_k"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > rows_per_task)
+        .select("_k", F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_salts"))
+    )
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    r = (
+        right.select(F.col(key).alias("_k"), right_time.alias("_t"), F.lit(0).alias("_side"), packed.alias("_r"))
+        .join(F.broadcast(hot), "_k", "left")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .drop("_salts")
     )
     lcols = left.columns
-    l_ = left.select(
-        F.col(key).alias("_k"),
-        left_time.alias("_t"),
-        F.lit(1).alias("_side"),
-        F.lit(None).cast(right.select(packed.alias("s")).schema["s"].dataType).alias("_r"),
-        F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(salts)).cast("int").alias("_salt"),
-        F.struct(*[F.col(c) for c in lcols]).alias("_l"),
+    l_ = (
+        left.select(
+            F.col(key).alias("_k"),
+            left_time.alias("_t"),
+            F.lit(1).alias("_side"),
+            F.lit(None).cast(right.select(packed.alias("s")).schema["s"].dataType).alias("_r"),
+            F.xxhash64(*[F.col(c) for c in salt_by]).alias("_h"),
+            F.struct(*[F.col(c) for c in lcols]).alias("_l"),
+        )
+        .join(F.broadcast(hot), "_k", "left")
+        .withColumn("_salt", F.pmod(F.col("_h"), salts.cast("long")).cast("int"))
+        .drop("_h", "_salts")
     )
     r = r.withColumn("_l", F.lit(None).cast(l_.schema["_l"].dataType))
     both = l_.unionByName(r.select(*l_.columns))
@@ -72,4 +85,3 @@ def asof_join(
     carried = both.withColumn("_in_force", F.max("_r").over(w))
     out = carried.where(F.col("_side") == 1)
     return out.select(*[F.col(f"_l.{c}").alias(c) for c in lcols], *[F.col(f"_in_force.{c}").alias(c) for c in right_columns])
-

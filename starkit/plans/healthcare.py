@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkit.operators.calendar import date_dimension
-from starkit.operators.keys import assign_keys
+from starkit.operators.keys import assign_keys, load_dimension
 from starkit.session import run_folder, write_table
 from starkit.sources.tables import read_table
 
@@ -381,6 +381,10 @@ FROM (SELECT DISTINCT * FROM patients) ORDER BY patient_key
 
 
 def patient_dimension_load(spark: SparkSession, root: str) -> DataFrame:
-    """Patient dimension with dense surrogate keys in ascending patient_id order."""
-    keyed = assign_keys(staged(spark, root, "patients"), ["patient_id"], "patient_key")
-    return keyed.select("patient_key", "patient_id", "patient_name", "gender", "city", "state").orderBy("patient_key")
+    """Patient dimension with dense surrogate keys in ascending patient_id order.
+
+    A later load passes this dimension as ``existing`` to ``load_dimension``,
+    which keys only new patients, after the current maximum.
+    """
+    dim = load_dimension(staged(spark, root, "patients"), "patient_id", "patient_key")
+    return dim.select("patient_key", "patient_id", "patient_name", "gender", "city", "state").orderBy("patient_key")
