@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkit.operators.ordered import with_row_number
+from starkit.operators.tables import with_scalars
 
 
 def assign_keys(
@@ -56,7 +57,7 @@ def continue_keys(
     top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("_key_base"))
     keyed = assign_keys(fresh, [natural_key], "_key_local", bounded=bounded)
     return (
-        keyed.crossJoin(F.broadcast(top))
+        with_scalars(keyed, top)
         .withColumn(key, (F.col("_key_base") + F.col("_key_local")).cast("bigint"))
         .drop("_key_base", "_key_local")
     )

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from starkit.functions.dates import OPEN_END
 from starkit.operators.keys import assign_keys
 from starkit.operators.ordered import segmented_window
+from starkit.operators.tables import with_scalars
 
 
 @dataclass(frozen=True)
@@ -156,7 +157,7 @@ def add_versions(
         F.col(eff).alias(eff),
         *[expr.alias(c) for c, expr in new_cols.items()],
     )
-    fresh = assign_keys(fresh, ["_seq"], "_key_local").crossJoin(F.broadcast(top))
+    fresh = with_scalars(assign_keys(fresh, ["_seq"], "_key_local"), top)
     fresh = fresh.withColumn(surrogate, (F.col("_key_base") + F.col("_key_local")).cast("bigint"))
 
     touched = acc.select(key).distinct()

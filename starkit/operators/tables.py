@@ -43,3 +43,13 @@ def append(target: DataFrame, rows: DataFrame) -> DataFrame:
 def empty_like(df: DataFrame) -> DataFrame:
     """A table of the same shape with no rows (a constant-false filter Catalyst folds away)."""
     return df.where(F.lit(False))
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate (a total, a mean, a maximum) to every row.
+
+    Each column becomes a scalar subquery: Spark computes the aggregate once
+    (merging subqueries over the same input) and reads the value in every
+    task, with no join and no shuffle of ``df``.
+    """
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])

@@ -22,6 +22,7 @@ from starkit.functions.money import exact_ratio, percent
 from starkit.operators.ordered import with_ranks, with_running_stats
 from starkit.plans import retail_base as rb
 from starkit.plans.sqltext import ratio, with_current
+from starkit.operators.tables import with_scalars
 
 
 
@@ -227,7 +228,7 @@ def customer_value_segments(spark: SparkSession, root: str) -> DataFrame:
     mean = totals.agg(F.sum("rev").alias("_s"), F.count("rev").alias("_k"))
     high = (F.col("rev").cast("decimal(38,2)") * F.col("_k")) > F.col("_s")
     return (
-        totals.crossJoin(F.broadcast(mean))
+        with_scalars(totals, mean)
         .select(
             "customer_id",
             "customer_name",
@@ -456,7 +457,7 @@ def product_contribution(spark: SparkSession, root: str) -> DataFrame:
     grand = totals.agg(F.sum("rev").alias("_total"))
     pos = Window.partitionBy("category").orderBy(*_rev_desc("product_id"))
     return (
-        totals.crossJoin(F.broadcast(grand))
+        with_scalars(totals, grand)
         .select(
             "product_id",
             "product_name",
