@@ -51,7 +51,7 @@ def continue_keys(
 
     Numbering starts at the existing maximum + 1; rows already keyed keep
     their keys. Returns only the newly keyed rows. The maximum is a one-row
-    aggregate joined by broadcast, so no value passes through the Spark driver.
+    aggregate read as a scalar subquery: a single value, computed once.
     """
     fresh = new_rows.join(existing.select(natural_key), natural_key, "left_anti")
     top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("_key_base"))

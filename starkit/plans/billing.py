@@ -100,15 +100,15 @@ class StrictLoad:
 def load_billing_strict(spark: SparkSession, root: str, out: str | None = None) -> StrictLoad:
     """All-or-nothing per file: a file with any bad record loads nothing.
 
-    The per-file verdict is an aggregate (one row per file, partial counts
+    The per-file outcome is an aggregate (one row per file, partial counts
     map-side) joined back to the parsed records, so a file with a large share
     of all records is never windowed in one task. Refused files are reported
     with their first reason.
     """
     out = out or run_folder(spark, "billing_strict")
     parsed = write_table(parsed_billing(spark, root), f"{out}/billing_parsed")
-    verdict = parsed.groupBy("file_name").agg(F.count_if(F.col("reject_reason").isNotNull()).alias("_bad_lines"))
-    clean = verdict.where(F.col("_bad_lines") == 0).select("file_name")
+    per_file = parsed.groupBy("file_name").agg(F.count_if(F.col("reject_reason").isNotNull()).alias("_bad_lines"))
+    clean = per_file.where(F.col("_bad_lines") == 0).select("file_name")
     loaded = write_table(parsed.join(clean, "file_name", "left_semi").select(*OUTPUT), f"{out}/stg_billing")
     refused = (
         parsed.where(F.col("reject_reason").isNotNull())
