@@ -88,3 +88,24 @@ def test_conform_and_append(spark):
     assert sorted((r.a, str(r.b), r.d) for r in more.collect()) == [(1, "2026-01-31", None), (5, "None", "q")]
     assert append(typed, raw.select("a")).count() == 2
     assert empty_like(typed).count() == 0
+
+
+def test_one_file_read_in_many_splits(spark):
+    folder = tempfile.mkdtemp(prefix="csv-big-")
+    with open(os.path.join(folder, "big.csv"), "w", encoding="utf-8") as f:
+        f.write("k,v,m\n" + "\n".join(f"{j},text {j},{j % 100}.50" for j in range(3000)) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        lines = spark.read.text(folder)
+        assert lines.rdd.getNumPartitions() > 5
+        out = load_csv(spark, folder, SPEC)
+        assert out.rejects.count() == 0
+        assert sorted(r.k for r in out.rows.collect()) == list(range(3000))
+        keyed = load_csv_columns(spark, folder, [Field("row_key", "bigint"), *SPEC.columns], ["k", "v", "m"],
+                                 generated_key="row_key").rows
+        # keys follow file order
+        assert [r.k for r in keyed.orderBy("row_key").collect()] == list(range(3000))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
