@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starkit.functions import dates
 from starkit.operators.keys import assign_keys
 from starkit.plans.healthcare import CALENDAR_END, CALENDAR_START, SMALL_DIMENSIONS, staged
-from starkit.session import run_folder, write_table
+from starkit.session import run_folder, write_table, write_tables
 from starkit.sources.delimited import CsvFormat, Field, RecordSpec, file_lines, parse_records
 from starkit.sources.tables import read_table
 
@@ -158,14 +158,18 @@ def build_billing_fact(spark: SparkSession, root: str, out: str | None = None) -
     """
     out = out or run_folder(spark, "billing_fact")
     good = load_billing(spark, root, f"{out}/load").good.select(*BILLING_SPEC.names).distinct()
+    keyed = {}
+    for table, nat in BILLING_LOOKUPS:
+        key = nat.replace("_id", "_key")
+        dim = assign_keys(staged(spark, root, table).select(nat).distinct(), [nat], key, bounded=table in SMALL_DIMENSIONS)
+        keyed[table] = (dim, f"{out}/dim_{table}")
+    dims = write_tables(keyed)
     recs = good
     reason = None
     for table, nat in BILLING_LOOKUPS:
         key = nat.replace("_id", "_key")
-        small = table in SMALL_DIMENSIONS
-        dim = assign_keys(staged(spark, root, table).select(nat).distinct(), [nat], key, bounded=small)
-        dim = write_table(dim, f"{out}/dim_{table}")
-        recs = recs.join(F.broadcast(dim) if small else dim, nat, "left")
+        dim = dims[table]
+        recs = recs.join(F.broadcast(dim) if table in SMALL_DIMENSIONS else dim, nat, "left")
         cond = F.col(key).isNull()
         reason = F.when(cond, F.lit(f"unknown {nat}")) if reason is None else reason.when(cond, F.lit(f"unknown {nat}"))
     in_cal = F.col("billing_date").between(F.lit(CALENDAR_START), F.lit(CALENDAR_END))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starkit.operators.calendar import date_dimension
 from starkit.operators.keys import assign_keys, load_dimension
-from starkit.session import run_folder, write_table
+from starkit.session import run_folder, write_table, write_tables
 from starkit.sources.tables import read_table
 
 CALENDAR_START = dt.date(2026, 1, 1)
@@ -127,11 +127,13 @@ class AdmissionsStar:
 def build_admissions_star(spark: SparkSession, root: str, out: str | None = None) -> AdmissionsStar:
     """Load the healthcare star into ``out`` (a fresh run folder by default)."""
     out = out or run_folder(spark, "admissions_star")
-    stg = {
-        name: write_table(staged(spark, root, name), f"{out}/stg_{name}")
-        for name in ["patients", "doctors", "hospitals", "departments", "treatments", "admissions"]
-    }
-    dims = {}
+    stg = write_tables(
+        {
+            name: (staged(spark, root, name), f"{out}/stg_{name}")
+            for name in ["patients", "doctors", "hospitals", "departments", "treatments", "admissions"]
+        }
+    )
+    keyed_dims = {}
     for name, nat in [
         ("patients", "patient_id"),
         ("doctors", "doctor_id"),
@@ -140,10 +142,11 @@ def build_admissions_star(spark: SparkSession, root: str, out: str | None = None
         ("treatments", "treatment_id"),
     ]:
         key = nat.replace("_id", "_key")
-        keyed = assign_keys(stg[name], [nat], key, bounded=name in SMALL_DIMENSIONS)
-        cols = [key] + [c for c in stg[name].columns]
-        dims[name] = write_table(keyed.select(*cols), f"{out}/dim_{name.rstrip('s')}")
-    calendar = write_table(date_dimension(spark, CALENDAR_START, CALENDAR_DAYS), f"{out}/dim_date")
+        keyed = load_dimension(stg[name], nat, key, bounded=name in SMALL_DIMENSIONS)
+        keyed_dims[name] = (keyed, f"{out}/dim_{name.rstrip('s')}")
+    keyed_dims["calendar"] = (date_dimension(spark, CALENDAR_START, CALENDAR_DAYS), f"{out}/dim_date")
+    dims = write_tables(keyed_dims)
+    calendar = dims.pop("calendar")
 
     adm = stg["admissions"]
     for table, nat, key in ADMISSION_LOOKUPS:

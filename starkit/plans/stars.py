@@ -19,7 +19,7 @@ from starkit.functions import dates
 from starkit.operators.calendar import calendar_between, date_span
 from starkit.operators.quality import Rule, check_constraints, row_counts
 from starkit.plans import retail_base as rb
-from starkit.session import run_folder, write_table
+from starkit.session import run_folder, write_table, write_tables
 
 # ---------------------------------------------------------------- retail star
 
@@ -43,39 +43,45 @@ def build_retail_star(spark: SparkSession, root: str, out: str | None = None) ->
     """
     out = out or run_folder(spark, "retail_star")
     cur = rb.current_sales(spark, root)
-    fact = write_table(
-        cur.select(
-            "sale_id",
-            "customer_id",
-            "product_id",
-            "branch_id",
-            dates.date_key(dates.sale_date("sold_at")).alias("date_id"),
-            "quantity",
-            F.col("total_amount").cast("decimal(15,2)").alias("total_amount"),
-        ),
-        f"{out}/fact_sales",
-    )
-    customers = write_table(
-        rb.customers(spark, root, "customer_name", "city", "state", "membership"),
-        f"{out}/dim_customer",
-    )
-    products = write_table(rb.products(spark, root), f"{out}/dim_product")
-    branches = write_table(rb.branches(spark, root), f"{out}/dim_branch")
     days = date_span(spark, cur.select(dates.sale_date("sold_at").alias("d")), "d")
-    calendar = write_table(
-        calendar_between(days).select(
-            F.col("date_key").alias("date_id"),
-            F.col("full_date").alias("date"),
-            "day",
-            "day_name",
-            "week_no",
-            "month",
-            "quarter",
-            "year",
-            "is_weekend",
-        ),
-        f"{out}/dim_date",
+    written = write_tables(
+        {
+            "fact": (
+                cur.select(
+                    "sale_id",
+                    "customer_id",
+                    "product_id",
+                    "branch_id",
+                    dates.date_key(dates.sale_date("sold_at")).alias("date_id"),
+                    "quantity",
+                    F.col("total_amount").cast("decimal(15,2)").alias("total_amount"),
+                ),
+                f"{out}/fact_sales",
+            ),
+            "customers": (
+                rb.customers(spark, root, "customer_name", "city", "state", "membership"),
+                f"{out}/dim_customer",
+            ),
+            "products": (rb.products(spark, root), f"{out}/dim_product"),
+            "branches": (rb.branches(spark, root), f"{out}/dim_branch"),
+            "calendar": (
+                calendar_between(days).select(
+                    F.col("date_key").alias("date_id"),
+                    F.col("full_date").alias("date"),
+                    "day",
+                    "day_name",
+                    "week_no",
+                    "month",
+                    "quarter",
+                    "year",
+                    "is_weekend",
+                ),
+                f"{out}/dim_date",
+            ),
+        }
     )
+    fact, customers, products = written["fact"], written["customers"], written["products"]
+    branches, calendar = written["branches"], written["calendar"]
     counts = row_counts(
         {
             "dim_customer": customers,

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,3 +77,15 @@ class VersionedTable:
 
     def read(self, n: int) -> DataFrame:
         return self.spark.read.parquet(self.version_path(n))
+
+
+def write_tables(tables: dict[str, tuple[DataFrame, str]], parallel: int = 4) -> dict[str, DataFrame]:
+    """Write independent tables side by side and return each read back.
+
+    Each table is its own Spark job; submitting them from a few threads lets
+    the scheduler run small jobs together instead of leaving the cluster idle
+    between them. The tables must not depend on one another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(write_table, df, path) for name, (df, path) in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
