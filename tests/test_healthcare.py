@@ -177,3 +177,16 @@ def test_billing_fact(spark, root, reference_billing, duck):
     built = bl.build_billing_fact(spark, root)
     rows_equal(built.fact_natural.collect(), sorted(expected, key=str))
     assert built.fact.count() == len(expected)
+
+
+def test_billing_on_odd_tables_matches_plain_parser(spark):
+    import os
+
+    import duckdb
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    files = duckdb.connect().execute(f"SELECT file_name, content FROM '{odd}/billing_files.parquet'").fetchall()
+    good, bad = reference_parse(files)
+    load = bl.load_billing(spark, odd)
+    rows_equal(load.good.select(*bl.OUTPUT).collect(), good)
+    assert load.rejected.count() == bad
