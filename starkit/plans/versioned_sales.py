@@ -21,7 +21,7 @@ from starkit.operators.keys import assign_keys
 from starkit.operators.quality import row_counts
 from starkit.plans import customers as cu
 from starkit.plans import retail_base as rb
-from starkit.session import run_folder, write_table
+from starkit.session import run_folder, write_table, write_tables
 
 VERSION_COLUMNS = ["customer_key", "effective_date", "customer_name", "city", "historical_membership", "segment"]
 
@@ -59,12 +59,19 @@ def build_versioned_sales(spark: SparkSession, root: str, out: str | None = None
     arrivals = version_arrivals(spark, root).where(F.col("effective_date") > F.lit(cu.FIRST_EFFECTIVE))
     versions = customers.join(arrivals, ["customer_id", "effective_date"], "left")
     # Stores and products are reference tables the data keeps small.
-    stores = write_table(
-        assign_keys(rb.branches(spark, root), ["branch_id"], "store_key", bounded=True), f"{out}/dim_store"
-    )
-    products = write_table(
-        assign_keys(rb.products(spark, root), ["product_id"], "product_key", bounded=True), f"{out}/dim_product"
+    small = write_tables(
+        {
+            "stores": (
+                assign_keys(rb.branches(spark, root), ["branch_id"], "store_key", bounded=True),
+                f"{out}/dim_store",
+            ),
+            "products": (
+                assign_keys(rb.products(spark, root), ["product_id"], "product_key", bounded=True),
+                f"{out}/dim_product",
+            ),
+        }
     )
+    stores, products = small["stores"], small["products"]
     sales = rb.current_sales(spark, root).select(
         "sale_id", "customer_id", "product_id", "branch_id", "quantity", "sold_at", "loaded_at"
     )
