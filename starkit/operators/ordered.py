@@ -24,6 +24,10 @@ from pyspark.sql import functions as F
 from starkit.session import run_folder, write_table
 
 _PART = "_range_part"
+# Largest number of one key's rows a single window task may hold before a
+# segmented scan splits the key across ranges (None: always split).
+KEY_ROWS_PER_TASK: int | None = 1_000_000
+_SETTING = object()
 
 
 def _partitions(df: DataFrame, parts: int | None) -> int:
@@ -235,6 +239,7 @@ def segmented_window(
     lag: dict[str, str] | None = None,
     lead: dict[str, str] | None = None,
     parts: int | None = None,
+    max_key_rows: int | None | object = _SETTING,
 ) -> DataFrame:
     """Windows within each ``key`` in ``seq`` order that split a hot key across tasks.
 
@@ -251,8 +256,27 @@ def segmented_window(
     repaired from a table with one row per range (the range's first row, last
     row and the running maximum of its last key), which is bounded by the
     number of ranges and broadcast.
+
+    When one aggregate proves that no key holds more than ``max_key_rows``
+    rows (default :data:`KEY_ROWS_PER_TASK`), plain windows partitioned by key
+    are used instead: a task then holds at most that many rows of any key.
+    ``max_key_rows=None`` always splits.
     """
     prior_max, lag, lead = dict(prior_max or {}), dict(lag or {}), dict(lead or {})
+    if max_key_rows is _SETTING:
+        max_key_rows = KEY_ROWS_PER_TASK
+    if max_key_rows is not None:
+        largest = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+        if largest is None or largest <= max_key_rows:
+            per_key = Window.partitionBy(key).orderBy(seq)
+            out = df
+            for name, src in prior_max.items():
+                out = out.withColumn(name, F.max(src).over(per_key.rowsBetween(Window.unboundedPreceding, -1)))
+            for name, src in lag.items():
+                out = out.withColumn(name, F.lag(src).over(per_key))
+            for name, src in lead.items():
+                out = out.withColumn(name, F.lead(src).over(per_key))
+            return out
     order = [F.col(key).asc(), F.col(seq).asc()]
     ranged = _ranged(df, order, parts)
     w = Window.partitionBy(_PART, key).orderBy(seq)

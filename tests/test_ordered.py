@@ -61,15 +61,17 @@ def test_row_number_and_running_stats(spark, parts):
     assert norm(got.collect()) == norm(plain.collect())
 
 
-@pytest.mark.parametrize("parts", [1, 5, 23])
-def test_segmented_window_with_a_hot_key(spark, parts):
+@pytest.mark.parametrize("parts,max_key_rows", [(1, None), (5, None), (23, None), (8, 1_000_000), (8, 50)])
+def test_segmented_window_with_a_hot_key(spark, parts, max_key_rows):
     rnd = random.Random(parts)
     rows = []
     for i in range(500):
         k = 7 if rnd.random() < 0.4 else rnd.randint(1, 30)  # key 7 holds about 40% of the rows
         rows.append((k, i, rnd.randint(0, 50), None if rnd.random() < 0.1 else f"v{rnd.randint(0, 9)}"))
     df = spark.createDataFrame(rows, "k long, s long, e long, t string")
-    got = segmented_window(df, "k", "s", prior_max={"pm": "e"}, lag={"lg": "t"}, lead={"ld": "e"}, parts=parts)
+    got = segmented_window(
+        df, "k", "s", prior_max={"pm": "e"}, lag={"lg": "t"}, lead={"ld": "e"}, parts=parts, max_key_rows=max_key_rows
+    )
     w = Window.partitionBy("k").orderBy("s")
     plain = df.select(
         "k", "s", "e", "t",

@@ -124,3 +124,21 @@ def test_type1_and_type3_in_place(spark):
     assert len(got) == 2
     assert (got[101].city, got[101].current_membership, got[101].previous_membership) == ("Mysuru", "Gold", "Gold")
     assert got[101].customer_key == 1 and got[102].previous_membership is None
+
+
+def test_split_path_gives_the_same_dimension(spark, monkeypatch):
+    from starkit.operators import ordered
+
+    rows = [
+        (1, 101, "Asha", "Mysuru", "KA", "Gold", "Premium", D(2026, 4, 1)),
+        (2, 101, "Asha", "Agra", "UP", "Gold", "Premium", D(2026, 2, 1)),
+        (3, 101, "Asha", None, "KA", "Gold", "", D(2026, 5, 1)),
+        (4, 105, "Neel", "Goa", "GA", "Bronze", "Retail", D(2026, 4, 1)),
+    ]
+    plain = scd.add_versions(_hybrid_start(spark), _updates(spark, rows), "customer_id", "customer_key", "update_id",
+                             HYBRID_POLICY)
+    expected = sorted(map(tuple, plain.collect()), key=str)
+    monkeypatch.setattr(ordered, "KEY_ROWS_PER_TASK", None)
+    split = scd.add_versions(_hybrid_start(spark), _updates(spark, rows), "customer_id", "customer_key", "update_id",
+                             HYBRID_POLICY)
+    assert sorted(map(tuple, split.collect()), key=str) == expected
