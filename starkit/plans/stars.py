@@ -172,53 +172,63 @@ def build_normalized_star(spark: SparkSession, root: str, out: str | None = None
         if parent:
             up = levels[parent].select(F.col("path").alias("_parent_path"), f"{parent}_id")
             keyed = keyed.join(F.broadcast(up), "_parent_path", "left")
-        keyed = keyed.drop("_parent_path")
-        levels[name] = write_table(keyed, f"{out}/dim_{name}")
-        return levels[name]
-
-    level("region", geo, ["region"], None)
-    level("state", geo, ["region", "state"], "region")
-    level("city", geo, ["region", "state", "city"], "state")
-    level("category", cat, ["category"], None)
-    level("brand", cat, ["category", "brand"], "category")
-    level("year", cal, ["year"], None)
-    level("quarter", cal, ["year", "quarter"], "year")
-    level("month", cal, ["year", "quarter", "month"], "quarter")
+        return keyed.drop("_parent_path")
+
+    # The three hierarchies are independent: each depth is written in one concurrent batch.
+    depths = [
+        [("region", geo, ["region"], None), ("category", cat, ["category"], None), ("year", cal, ["year"], None)],
+        [
+            ("state", geo, ["region", "state"], "region"),
+            ("brand", cat, ["category", "brand"], "category"),
+            ("quarter", cal, ["year", "quarter"], "year"),
+        ],
+        [("city", geo, ["region", "state", "city"], "state"), ("month", cal, ["year", "quarter", "month"], "quarter")],
+    ]
+    for depth in depths:
+        levels.update(
+            write_tables({name: (level(name, frame, parts, parent), f"{out}/dim_{name}") for name, frame, parts, parent in depth})
+        )
+    levels = {n: levels[n] for n in ["region", "state", "city", "category", "brand", "year", "quarter", "month"]}
 
     city_keys = levels["city"].select(F.col("path").alias("_city_path"), "city_id")
-    branches = write_table(
-        br.withColumn("_city_path", _path(F.col("region"), F.col("state"), F.col("city")))
-        .join(F.broadcast(city_keys), "_city_path", "left")
-        .select("branch_id", "branch_name", "city_id", "manager_name"),
-        f"{out}/dim_branch",
-    )
     brand_keys = levels["brand"].select(F.col("path").alias("_brand_path"), "brand_id")
-    products = write_table(
-        pr.withColumn("_brand_path", _path(F.col("category"), F.col("brand")))
-        .join(F.broadcast(brand_keys), "_brand_path", "left")
-        .select("product_id", "product_name", "brand_id", F.col("unit_price").alias("price")),
-        f"{out}/dim_product",
-    )
     # A customer's city is matched to the branch geography by state and city
     # (every state lies in one region); cities without a branch stay unkeyed.
     geo_keys = (
         levels["city"].join(levels["state"].select("state_id", F.col("state_name")), "state_id")
         .select(F.col("state_name").alias("state"), F.col("city_name").alias("city"), "city_id")
     )
-    customers = write_table(
-        rb.customers(spark, root, "customer_name", "state", "city", "membership")
-        .join(F.broadcast(geo_keys), ["state", "city"], "left")
-        .select("customer_id", "customer_name", "city_id", "membership"),
-        f"{out}/dim_customer",
-    )
     cur = rb.current_sales(spark, root)
-    fact = write_table(
-        cur.select(
-            "sale_id", "customer_id", "product_id", "branch_id",
-            dates.date_key(dates.sale_date("sold_at")).alias("date_id"), "quantity", "total_amount",
-        ),
-        f"{out}/fact_sales",
+    leaf = write_tables(
+        {
+            "branches": (
+                br.withColumn("_city_path", _path(F.col("region"), F.col("state"), F.col("city")))
+                .join(F.broadcast(city_keys), "_city_path", "left")
+                .select("branch_id", "branch_name", "city_id", "manager_name"),
+                f"{out}/dim_branch",
+            ),
+            "products": (
+                pr.withColumn("_brand_path", _path(F.col("category"), F.col("brand")))
+                .join(F.broadcast(brand_keys), "_brand_path", "left")
+                .select("product_id", "product_name", "brand_id", F.col("unit_price").alias("price")),
+                f"{out}/dim_product",
+            ),
+            "customers": (
+                rb.customers(spark, root, "customer_name", "state", "city", "membership")
+                .join(F.broadcast(geo_keys), ["state", "city"], "left")
+                .select("customer_id", "customer_name", "city_id", "membership"),
+                f"{out}/dim_customer",
+            ),
+            "fact": (
+                cur.select(
+                    "sale_id", "customer_id", "product_id", "branch_id",
+                    dates.date_key(dates.sale_date("sold_at")).alias("date_id"), "quantity", "total_amount",
+                ),
+                f"{out}/fact_sales",
+            ),
+        }
     )
+    branches, products, customers, fact = leaf["branches"], leaf["products"], leaf["customers"], leaf["fact"]
     rules = [Rule(f"dim_{n}", "primary_key", f"{n}_id") for n in levels] + [
         Rule(f"dim_{n}", "not_null", f"{n}_name") for n in levels
     ] + [
