@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starkit.llm.arrow_tasks import read_file, texts_of
 from starkit.llm.bin_completion import Filling, pack_lengths
-from starkit.llm.subwords import WordTokenizer, gather, slices
+from starkit.llm.subwords import gather, slices, word_tokenizer
 from starkit.session import run_folder, write_table
 from starkit.sources.tables import read_table
 
@@ -50,7 +50,7 @@ def cut_documents(
     definition = spark.sparkContext.broadcast(read_file(spark, tokenizer_path).decode())
 
     def cut(batches):
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = word_tokenizer(definition.value)
         shard, ranks = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
             for first, stop in slices(batch["text"]):

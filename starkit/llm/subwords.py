@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import string
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words a worker remembers before it starts its table anew (about 200 bytes each).
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 
 #: Texts are encoded in slices of about this many bytes, which bounds a worker's memory.
 SLICE_BYTES = 4_000_000
@@ -45,6 +46,18 @@ def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0, dtype=starts.dtype)
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this worker process, whose table later tasks go on using."""
+    return WordTokenizer(definition)
+
+
+@lru_cache(maxsize=1)
+def piece_counter(model: bytes) -> PieceCounter:
+    """The counter of this worker process, whose table later tasks go on using."""
+    return PieceCounter(model)
+
+
 class WordTokenizer:
     """Ids of whole texts from a ``tokenizers`` file that splits on white space.
 
@@ -83,10 +96,11 @@ class WordTokenizer:
         if self.joins_words and plain.any():
             # Joined by blanks, plain words are encoded in few calls; each one's last id is one that ends words.
             joined = [w for w, p in zip(words, plain) if p]
-            found = self._encode([" ".join(joined[i : i + 200]) for i in range(0, len(joined), 200)])
-            ids = np.concatenate([np.array(x, dtype=np.int32) for x in found])
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            self._add(joined, ids, np.diff(ends, prepend=0))
+            for first in range(0, len(joined), 10_000):
+                part = joined[first : first + 10_000]
+                found = self._encode([" ".join(part[i : i + 200]) for i in range(0, len(part), 200)])
+                ids = np.concatenate([np.array(x, dtype=np.int32) for x in found])
+                self._add(part, ids, np.diff(np.flatnonzero(self.ends_word[ids]) + 1, prepend=0))
             words = [w for w, p in zip(words, plain) if not p]
         for first in range(0, len(words), 10_000):
             part = words[first : first + 10_000]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkit.llm.arrow_tasks import read_file, texts_of
-from starkit.llm.subwords import PieceCounter, slices
+from starkit.llm.subwords import piece_counter, slices
 from starkit.sources.tables import read_table
 
 #: Tokens that a model's context holds.
@@ -34,7 +34,7 @@ def count_tokens(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
     model = docs.sparkSession.sparkContext.broadcast(read_file(docs.sparkSession, model_path))
 
     def count(batches):
-        counter = PieceCounter(model.value)
+        counter = piece_counter(model.value)
         for batch in batches:
             for start, stop in slices(batch["text"]):
                 part = batch.slice(start, stop - start)

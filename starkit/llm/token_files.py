@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkit.llm.arrow_tasks import read_file, texts_of
-from starkit.llm.subwords import WordTokenizer, slices
+from starkit.llm.subwords import slices, word_tokenizer
 from starkit.session import run_folder
 from starkit.sources.tables import read_table
 
@@ -49,7 +49,7 @@ def write_token_files(
     definition = spark.sparkContext.broadcast(read_file(spark, tokenizer_path).decode())
 
     def encode(batches):
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = word_tokenizer(definition.value)
         shard, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for start, stop in slices(batch["text"]):
