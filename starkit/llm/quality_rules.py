@@ -25,19 +25,18 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 #: Further measures that only the rules read.
 RULE_MEASURES = ["n_lines", "n_capitals", "n_cries"]
 
-_PER_WORD = 1 / F.col("n_words")
 #: Rules that find one kind of junk: the share above which they vote bad; below it they abstain.
 JUNK_RULES = {
-    "symbols": (F.col("n_symbols") * _PER_WORD, 0.2),
-    "repetition": (F.col("n_repeat_words") * _PER_WORD, 0.4),
-    "duplicate_lines": (F.col("n_dup_lines") / F.col("n_lines"), 0.6),
-    "capitals": (F.col("n_capitals") / F.col("word_chars"), 0.4),
-    "exclamations": (F.col("n_cries") * _PER_WORD, 0.2),
+    "n_symbols / n_words": 0.2,
+    "n_repeat_words / n_words": 0.4,
+    "n_dup_lines / n_lines": 0.6,
+    "n_capitals / word_chars": 0.4,
+    "n_cries / n_words": 0.2,
 }
 #: Rules on what prose looks like: (least, most) to vote good, and (least, most) beyond which they vote bad.
 PROSE_RULES = {
-    "word_length": (F.col("word_chars") * _PER_WORD, (3.0, 12.0), (2.0, 20.0)),
-    "line_length": (F.col("n_words") / F.col("n_lines"), (5.0, math.inf), (2.0, math.inf)),
+    "word_chars / n_words": ((3.0, 12.0), (2.0, 20.0)),
+    "n_words / n_lines": ((5.0, math.inf), (2.0, math.inf)),
 }
 N_RULES = len(JUNK_RULES) + len(PROSE_RULES)
 
@@ -101,10 +100,10 @@ def base_failed() -> Column:
 
 def votes() -> Column:
     """One letter for each rule: g (good), b (bad) or - (abstains; so do all rules on a text without words)."""
-    junk = [F.when(value > most, "b").otherwise("-") for value, most in JUNK_RULES.values()]
+    junk = [F.when(F.expr(value) > most, "b").otherwise("-") for value, most in JUNK_RULES.items()]
     prose = [
-        F.when(value.between(*good), "g").when(value.between(*fair), "-").otherwise("b")
-        for value, good, fair in PROSE_RULES.values()
+        F.when(F.expr(value).between(*good), "g").when(F.expr(value).between(*fair), "-").otherwise("b")
+        for value, (good, fair) in PROSE_RULES.items()
     ]
     return F.when(F.col("n_words") == 0, "-" * N_RULES).otherwise(F.concat(*junk, *prose))
 
