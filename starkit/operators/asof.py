@@ -48,7 +48,8 @@ def asof_join(
     order_by = F.col(pick) if pick else right_time
     packed = F.struct(order_by.alias("_order"), *[F.col(c).alias(c) for c in right_columns])
     hot = (
-        left.groupBy(F.col(key).alias("_k"))
+        left.where(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias("_k"))
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > rows_per_task)
         .select("_k", F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_salts"))
@@ -72,6 +73,8 @@ def asof_join(
         )
         .join(F.broadcast(hot), "_k", "left")
         .withColumn("_salt", F.pmod(F.col("_h"), salts.cast("long")).cast("int"))
+        # A NULL key matches nothing: such rows are spread over salts that no right row has.
+        .withColumn("_salt", F.when(F.col("_k").isNull(), -1 - F.pmod("_h", F.lit(10_000))).otherwise(F.col("_salt")).cast("int"))
         .drop("_h", "_salts")
     )
     r = r.withColumn("_l", F.lit(None).cast(l_.schema["_l"].dataType))

@@ -24,10 +24,6 @@ from pyspark.sql import functions as F
 from starkit.session import run_folder, write_table
 
 _PART = "_range_part"
-# Largest number of one key's rows a single window task may hold before a
-# segmented scan splits the key across ranges (None: always split).
-KEY_ROWS_PER_TASK: int | None = 1_000_000
-_SETTING = object()
 
 
 def _partitions(df: DataFrame, parts: int | None) -> int:
@@ -43,12 +39,13 @@ def _ranged(df: DataFrame, range_order: Sequence[Column], parts: int | None) ->
     boundaries come from sampling, and the windows and the per-range counts
     must see one and the same assignment even when the two branches are
     planned with different columns or an executor is lost and recomputed.
-    Writing also cuts the lineage.
+    Writing also cuts the lineage. Each range is read back as one partition,
+    so windows and aggregates per range need no further shuffle.
     """
     n = _partitions(df, parts)
     spark = df.sparkSession
     ranged = df.repartitionByRange(n, *range_order).withColumn(_PART, F.spark_partition_id())
-    return write_table(ranged, run_folder(spark, "ranges"))
+    return write_table(ranged, run_folder(spark, "ranges")).repartitionById(n, F.col(_PART))
 
 
 def _offsets(stats: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -126,24 +123,17 @@ def with_ranks(
         F.col("_l.lr").alias("_lr"),
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
     )
-    info = info.withColumn("_cont", F.coalesce(F.col("_fv").eqNullSafe(F.lag("_lv").over(r)), F.lit(False)))
+    has_earlier = F.lag(F.lit(True)).over(r).isNotNull()  # tells "no earlier range" from a NULL last value
+    info = info.withColumn("_cont", has_earlier & F.col("_fv").eqNullSafe(F.lag("_lv").over(r)))
     info = info.withColumn(
         "_dense_before",
         F.coalesce(F.sum("_values").over(before), F.lit(0))
         - F.coalesce(F.sum(F.col("_cont").cast("bigint")).over(before), F.lit(0)),
     )
-    # Where a continuing value starts: the earliest earlier range whose last value it is.
-    starts = info.select(
-        F.col(_PART).alias("_r2"), F.col("_lv").alias("_v2"), (F.col("_rows_before") + F.col("_lr")).alias("_start")
-    )
-    carry = (
-        info.where("_cont")
-        .select(_PART, "_fv")
-        .join(F.broadcast(starts), F.col("_fv").eqNullSafe(F.col("_v2")) & (F.col("_r2") < F.col(_PART)))
-        .groupBy(_PART)
-        .agg(F.min("_start").alias("_carry_rank"))
-    )
-    info = info.join(carry, _PART, "left")
+    # Where a continuing value starts: in the last earlier range that isn't itself one continuing value.
+    starts_here = F.when(~(F.col("_cont") & (F.col("_values") == 1)), F.col("_rows_before") + F.col("_lr"))
+    info = info.withColumn("_starts_here", starts_here)
+    info = info.withColumn("_carry_rank", F.last("_starts_here", ignorenulls=True).over(before)).drop("_starts_here")
     joined = local.join(F.broadcast(info), _PART)
     continuing = F.col("_cont") & v.eqNullSafe(F.col("_fv"))
     return (
@@ -239,7 +229,6 @@ def segmented_window(
     lag: dict[str, str] | None = None,
     lead: dict[str, str] | None = None,
     parts: int | None = None,
-    max_key_rows: int | None | object = _SETTING,
 ) -> DataFrame:
     """Windows within each ``key`` in ``seq`` order that split a hot key across tasks.
 
@@ -256,27 +245,8 @@ def segmented_window(
     repaired from a table with one row per range (the range's first row, last
     row and the running maximum of its last key), which is bounded by the
     number of ranges and broadcast.
-
-    When one aggregate proves that no key holds more than ``max_key_rows``
-    rows (default :data:`KEY_ROWS_PER_TASK`), plain windows partitioned by key
-    are used instead: a task then holds at most that many rows of any key.
-    ``max_key_rows=None`` always splits.
     """
     prior_max, lag, lead = dict(prior_max or {}), dict(lag or {}), dict(lead or {})
-    if max_key_rows is _SETTING:
-        max_key_rows = KEY_ROWS_PER_TASK
-    if max_key_rows is not None:
-        largest = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-        if largest is None or largest <= max_key_rows:
-            per_key = Window.partitionBy(key).orderBy(seq)
-            out = df
-            for name, src in prior_max.items():
-                out = out.withColumn(name, F.max(src).over(per_key.rowsBetween(Window.unboundedPreceding, -1)))
-            for name, src in lag.items():
-                out = out.withColumn(name, F.lag(src).over(per_key))
-            for name, src in lead.items():
-                out = out.withColumn(name, F.lead(src).over(per_key))
-            return out
     order = [F.col(key).asc(), F.col(seq).asc()]
     ranged = _ranged(df, order, parts)
     w = Window.partitionBy(_PART, key).orderBy(seq)
@@ -307,15 +277,14 @@ def segmented_window(
         F.lead("_first").over(order_r).alias("_next_first"),
     )
     if prior_max:
-        # Carry-in for a range's first key: the maxima of that key in all earlier ranges.
-        earlier = info.select(F.col(_PART).alias("_r2"), F.col("_last.p.k").alias("_k2"), "_last")
-        carry = (
-            info.select(_PART, F.col("_first.p.k").alias("_k1"))
-            .join(F.broadcast(earlier), (F.col("_k1") == F.col("_k2")) & (F.col("_r2") < F.col(_PART)))
-            .groupBy(_PART)
-            .agg(*[F.max(f"_last.tail_{out}").alias(f"_carry_{out}") for out in prior_max])
-        )
-        info = info.join(carry, _PART, "left")
+        # Carry-in for a range's first key: its maximum over the earlier ranges, which all end with that key.
+        same_key = Window.partitionBy("_last.p.k").orderBy(_PART).rowsBetween(Window.unboundedPreceding, 0)
+        for out in prior_max:
+            info = info.withColumn(f"_upto_{out}", F.max(f"_last.tail_{out}").over(same_key))
+        continues = F.col("_first.p.k") == F.col("_prev_last.p.k")
+        for out in prior_max:
+            info = info.withColumn(f"_carry_{out}", F.when(continues, F.lag(f"_upto_{out}").over(order_r)))
+        info = info.drop(*[f"_upto_{out}" for out in prior_max])
     joined = local.join(F.broadcast(info), _PART)
     k, s = F.col(key), F.col(seq)
     is_head = (k == F.col("_first.p.k")) & (s == F.col("_first.p.s"))

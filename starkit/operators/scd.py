@@ -25,6 +25,7 @@ from starkit.functions.dates import OPEN_END
 from starkit.operators.keys import assign_keys
 from starkit.operators.ordered import segmented_window
 from starkit.operators.tables import with_scalars
+from starkit.session import run_folder, write_table
 
 
 @dataclass(frozen=True)
@@ -82,10 +83,11 @@ def overwrite_in_place(
     previous = dict(previous or {})
     upd = updates.join(dim.select(key), key, "left_semi")
     acc = accept_in_order(upd, key, effective, sequence, since).where("_accepted")
-    # The value the shadowed column took from the update before the last one.
-    acc = segmented_window(
-        acc, key, sequence, lag={f"_prior_{dst}": set_columns[shadow] for dst, shadow in previous.items()}
-    )
+    if previous:
+        # The value the shadowed column took from the update before the last one.
+        acc = segmented_window(
+            acc, key, sequence, lag={f"_prior_{dst}": set_columns[shadow] for dst, shadow in previous.items()}
+        )
     carried = F.struct(
         *[F.col(src).alias(f"_new_{dst}") for dst, src in set_columns.items()],
         *[F.col(f"_prior_{dst}").alias(f"_prior_{dst}") for dst in previous],
@@ -148,6 +150,7 @@ def add_versions(
     upd = updates if policy.insert_new else updates.join(dim.select(key).distinct(), key, "left_semi")
     upd = upd.join(in_force, key, "left")
     acc = accept_in_order(upd, key, eff, sequence, F.col("_in_force")).where("_accepted")
+    acc = write_table(acc, run_folder(dim.sparkSession, "accepted_updates"))  # read several times below
 
     top = dim.agg(F.coalesce(F.max(surrogate), F.lit(0)).alias("_key_base"))
     new_cols = {c: (F.col(v) if isinstance(v, str) else v) for c, v in policy.new_values.items()}

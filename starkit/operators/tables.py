@@ -13,14 +13,17 @@ from starkit.sources.delimited import Field
 def conform(df: DataFrame, target: Sequence[Field], defaults: Mapping[str, Column] | None = None) -> DataFrame:
     """Cast ``df`` to the declared columns in order; omitted columns take their default or NULL.
 
-    Text to dates and numbers converts with ``try_cast``, so a bad value
-    becomes NULL instead of failing the job; check not-null rules afterwards.
+    A value that doesn't convert fails the job with the column and the value,
+    so no row loses data unnoticed.
     """
     defaults = dict(defaults or {})
     out = []
     for f in target:
         if f.name in df.columns:
-            out.append(F.col(f.name).try_cast(f.type).alias(f.name))
+            value, typed = F.col(f.name), F.col(f.name).try_cast(f.type)
+            problem = F.concat(F.lit(f"{f.name} can't hold the value "), value.cast("string"))
+            lost = value.isNotNull() & typed.isNull()
+            out.append(F.when(lost, F.raise_error(problem)).otherwise(typed).cast(f.type).alias(f.name))
         else:
             out.append(defaults.get(f.name, F.lit(None)).cast(f.type).alias(f.name))
     return df.select(*out)

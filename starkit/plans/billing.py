@@ -83,6 +83,10 @@ def load_billing(spark: SparkSession, root: str, out: str | None = None) -> Bill
         F.count_if(F.col("reject_reason").isNull()).alias("good"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("bad"),
     )
+    counts = write_table(counts, f"{out}/line_counts")
+    lines = counts.first()
+    if lines["good"] != good.count() or lines["bad"] != rejected.count():
+        raise RuntimeError(f"written records don't add up to the data lines: {lines}")
     return BillingLoad(good, rejected, counts)
 
 
@@ -124,7 +128,7 @@ def load_billing_strict(spark: SparkSession, root: str, out: str | None = None)
             F.col("_first.reject_reason").alias("reason"),
         )
     )
-    return StrictLoad(loaded, refused)
+    return StrictLoad(loaded, write_table(refused, f"{out}/refused_files"))
 
 
 def billing_csv_load_strict(spark: SparkSession, root: str) -> DataFrame:

@@ -233,7 +233,7 @@ def refresh_type1(spark: SparkSession, root: str, out: str | None = None) -> Ref
         since=F.lit(FIRST_EFFECTIVE),
     )
     after = write_table(refreshed, f"{out}/dim_customer_v2")
-    return Refreshed(after, row_counts({"before": dim, "after": after}))
+    return Refreshed(after, write_table(row_counts({"before": dim, "after": after}), f"{out}/row_counts"))
 
 
 def customer_scd1_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -388,10 +388,11 @@ ORDER BY customer_id, effective_date
 """
 
 
-def hybrid_with_counts(spark: SparkSession, root: str) -> Refreshed:
-    """The hybrid dimension, written, with its total, current and historical row counts."""
-    dim = hybrid_dimension(spark, root)
-    return Refreshed(dim, scd.version_counts(dim))
+def hybrid_with_counts(spark: SparkSession, root: str, out: str | None = None) -> Refreshed:
+    """Write the hybrid dimension and its total, current and historical row counts."""
+    out = out or run_folder(spark, "customer_hybrid")
+    dim = hybrid_dimension(spark, root, out)
+    return Refreshed(dim, write_table(scd.version_counts(dim), f"{out}/row_counts"))
 
 
 def customer_hybrid_history(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkit.operators.calendar import date_dimension
+from starkit.operators.quality import row_counts
 from starkit.operators.keys import assign_keys, load_dimension
 from starkit.session import run_folder, write_table, write_tables
 from starkit.sources.tables import read_table
@@ -178,16 +179,19 @@ def build_admissions_star(spark: SparkSession, root: str, out: str | None = None
     dropped = classified.where(F.col("drop_reason").isNotNull()).select(*stg["admissions"].columns, "drop_reason")
     written = {**{f"stg_{k}": v for k, v in stg.items()}, **{f"dim_{k}": v for k, v in dims.items()}}
     written.update({"dim_date": calendar, "fact_admission": fact})
-    row_counts = None
-    for name, frame in written.items():
-        one = frame.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        row_counts = one if row_counts is None else row_counts.unionByName(one)
-    totals = control_totals_of(classified)
+    audits = write_tables(
+        {
+            "row_counts": (row_counts(written), f"{out}/row_counts"),
+            "control_totals": (control_totals_of(classified), f"{out}/control_totals"),
+        }
+    )
     fact_natural = loaded.select(
         "admission_id", "patient_id", "doctor_id", "hospital_id", "department_id", "date_key",
         "admission_count", "length_of_stay",
     )
-    return AdmissionsStar(stg, dims, calendar, fact, fact_natural, dropped, row_counts, totals)
+    return AdmissionsStar(
+        stg, dims, calendar, fact, fact_natural, dropped, audits["row_counts"], audits["control_totals"]
+    )
 
 
 def control_totals_of(classified: DataFrame) -> DataFrame:

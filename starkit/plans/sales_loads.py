@@ -11,6 +11,7 @@ batches on the Spark driver.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from starkit.operators.summary import refresh_summary, revenue, summarize
 from starkit.functions.money import exact_ratio
 from starkit.plans import retail_base as rb
 from starkit.plans.sqltext import ratio, with_current
-from starkit.session import VersionedTable, run_folder, write_table
+from starkit.session import VersionedTable, run_folder, storage_root, write_table, write_tables
 from starkit.streaming.merge_stream import read_upsert_table, run_merge_stream
 from starkit.sources.tables import read_table
 
@@ -49,7 +50,7 @@ FROM cur ORDER BY sale_id
 def load_incrementally(spark: SparkSession, root: str, out: str | None = None) -> dict[str, DataFrame]:
     """Merge all batches in load order into one sales table and audit it.
 
-    Returns the written table and the audits: row count after each batch,
+    Writes the table and, beside it, the audits, and returns them: row count after each batch,
     duplicate sale ids (must be empty), orphan sales, and per batch the rows
     beyond the previous high-water mark of ``loaded_at``.
     """
@@ -84,13 +85,8 @@ def load_incrementally(spark: SparkSession, root: str, out: str | None = None) -
         .groupBy(VERSION, "high_water_mark")
         .agg(F.count_if(F.col("high_water_mark").isNull() | (F.col("loaded_at") > F.col("high_water_mark"))).alias("rows_beyond_mark"))
     )
-    return {
-        "table": table,
-        "row_counts": row_counts,
-        "duplicates": duplicates,
-        "orphans": orphans,
-        "beyond_mark": beyond,
-    }
+    audits = {"row_counts": row_counts, "duplicates": duplicates, "orphans": orphans, "beyond_mark": beyond}
+    return {"table": table} | write_tables({name: (df, f"{out}/audit_{name}") for name, df in audits.items()})
 
 
 def sales_incremental_load(spark: SparkSession, root: str) -> DataFrame:
@@ -99,16 +95,18 @@ def sales_incremental_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_rows(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """(sale_id, missing, missing_id): sales whose customer or product is NULL or unknown."""
-    cust_ok = sales.join(customers.withColumn("_c", F.lit(True)), "customer_id", "left")
-    both = cust_ok.join(products.withColumn("_p", F.lit(True)), "product_id", "left")
-    pairs = F.array(
-        F.when(F.col("_c").isNull(), F.struct(F.lit("customer").alias("missing"), F.col("customer_id").alias("missing_id"))),
-        F.when(F.col("_p").isNull(), F.struct(F.lit("product").alias("missing"), F.col("product_id").alias("missing_id"))),
-    )
-    return both.select("sale_id", F.explode(F.filter(pairs, lambda x: x.isNotNull())).alias("_m")).select(
-        "sale_id", "_m.missing", "_m.missing_id"
-    )
+    """(sale_id, missing, missing_id): sales whose customer or product is NULL or unknown.
+
+    Ids are checked once each; only unknown ones go back to the single sales, so a
+    customer with a large share of all sales is looked up once.
+    """
+    found = []
+    for what, known in (("customer", customers), ("product", products)):
+        column = f"{what}_id"
+        unknown = sales.select(column).distinct().join(known, column, "left_anti").where(F.col(column).isNotNull())
+        missing = sales.join(unknown, column, "left_semi").unionByName(sales.where(F.col(column).isNull()))
+        found.append(missing.select("sale_id", F.lit(what).alias("missing"), F.col(column).alias("missing_id")))
+    return found[0].unionByName(found[1])
 
 
 SALES_MERGE_COUNTS_SQL = """
@@ -375,17 +373,16 @@ FROM cur ORDER BY sale_id
 """)
 
 
-def sales_stream_merge(spark: SparkSession, root: str) -> DataFrame:
+def sales_stream_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Read the sales history as a stream and upsert each new set of rows into a persistent table.
 
-    The stream's checkpoint and the table live in a run folder; running the
-    job again against the same folder would process only files that arrived
-    since.
+    The table and the stream's checkpoint lie in ``out``, by default a folder of
+    their own for each ``root`` in the shared folder. A later call goes on from
+    the last committed offset and, with no new files, writes nothing.
     """
-    out = run_folder(spark, "sales_stream")
-    schema = _history(spark, root).schema
-    run_merge_stream(
-        spark, root, schema, f"{out}/table", f"{out}/checkpoint", KEY, VERSION, file_glob="sales_batches*.parquet"
-    )
+    # As a pattern, the path may be one file or a folder of part files; Spark streams a plain path from folders only.
+    source = f"{root.rstrip('/')}/sales_batches.parque[t]"
+    out = out or f"{storage_root(spark)}/starkit/sales_stream/{hashlib.sha1(source.encode()).hexdigest()}"
+    run_merge_stream(spark, source, _history(spark, root).schema, f"{out}/table", f"{out}/checkpoint", KEY, VERSION)
     merged = read_upsert_table(spark, f"{out}/table", KEY, VERSION)
     return merged.select(*TABLE_COLUMNS, F.col(VERSION).alias("last_batch_id")).orderBy("sale_id")

@@ -91,7 +91,7 @@ def build_retail_star(spark: SparkSession, root: str, out: str | None = None) ->
             "fact_sales": fact,
         }
     )
-    return RetailStar(customers, products, branches, calendar, fact, counts)
+    return RetailStar(customers, products, branches, calendar, fact, write_table(counts, f"{out}/row_counts"))
 
 
 RETAIL_STAR_BUILD_SQL = """

@@ -121,7 +121,7 @@ def build_versioned_sales(spark: SparkSession, root: str, out: str | None = None
         "total_amount",
     )
     counts = row_counts({"dim_customer": customers, "dim_store": stores, "dim_product": products, "fact_sales": fact})
-    return VersionedSales(customers, stores, products, fact, natural, counts)
+    return VersionedSales(customers, stores, products, fact, natural, write_table(counts, f"{out}/row_counts"))
 
 
 _BOUND_SQL = "WITH " + cu._SCD_SQL_BASE + """,

@@ -90,10 +90,30 @@ def file_lines(files: DataFrame, content: str, fmt: CsvFormat) -> DataFrame:
     return lines.where((F.col("line_no") > first) & (F.col("line") != ""))
 
 
+# Unicode keeps this character for a program's own use; it marks the delimiters outside quotes.
+_MARK = "\ufdd0"
+
+
 def split_fields(line: Column, fmt: CsvFormat) -> Column:
-    """Split a line on delimiters that sit outside quotes (an even number of quotes follow)."""
-    q, s = _esc(fmt.quote), _esc(fmt.sep)
-    return F.split(line, f"{s}(?=(?:[^{q}]*{q}[^{q}]*{q})*[^{q}]*$)", -1)
+    """Split a line on delimiters that sit outside quotes.
+
+    Cut at the quote character, every other piece lies outside quotes; there,
+    delimiters become marks. Each step passes over the line once, so a field
+    may be of any length.
+    """
+    pieces = F.transform(
+        F.split(line, _esc(fmt.quote), -1),
+        lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(fmt.sep), F.lit(_MARK))).otherwise(piece),
+    )
+    return F.split(F.array_join(pieces, fmt.quote), _MARK, -1)
+
+
+def _well_formed(text: Column, fmt: CsvFormat) -> Column:
+    """Whether a field has no quotes, or is enclosed in them with all inner ones doubled."""
+    quote = F.lit(fmt.quote)
+    inner = F.replace(F.substring(text, F.lit(2), F.length(text) - 2), F.lit(fmt.quote * 2), F.lit(""))
+    enclosed = text.startswith(quote) & text.endswith(quote) & (F.length(text) >= 2) & ~inner.contains(quote)
+    return ~text.contains(quote) | enclosed
 
 
 def parse_records(lines: DataFrame, spec: RecordSpec, fmt: CsvFormat) -> DataFrame:
@@ -110,9 +130,7 @@ def parse_records(lines: DataFrame, spec: RecordSpec, fmt: CsvFormat) -> DataFra
     an ordinary column, a caller's filter on ``reject_reason`` would be pushed
     below the projection with the split written out at every use.
     """
-    q = _esc(fmt.quote)
     n = len(spec.columns)
-    well_formed_field = f"^({q}([^{q}]|{q}{q})*{q}|[^{q}]*)$"
 
     def field_text(fs: Column, i: int) -> Column:
         raw = F.get(fs, i)
@@ -123,7 +141,7 @@ def parse_records(lines: DataFrame, spec: RecordSpec, fmt: CsvFormat) -> DataFra
     def split_once(fs: Column) -> Column:
         return F.struct(
             F.size(fs).alias("n"),
-            F.exists(fs, lambda f: ~f.rlike(well_formed_field)).alias("bad_quote"),
+            F.exists(fs, lambda f: ~_well_formed(f, fmt)).alias("bad_quote"),
             *[field_text(fs, i).alias(c.name) for i, c in enumerate(spec.columns)],
         )
 

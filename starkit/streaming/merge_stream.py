@@ -28,6 +28,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starkit.operators.latest import latest_by
@@ -36,8 +37,6 @@ from starkit.operators.latest import latest_by
 def _writer(table: str, key: str, version: str, columns: Sequence[str]):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = latest_by(batch.select(*columns).distinct(), key, version)
-        if rows.isEmpty():
-            return
         rows.write.mode("errorifexists").parquet(f"{table}/log/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     return write_batch
@@ -78,14 +77,31 @@ def run_merge_stream(
         raise query.exception()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(folder)
+
+
+def _logged(spark: SparkSession, table: str) -> DataFrame:
+    """Rows to resolve: the newest snapshot, if any, and the micro-batches after it."""
+    log = spark.read.option("basePath", f"{table}/log").parquet(f"{table}/log/batch=*/attempt=*").drop("attempt")
+    if not _exists(spark, f"{table}/snapshots"):
+        return log
+    snapshots = spark.read.parquet(f"{table}/snapshots")
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    snapshot = snapshots.where(F.col("upto") == upto).withColumnRenamed("upto", "batch")
+    return log.where(F.col("batch") > upto).unionByName(snapshot)
+
+
 def read_upsert_table(spark: SparkSession, table: str, key: str, version: str) -> DataFrame:
-    """The table's current state: per key, the logged row of greatest version."""
-    log = spark.read.option("basePath", f"{table}/log").parquet(f"{table}/log/batch=*/attempt=*")
-    return latest_by(log.drop("batch", "attempt"), key, version)
+    """The table's current state: per key, the row of greatest version in the newest snapshot and the log after it."""
+    return latest_by(_logged(spark, table).drop("batch"), key, version)
 
 
-def compact(spark: SparkSession, table: str, key: str, version: str, out: str) -> DataFrame:
-    """Write the resolved table as a plain snapshot at ``out`` and return it."""
-    read_upsert_table(spark, table, key, version).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+def compact(spark: SparkSession, table: str, key: str, version: str) -> None:
+    """Write the table's state as a snapshot, so that reads no longer go through the log before it.
 
+    Call it between runs of the stream. The log itself stays.
+    """
+    upto = _logged(spark, table).agg(F.max("batch")).first()[0]
+    read_upsert_table(spark, table, key, version).write.mode("errorifexists").parquet(f"{table}/snapshots/upto={upto}")

@@ -84,8 +84,10 @@ def test_conform_and_append(spark):
     raw = spark.createDataFrame([("1", "2026-01-31", "x")], "a string, b string, c string")
     typed = conform(raw, [Field("a", "bigint"), Field("b", "date"), Field("d", "string")])
     assert typed.dtypes == [("a", "bigint"), ("b", "date"), ("d", "string")]
-    more = append_values(spark, typed, [("5", "bad date", "q")], ["a", "b", "d"])
+    more = append_values(spark, typed, [("5", None, "q")], ["a", "b", "d"])
     assert sorted((r.a, str(r.b), r.d) for r in more.collect()) == [(1, "2026-01-31", None), (5, "None", "q")]
+    with pytest.raises(Exception, match="b can't hold the value bad date"):
+        append_values(spark, typed, [("5", "bad date", "q")], ["a", "b", "d"]).collect()
     assert append(typed, raw.select("a")).count() == 2
     assert empty_like(typed).count() == 0
 
@@ -109,3 +111,11 @@ def test_one_file_read_in_many_splits(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_fields_of_any_length_and_many_quotes(spark):
+    long, quotes = "x," * 50_000, '"' * 5_000
+    lines = [f'1,"{long}",1.00', f'2,"{quotes * 2}",2.00', f'3,"{quotes + chr(34)}",3.00', '4,a"b,4.00']
+    out = load_csv(spark, _folder(lines), SPEC, CsvFormat())
+    assert sorted((r.k, r.v) for r in out.rows.collect()) == [(1, long), (2, quotes)]
+    assert out.rejects.count() == 2

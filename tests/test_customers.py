@@ -39,12 +39,3 @@ def test_type1_counts_and_hybrid_counts(spark, root, duck):
     c = {r.metric: r.value for r in hy.counts.collect()}
     assert c["total_rows"] == c["current_rows"] + c["historical_rows"] == hy.dimension.count()
     assert c["current_rows"] == counts["after"]
-
-
-@pytest.mark.parametrize("name", ["customer_scd2_history", "customer_hybrid_history", "customer_scd3_refresh"])
-def test_split_path_matches_sql(spark, duck, root, name, monkeypatch):
-    from starkit.operators import ordered
-
-    monkeypatch.setattr(ordered, "KEY_ROWS_PER_TASK", None)
-    job, sql, ordered_rows = CASES[name]
-    rows_equal(job(spark, root).collect(), duck.execute(sql).fetchall(), ordered=ordered_rows)

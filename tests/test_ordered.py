@@ -39,6 +39,18 @@ def test_ranks_match_plain_windows(spark, parts, hot):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
 
 
+def test_ranks_when_every_value_is_null(spark):
+    df = spark.range(3).withColumn("v", F.lit(None).cast("decimal(12,2)"))
+    got = with_ranks(df, "v", ["id"], parts=3).select("id", "row_num", "rnk", "dense_rnk")
+    assert sorted(map(tuple, got.collect())) == [(0, 1, 1, 1), (1, 2, 1, 1), (2, 3, 1, 1)]
+
+
+def test_windows_over_ranges_shuffle_once(spark):
+    df = with_row_number(_frame(spark, 50, 1), [F.col("id").asc()], "k", parts=4)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning") == 0, plan
+
+
 @pytest.mark.parametrize("parts", [1, 4, 16])
 def test_row_number_and_running_stats(spark, parts):
     df = _frame(spark, 300, 100 + parts)
@@ -61,8 +73,8 @@ def test_row_number_and_running_stats(spark, parts):
     assert norm(got.collect()) == norm(plain.collect())
 
 
-@pytest.mark.parametrize("parts,max_key_rows", [(1, None), (5, None), (23, None), (8, 1_000_000), (8, 50)])
-def test_segmented_window_with_a_hot_key(spark, parts, max_key_rows):
+@pytest.mark.parametrize("parts", [1, 5, 8, 23])
+def test_segmented_window_with_a_hot_key(spark, parts):
     rnd = random.Random(parts)
     rows = []
     for i in range(500):
@@ -70,7 +82,7 @@ def test_segmented_window_with_a_hot_key(spark, parts, max_key_rows):
         rows.append((k, i, rnd.randint(0, 50), None if rnd.random() < 0.1 else f"v{rnd.randint(0, 9)}"))
     df = spark.createDataFrame(rows, "k long, s long, e long, t string")
     got = segmented_window(
-        df, "k", "s", prior_max={"pm": "e"}, lag={"lg": "t"}, lead={"ld": "e"}, parts=parts, max_key_rows=max_key_rows
+        df, "k", "s", prior_max={"pm": "e"}, lag={"lg": "t"}, lead={"ld": "e"}, parts=parts
     )
     w = Window.partitionBy("k").orderBy("s")
     plain = df.select(

@@ -126,19 +126,16 @@ def test_type1_and_type3_in_place(spark):
     assert got[101].customer_key == 1 and got[102].previous_membership is None
 
 
-def test_split_path_gives_the_same_dimension(spark, monkeypatch):
-    from starkit.operators import ordered
-
-    rows = [
-        (1, 101, "Asha", "Mysuru", "KA", "Gold", "Premium", D(2026, 4, 1)),
-        (2, 101, "Asha", "Agra", "UP", "Gold", "Premium", D(2026, 2, 1)),
-        (3, 101, "Asha", None, "KA", "Gold", "", D(2026, 5, 1)),
-        (4, 105, "Neel", "Goa", "GA", "Bronze", "Retail", D(2026, 4, 1)),
-    ]
-    plain = scd.add_versions(_hybrid_start(spark), _updates(spark, rows), "customer_id", "customer_key", "update_id",
-                             HYBRID_POLICY)
-    expected = sorted(map(tuple, plain.collect()), key=str)
-    monkeypatch.setattr(ordered, "KEY_ROWS_PER_TASK", None)
-    split = scd.add_versions(_hybrid_start(spark), _updates(spark, rows), "customer_id", "customer_key", "update_id",
-                             HYBRID_POLICY)
-    assert sorted(map(tuple, split.collect()), key=str) == expected
+def test_customer_with_a_third_of_all_updates(spark):
+    """Its versions span several ranges and still follow one another without gap or overlap."""
+    days = [D(2026, 1 + i // 28, 1 + i % 28) for i in range(90)]
+    rows = [(2 * i, 101, f"Asha {i}", "Mysuru", "KA", "Gold", "Premium", d) for i, d in enumerate(days)]
+    rows += [(2 * i + 1, 101, "Late", "Agra", "UP", "Gold", "Premium", D(2025, 6, 1)) for i in range(0, 90, 9)]
+    rows += [(1000 + i, 102 + i % 4, "Neel", "Goa", "GA", "Bronze", "Retail", D(2026, 6, 1)) for i in range(180)]
+    dim = scd.add_versions(
+        _hybrid_start(spark), _updates(spark, rows), "customer_id", "customer_key", "update_id", HYBRID_POLICY
+    )
+    got = sorted((r.effective_date, r.expiry_date, r.is_current) for r in dim.where("customer_id = 101").collect())
+    assert [g[0] for g in got[1:]] == [d for d in days if d > got[0][0]]
+    assert all(a[1] + dt.timedelta(days=1) == b[0] for a, b in zip(got, got[1:]))
+    assert [g[2] for g in got] == [False] * (len(got) - 1) + [True]

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from starkit.plans.sales_loads import sales_stream_merge
 from starkit.streaming.merge_stream import compact, read_upsert_table, run_merge_stream
 
 SCHEMA = "sale_id long, batch_id long, quantity long, status string"
@@ -55,5 +56,20 @@ def test_stream_merge_is_incremental_and_exactly_once(spark):
     assert len(os.listdir(os.path.join(table, "log"))) == len(logged) + 1
     replayed = os.path.join(table, "log", f"batch={last}")
     assert len([a for a in os.listdir(replayed) if a.startswith("attempt=")]) == 2
-    snapshot = compact(spark, table, "sale_id", "batch_id", os.path.join(work, "snapshot"))
-    assert sorted(map(tuple, snapshot.collect())) == expected
+    compact(spark, table, "sale_id", "batch_id")
+    assert _state(spark, table) == expected
+    _land(spark, landing, "b3", [(1, 3, 6, "COMPLETED")])
+    run()
+    assert _state(spark, table) == [(1, 3, 6, "COMPLETED"), *expected[1:]]
+
+
+def test_job_reads_a_file_or_a_folder_and_resumes(spark, root):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    sales = spark.read.parquet(f"{root}/sales_batches.parquet")
+    sales.repartition(3).write.parquet(f"{work}/tables/sales_batches.parquet")
+    from_file = sales_stream_merge(spark, root, f"{work}/from_file").collect()
+    from_folder = sales_stream_merge(spark, f"{work}/tables", f"{work}/from_folder").collect()
+    assert from_file == from_folder and len(from_file) == sales.select("sale_id").distinct().count()
+    logged = sorted(os.listdir(f"{work}/from_folder/table/log"))
+    assert sales_stream_merge(spark, f"{work}/tables", f"{work}/from_folder").collect() == from_folder
+    assert sorted(os.listdir(f"{work}/from_folder/table/log")) == logged
