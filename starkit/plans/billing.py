@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkit.functions import dates
+from starkit.functions.money import exact_ratio
 from starkit.operators.keys import assign_keys
-from starkit.plans.healthcare import CALENDAR_END, CALENDAR_START, SMALL_DIMENSIONS, staged
+from starkit.plans.healthcare import CALENDAR_END, CALENDAR_START, SMALL_DIMENSIONS, admission_fact, staged
 from starkit.session import run_folder, write_table, write_tables
 from starkit.sources.delimited import CsvFormat, Field, RecordSpec, file_lines, parse_records
 from starkit.sources.tables import read_table
@@ -148,6 +149,7 @@ BILLING_LOOKUPS = [
 
 @dataclass
 class BillingFact:
+    classified: DataFrame
     fact: DataFrame
     fact_natural: DataFrame
     dropped: DataFrame
@@ -200,9 +202,59 @@ def build_billing_fact(spark: SparkSession, root: str, out: str | None = None) -
         "quantity", "treatment_amount", "discount", "net_amount",
     )
     dropped = classified.where(F.col("drop_reason").isNotNull()).select(*BILLING_SPEC.names, "drop_reason")
-    return BillingFact(fact, natural, dropped)
+    return BillingFact(classified, fact, natural, dropped)
 
 
 def billing_fact_build(spark: SparkSession, root: str) -> DataFrame:
     """Build and write the billing fact; return it on natural ids."""
     return build_billing_fact(spark, root).fact_natural
+
+
+def billing_control_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Records and measure sums of the billing fact load: staged = loaded + dropped.
+
+    The three rows come from one pass and are there even where no record is.
+    """
+    classified = build_billing_fact(spark, root).classified
+    loaded = F.col("drop_reason").isNull()
+    stages = {"staged": F.lit(True), "loaded": loaded, "dropped": ~loaded}
+    measures = {
+        "quantity": "bigint", "treatment_amount": "decimal(22,2)", "discount": "decimal(22,2)", "net_amount": "decimal(23,2)",
+    }
+    totals = classified.agg(
+        *[
+            F.struct(
+                F.lit(stage).alias("stage"),
+                F.count_if(rows).alias("records"),
+                *[F.coalesce(F.sum(F.when(rows, F.col(m))), F.lit(0)).cast(t).alias(m) for m, t in measures.items()],
+            ).alias(stage)
+            for stage, rows in stages.items()
+        ]
+    )
+    return totals.select(F.inline(F.array(*stages)))
+
+
+def hospital_monthly_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Admissions, patient days and net billing side by side per hospital and month.
+
+    Each fact is summed per hospital and month on its own before they meet, so
+    no record counts twice.
+    """
+    month = lambda day: F.trunc(day, "month").alias("month_start")
+    stays = admission_fact(spark, root, "length_of_stay").groupBy("hospital_id", month("admission_date")).agg(
+        F.count(F.lit(1)).alias("admissions"), F.sum("length_of_stay").alias("patient_days")
+    )
+    bills = build_billing_fact(spark, root).fact_natural
+    billed = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
+    bills = bills.groupBy("hospital_id", month(billed)).agg(
+        F.count(F.lit(1)).alias("billing_records"), F.sum("net_amount").alias("net_amount")
+    )
+    both = stays.join(bills, ["hospital_id", "month_start"], "full_outer").fillna(
+        0, ["admissions", "patient_days", "billing_records"]
+    )
+    net = F.coalesce("net_amount", F.lit(0)).cast("decimal(23,2)")
+    names = read_table(spark, root, "hospitals").select("hospital_id", "hospital_name")
+    return both.join(names, "hospital_id").select(
+        "hospital_id", "month_start", "hospital_name", "admissions", "patient_days", "billing_records",
+        net.alias("net_amount"), exact_ratio(net, "admissions", 2, 25).alias("net_per_admission"),
+    ).orderBy("hospital_id", "month_start")

@@ -442,3 +442,23 @@ UNION ALL SELECT 'historical_rows', count(*)::BIGINT FROM w WHERE nxt IS NOT NUL
 def audit_scd_counts(spark: SparkSession, root: str) -> DataFrame:
     """Total, current and historical rows of the Type 2 customer dimension."""
     return scd.version_counts(type2_dimension(spark, root))
+
+
+CUSTOMER_VERSION_HISTORY_SQL = "WITH " + _SCD_SQL_BASE + _VERSIONS_SQL.format(insert_new="true") + """,
+most AS (SELECT customer_id FROM w GROUP BY customer_id ORDER BY count(*) DESC, customer_id LIMIT 1)
+SELECT customer_id, customer_name, city, state, membership, segment, effective_date,
+       coalesce(CAST(nxt - 1 AS DATE), DATE '9999-12-31') AS expiry_date, nxt IS NULL AS is_current
+FROM w WHERE customer_id IN (SELECT customer_id FROM most) ORDER BY effective_date
+"""
+
+
+def customer_version_history(spark: SparkSession, root: str, customer_id: int | None = None) -> DataFrame:
+    """All versions of one customer in effective-date order; by default of the customer with the most versions."""
+    dim = type2_dimension(spark, root)
+    if customer_id is None:
+        versions = dim.groupBy("customer_id").agg(F.count(F.lit(1)).alias("versions"))
+        most = versions.orderBy(F.desc("versions"), "customer_id").first()
+        customer_id = most["customer_id"] if most else None
+    return scd.history(dim, "customer_id", [customer_id]).select(
+        "customer_id", *ATTRIBUTES, "effective_date", "expiry_date", "is_current"
+    )

@@ -910,3 +910,37 @@ def sales_wide(spark: SparkSession, root: str) -> DataFrame:
             "unit_price", "branch_name", "branch_city", "quantity", "total_amount",
         )
     )
+
+
+CUSTOMER_RETENTION_COHORTS_SQL = with_current(f""",
+m AS (SELECT customer_id, CAST(date_trunc('month', sold_at) AS DATE) AS month, sum(total_amount) AS revenue
+      FROM cur WHERE customer_id IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort_month FROM m),
+n AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT cohort_month, datediff('month', cohort_month, month)::INT AS months_since, cohort_size::BIGINT AS cohort_size,
+       count(*)::BIGINT AS customers, {ratio('count(*) * 100', 'cohort_size', 2, 5)} AS retention_pct,
+       CAST(sum(revenue) AS DECIMAL(22,2)) AS revenue
+FROM c JOIN n USING (cohort_month) GROUP BY cohort_month, month, cohort_size ORDER BY cohort_month, months_since
+""")
+
+
+def customer_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again in later months, and what they spend.
+
+    Sales become one row per customer and month before anything is joined.
+    """
+    sales = rb.current_sales(spark, root).where(F.col("customer_id").isNotNull())
+    months = sales.groupBy("customer_id", F.trunc("sold_at", "month").alias("month")).agg(F.sum("total_amount").alias("revenue"))
+    firsts = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = firsts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    bought = months.join(firsts, "customer_id").groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("revenue").cast("decimal(22,2)").alias("revenue")
+    )
+    return bought.join(sizes, "cohort_month").select(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "cohort_size",
+        "customers",
+        percent("customers", "cohort_size", 2, 5).alias("retention_pct"),
+        "revenue",
+    ).orderBy("cohort_month", "months_since")

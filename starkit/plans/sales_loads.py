@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starkit.functions import dates
 from starkit.operators import history as hist
-from starkit.operators.mutate import delete_where, overlay, restore
+from starkit.operators.mutate import delete_where, overlay, restore, update_where
 from starkit.operators.summary import refresh_summary, revenue, summarize
 from starkit.functions.money import exact_ratio
 from starkit.plans import retail_base as rb
@@ -295,6 +295,34 @@ def sales_what_if_copy(spark: SparkSession, root: str, base_upto: int = 20260331
     return per_branch(base, "base").unionByName(per_branch(copy, "copy")).orderBy("table_copy", "branch_id")
 
 
+STATUSES = ["COMPLETED", "PENDING", "CANCELLED", "RETURNED"]
+
+SALES_STATUS_REPAIR_SQL = with_current("""
+SELECT sale_id, customer_id, product_id, branch_id, quantity, total_amount, sold_at,
+       CASE WHEN upper(trim(status, ' ')) IN ('COMPLETED', 'PENDING', 'CANCELLED', 'RETURNED')
+            THEN upper(trim(status, ' ')) ELSE status END AS status,
+       upper(trim(status, ' ')) IN ('COMPLETED', 'PENDING', 'CANCELLED', 'RETURNED') AND status <> upper(trim(status, ' '))
+         AS corrected
+FROM cur ORDER BY sale_id
+""")
+
+
+def sales_status_repair(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Give status variants (case, outer blanks) their standard spelling in the stored sales.
+
+    Writes the table before and after as versions 1 and 2, and the number of
+    corrected rows beside them.
+    """
+    table = VersionedTable(spark, out or run_folder(spark, "sales_status"))
+    stored = table.write(rb.current_sales(spark, root).select(*TABLE_COLUMNS, F.lit(False).alias("corrected")), 1)
+    # Only A to Z change: a word with another letter that upper() would turn into one of these stays as it is.
+    capitals = F.translate(F.btrim("status"), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    wrong = capitals.isin(*STATUSES) & (F.col("status") != capitals)
+    repaired = table.write(update_where(stored, {"status": capitals, "corrected": F.lit(True)}, wrong), 2)
+    write_table(repaired.agg(F.count_if("corrected").alias("corrected_rows")), f"{table.path}/corrected_rows")
+    return repaired.orderBy("sale_id")
+
+
 # ---------------------------------------------------------------- summary tables
 
 DAILY_SALES_SUMMARY_REFRESH_SQL = with_current(f"""

@@ -127,6 +127,7 @@ class NormalizedStar:
     customers: DataFrame
     products: DataFrame
     branches: DataFrame
+    days: DataFrame
     fact: DataFrame
     audit: DataFrame
     members: DataFrame
@@ -148,8 +149,15 @@ def build_normalized_star(spark: SparkSession, root: str, out: str | None = None
     pr = rb.products(spark, root)
     sold = rb.sales_history(spark, root).select(dates.sale_date("sold_at").alias("d")).distinct()
 
-    geo = br.select("region", "state", "city").where(
-        F.col("region").isNotNull() & F.col("state").isNotNull() & F.col("city").isNotNull()
+    people = rb.customers(spark, root, "customer_name", "state", "city", "membership")
+    # Customers bring cities without a branch; their region is the one branches give to the state.
+    regions = br.groupBy("state").agg(F.min("region").alias("region"))
+    homes = people.select("state", "city").distinct().join(regions, "state", "left").fillna("Unknown", ["region"])
+    geo = (
+        br.select("region", "state", "city")
+        .unionByName(homes)
+        .where(F.col("region").isNotNull() & F.col("state").isNotNull() & F.col("city").isNotNull())
+        .distinct()
     )
     cat = pr.select("category", "brand").where(F.col("category").isNotNull() & F.col("brand").isNotNull())
     cal = sold.where(F.col("d").isNotNull()).select(
@@ -192,12 +200,12 @@ def build_normalized_star(spark: SparkSession, root: str, out: str | None = None
 
     city_keys = levels["city"].select(F.col("path").alias("_city_path"), "city_id")
     brand_keys = levels["brand"].select(F.col("path").alias("_brand_path"), "brand_id")
-    # A customer's city is matched to the branch geography by state and city
-    # (every state lies in one region); cities without a branch stay unkeyed.
-    geo_keys = (
-        levels["city"].join(levels["state"].select("state_id", F.col("state_name")), "state_id")
-        .select(F.col("state_name").alias("state"), F.col("city_name").alias("city"), "city_id")
+    home_keys = (
+        homes.withColumn("_city_path", _path(F.col("region"), F.col("state"), F.col("city")))
+        .join(city_keys, "_city_path")
+        .select("state", "city", "city_id")
     )
+    month_path = _path(F.format_string("%04d", F.year("d")), F.concat(F.lit("Q"), F.quarter("d")), dates.month_name("d"))
     cur = rb.current_sales(spark, root)
     leaf = write_tables(
         {
@@ -214,11 +222,17 @@ def build_normalized_star(spark: SparkSession, root: str, out: str | None = None
                 f"{out}/dim_product",
             ),
             "customers": (
-                rb.customers(spark, root, "customer_name", "state", "city", "membership")
-                .join(F.broadcast(geo_keys), ["state", "city"], "left")
+                people.join(home_keys, ["state", "city"], "left")
                 .select("customer_id", "customer_name", "city_id", "membership"),
                 f"{out}/dim_customer",
             ),
+            "days": (
+                sold.where(F.col("d").isNotNull())
+                .withColumn("path", month_path)
+                .join(levels["month"].select("path", "month_id"), "path")
+                .select(dates.date_key("d").alias("date_id"), F.col("d").alias("date"), "month_id"),
+                f"{out}/dim_date",
+            ),
             "fact": (
                 cur.select(
                     "sale_id", "customer_id", "product_id", "branch_id",
@@ -239,21 +253,26 @@ def build_normalized_star(spark: SparkSession, root: str, out: str | None = None
         Rule("dim_month", "not_null", "quarter_id"),
         Rule("dim_branch", "not_null", "city_id"),
         Rule("dim_product", "not_null", "brand_id"),
-        Rule("dim_customer", "not_null", "city_id"),
+        Rule("dim_date", "primary_key", "date_id"),
+        Rule("dim_date", "not_null", "month_id"),
         Rule("fact_sales", "primary_key", "sale_id"),
     ]
     tables = {f"dim_{n}": df for n, df in levels.items()}
     tables.update({"dim_branch": branches, "dim_product": products, "dim_customer": customers, "fact_sales": fact})
-    audit = check_constraints(tables, rules)
+    tables["dim_date"] = leaf["days"]
+    audit = write_table(check_constraints(tables, rules), f"{out}/constraint_audit")
     members = None
     for n, df in levels.items():
         one = df.select(F.lit(n).alias("level"), "path")
         members = one if members is None else members.unionByName(one)
-    return NormalizedStar(levels, customers, products, branches, fact, audit, members)
+    return NormalizedStar(levels, customers, products, branches, leaf["days"], fact, audit, members)
 
 
 NORMALIZED_STAR_BUILD_SQL = """
-WITH g AS (SELECT DISTINCT region, state, city FROM branches WHERE region IS NOT NULL AND state IS NOT NULL AND city IS NOT NULL),
+WITH r AS (SELECT state, min(region) AS region FROM branches GROUP BY state),
+g AS (SELECT region, state, city FROM branches WHERE region IS NOT NULL AND state IS NOT NULL AND city IS NOT NULL
+      UNION SELECT coalesce(region, 'Unknown'), c.state, city FROM customer_master c LEFT JOIN r USING (state)
+      WHERE c.state IS NOT NULL AND city IS NOT NULL),
 c AS (SELECT DISTINCT category, brand FROM products WHERE category IS NOT NULL AND brand IS NOT NULL),
 d AS (SELECT DISTINCT CAST(sold_at AS DATE) AS d FROM sales_batches WHERE sold_at IS NOT NULL),
 t AS (SELECT DISTINCT strftime(d, '%Y') AS y, 'Q' || quarter(d) AS q, strftime(d, '%b') AS m FROM d)
@@ -271,3 +290,60 @@ UNION ALL SELECT DISTINCT 'month', y || ' > ' || q || ' > ' || m FROM t
 def normalized_star_build(spark: SparkSession, root: str) -> DataFrame:
     """Split flat dimensions into normalized hierarchy levels; return (level, path) members."""
     return build_normalized_star(spark, root).members
+
+
+# ---------------------------------------------------------------- drill-down report
+
+HIERARCHY_SALES_REPORT_SQL = """
+WITH cur AS (SELECT * FROM (SELECT DISTINCT * FROM sales_batches)
+             QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY batch_id DESC) = 1),
+p AS (
+  SELECT quantity, total_amount, ['region', 'state', 'city', 'branch'] AS levels,
+         [region, state, city, CAST(branch_id AS VARCHAR)] AS names FROM cur JOIN branches USING (branch_id)
+  UNION ALL SELECT quantity, total_amount, ['category', 'brand', 'product'], [category, brand, CAST(product_id AS VARCHAR)]
+  FROM cur JOIN products USING (product_id)
+  UNION ALL SELECT quantity, total_amount, ['year', 'quarter', 'month', 'date'],
+         [strftime(sold_at, '%Y'), 'Q' || quarter(sold_at), strftime(sold_at, '%b'), strftime(sold_at, '%Y-%m-%d')] FROM cur),
+d AS (SELECT *, unnest(range(1, len(levels) + 1)) AS depth FROM p)
+SELECT levels[depth] AS level, array_to_string(names[1:depth], ' > ') AS path,
+       CASE WHEN depth > 1 THEN array_to_string(names[1:depth - 1], ' > ') END AS parent_path,
+       count(*)::BIGINT AS sales, sum(quantity)::BIGINT AS quantity, CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue
+FROM d GROUP BY ALL ORDER BY level, path
+"""
+
+
+def hierarchy_sales_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per member of every hierarchy level, from region to branch, category to product and year to date.
+
+    Sales are summed per branch, product and date first; each step up joins the
+    sums to the next level's table and adds them, so no level reads the fact again.
+    """
+    star = build_normalized_star(spark, root)
+    measures = [F.count(F.lit(1)).alias("sales"), F.sum("quantity").alias("quantity"), F.sum("total_amount").alias("revenue")]
+    sums = [F.sum(c).alias(c) for c in ("sales", "quantity", "revenue")]
+    leaves = [
+        ("branch", star.branches, "branch_id", F.col("branch_id").cast("string"), ["city", "state", "region"]),
+        ("product", star.products, "product_id", F.col("product_id").cast("string"), ["brand", "category"]),
+        ("date", star.days, "date_id", F.date_format("date", "yyyy-MM-dd"), ["month", "quarter", "year"]),
+    ]
+    out = None
+    for leaf, table, key, name, above in leaves:
+        rows = star.fact.groupBy(key).agg(*measures).join(table, key)
+        up = star.levels[above[0]].select(f"{above[0]}_id", F.col("path").alias("parent_path"))
+        rows = rows.join(up, f"{above[0]}_id").withColumn("path", _path(F.col("parent_path"), name))
+        steps = [(leaf, rows)]
+        for level, parent in zip(above, [*above[1:], None]):
+            rows = rows.groupBy(f"{level}_id").agg(*sums).join(star.levels[level], f"{level}_id")
+            if parent:
+                up = star.levels[parent].select(f"{parent}_id", F.col("path").alias("parent_path"))
+                rows = rows.join(up, f"{parent}_id")
+            else:
+                rows = rows.withColumn("parent_path", F.lit(None).cast("string"))
+            steps.append((level, rows))
+        for level, rows_ in steps:
+            part = rows_.select(
+                F.lit(level).alias("level"), "path", "parent_path", "sales", F.col("quantity").cast("bigint").alias("quantity"),
+                F.col("revenue").cast("decimal(22,2)").alias("revenue"),
+            )
+            out = part if out is None else out.unionByName(part)
+    return out.orderBy("level", "path")
