@@ -8,6 +8,7 @@ from starkit.plans import customers as cu
 from tests.conftest import rows_equal
 
 CASES = {
+    "customer_version_history": (cu.customer_version_history, cu.CUSTOMER_VERSION_HISTORY_SQL, True),
     "customer_change_detection": (cu.customer_change_detection, cu.CUSTOMER_CHANGE_DETECTION_SQL, True),
     "customer_attribute_diff": (cu.customer_attribute_diff, cu.CUSTOMER_ATTRIBUTE_DIFF_SQL, False),
     "customer_surrogate_keys": (cu.customer_surrogate_keys, cu.CUSTOMER_SURROGATE_KEYS_SQL, True),

@@ -45,6 +45,7 @@ CASES = {
     "status_revenue": (rr.status_revenue, rr.STATUS_REVENUE_SQL, True),
     "orders_with_status": (rr.orders_with_status, rr.ORDERS_WITH_STATUS_SQL, True),
     "orders_after": (rr.orders_after, rr.ORDERS_AFTER_SQL, True),
+    "customer_retention_cohorts": (rr.customer_retention_cohorts, rr.CUSTOMER_RETENTION_COHORTS_SQL, True),
     "sales_wide": (rr.sales_wide, rr.SALES_WIDE_SQL, False),
 }
 

@@ -10,6 +10,7 @@ from tests.conftest import rows_equal
 CASES = {
     "retail_star_build": (st.retail_star_build, st.RETAIL_STAR_BUILD_SQL, True),
     "normalized_star_build": (st.normalized_star_build, st.NORMALIZED_STAR_BUILD_SQL, False),
+    "hierarchy_sales_report": (st.hierarchy_sales_report, st.HIERARCHY_SALES_REPORT_SQL, True),
 }
 
 
@@ -35,3 +36,6 @@ def test_normalized_levels_link_to_parents(spark, root):
             assert n == 0, (table, rule, col)
     brands = star.levels["brand"].collect()
     assert all(b.category_id is not None for b in brands)
+    homes = spark.read.parquet(f"{root}/customer_master.parquet").where("city is not null and state is not null")
+    assert star.customers.where("city_id is not null").count() == homes.select("customer_id").distinct().count()
+    assert star.days.where("month_id is null").count() == 0
