@@ -21,6 +21,7 @@ from starkit.operators import history as hist
 from starkit.operators.mutate import delete_where, overlay, restore, update_where
 from starkit.operators.summary import refresh_summary, revenue, summarize
 from starkit.functions.money import exact_ratio
+from starkit.operators.tables import with_scalars
 from starkit.plans import retail_base as rb
 from starkit.plans.sqltext import ratio, with_current
 from starkit.session import VersionedTable, run_folder, storage_root, write_table, write_tables
@@ -393,6 +394,47 @@ def branch_revenue_summary_refresh(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+SALES_SUMMARY_HISTORY_SQL = f"""
+WITH h AS (SELECT DISTINCT sale_id, batch_id, quantity, total_amount, sold_at FROM sales_batches),
+v AS (SELECT *, lead(batch_id) OVER (PARTITION BY sale_id ORDER BY batch_id) AS until FROM h)
+SELECT b.batch_id, CAST(sold_at AS DATE) AS sale_date, count(*)::BIGINT AS sales, sum(quantity)::BIGINT AS quantity,
+       CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue, {ratio('sum(total_amount)', 'count(total_amount)', 2, 16)} AS avg_amount,
+       max(total_amount) AS max_amount, min(total_amount) AS min_amount
+FROM (SELECT DISTINCT batch_id FROM h) b JOIN v ON v.batch_id <= b.batch_id AND (until IS NULL OR until > b.batch_id)
+GROUP BY b.batch_id, sale_date ORDER BY b.batch_id, sale_date
+"""
+
+
+def sales_summary_history(spark: SparkSession, root: str) -> DataFrame:
+    """The daily sales summary as it stood after each load batch.
+
+    A delivery of a sale counts from its batch until the sale's next one.
+    Deliveries are first summed by day and by these two batches; only such sums
+    are repeated for the batches between, so the rows made depend on the numbers
+    of days and batches, not on the sales. All batches' refreshes come from one pass.
+    """
+    rows = hist.deliveries(_history(spark, root), KEY, VERSION, ["quantity", "total_amount", "sold_at"])
+    numbers = _history(spark, root).select(VERSION).distinct()
+    numbers = numbers.withColumn("n", F.row_number().over(Window.orderBy(VERSION)))  # one row per load batch
+    following = Window.partitionBy(KEY).orderBy(VERSION)
+    lasting = rows.withColumn("until", F.lead(VERSION).over(following)).withColumn("sale_date", dates.sale_date("sold_at"))
+    spans = summarize(lasting, ["sale_date", VERSION, "until"], "quantity", "total_amount")
+    until = numbers.select(F.col(VERSION).alias("until"), F.col("n").alias("until_n"))
+    spans = spans.join(numbers, VERSION).join(until, "until", "left").drop(VERSION, "until")
+    last = with_scalars(spans, numbers.agg(F.max("n").alias("last_n")))
+    each = F.explode(F.sequence("n", F.coalesce(F.col("until_n") - 1, "last_n"))).alias("n")
+    daily = last.select("sale_date", each, "sales", "quantity", "amount_sum", "amount_n", "max_amount", "min_amount")
+    sums = daily.groupBy("n", "sale_date").agg(
+        *[F.sum(c).alias(c) for c in ("sales", "quantity", "amount_sum", "amount_n")],
+        F.max("max_amount").alias("max_amount"),
+        F.min("min_amount").alias("min_amount"),
+    )
+    return sums.join(numbers, "n").select(
+        VERSION, "sale_date", "sales", "quantity", revenue(sums).alias("revenue"),
+        exact_ratio(revenue(sums), "amount_n", 2, 16).alias("avg_amount"), "max_amount", "min_amount",
+    ).orderBy(VERSION, "sale_date")
+
+
 # ---------------------------------------------------------------- streaming merge
 
 SALES_STREAM_MERGE_SQL = with_current("""
