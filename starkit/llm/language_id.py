@@ -21,8 +21,9 @@ from starkit.llm.subwords import slices
 from starkit.session import run_folder, write_table
 from starkit.sources.tables import read_table
 
-#: Documents of each language that the classifiers are fitted on, at most.
-TRAINING_ROWS = 2_000
+#: Documents of each language that the classifiers are fitted on, at most. Up to 1,000, Spark drops the others
+#: before it brings a language together, so a frequent language is no large task.
+TRAINING_ROWS = 1_000
 #: N-gram lengths in bytes; n-grams share this many slots by hash.
 LENGTHS = (2, 3, 4, 5)
 SLOTS = 1 << 16
