@@ -175,7 +175,7 @@ def build_billing_fact(spark: SparkSession, root: str, out: str | None = None) -
     for table, nat in BILLING_LOOKUPS:
         key = nat.replace("_id", "_key")
         dim = dims[table]
-        recs = recs.join(F.broadcast(dim) if table in SMALL_DIMENSIONS else dim, nat, "left")
+        recs = recs.join(dim, nat, "left")
         cond = F.col(key).isNull()
         reason = F.when(cond, F.lit(f"unknown {nat}")) if reason is None else reason.when(cond, F.lit(f"unknown {nat}"))
     in_cal = F.col("billing_date").between(F.lit(CALENDAR_START), F.lit(CALENDAR_END))

@@ -55,15 +55,12 @@ def classified_admissions(spark: SparkSession, root: str) -> DataFrame:
     """Staged admissions with ``drop_reason`` (NULL for rows that enter the fact).
 
     Each lookup is a left join against the distinct ids of a dimension with a
-    presence marker; small dimensions are broadcast, the patient table is
-    joined by key. One pass both loads and explains the drops.
+    presence marker. One pass both loads and explains the drops.
     """
     adm = staged(spark, root, "admissions")
     reason = None
     for table, nat, _ in ADMISSION_LOOKUPS:
         ids = read_table(spark, root, table).select(nat).distinct().withColumn(f"_has_{nat}", F.lit(True))
-        if table in SMALL_DIMENSIONS:
-            ids = F.broadcast(ids)
         adm = adm.join(ids, nat, "left")
     checks = [(f"_has_{nat}", f"unknown {nat}") for _, nat, _ in ADMISSION_LOOKUPS]
     for flag, text in checks:
@@ -87,7 +84,7 @@ def admission_fact(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     adm = read_table(spark, root, "admissions").where(_in_calendar("admission_date")).select(*cols).distinct()
     for table, nat, _ in ADMISSION_LOOKUPS:
         ids = read_table(spark, root, table).select(nat)
-        adm = adm.join(F.broadcast(ids) if table in SMALL_DIMENSIONS else ids, nat, "left_semi")
+        adm = adm.join(ids, nat, "left_semi")
     adm = adm.withColumn("admission_count", F.lit(1).cast("bigint"))
     if "discharge_date" in cols:
         adm = adm.withColumn("length_of_stay", stay_days())
@@ -152,9 +149,8 @@ def build_admissions_star(spark: SparkSession, root: str, out: str | None = None
     adm = stg["admissions"]
     for table, nat, key in ADMISSION_LOOKUPS:
         lookup = dims[table].select(nat, key)
-        adm = adm.join(F.broadcast(lookup) if table in SMALL_DIMENSIONS else lookup, nat, "left")
-    # The calendar is bounded by its day count (90 rows): always a broadcast.
-    cal = F.broadcast(calendar.select(F.col("full_date").alias("admission_date"), "date_key"))
+        adm = adm.join(lookup, nat, "left")
+    cal = calendar.select(F.col("full_date").alias("admission_date"), "date_key")
     adm = adm.join(cal, "admission_date", "left")
     reason = None
     for _, nat, key in ADMISSION_LOOKUPS:
@@ -255,7 +251,7 @@ def audit_control_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def _named(fact: DataFrame, spark: SparkSession, root: str, table: str, nat: str, name: str) -> DataFrame:
     names = read_table(spark, root, table).select(nat, name)
-    return fact.join(F.broadcast(names) if table in SMALL_DIMENSIONS else names, nat)
+    return fact.join(names, nat)
 
 
 ADMISSIONS_BY_HOSPITAL_SQL = "WITH " + FACT_SQL_CTE + """

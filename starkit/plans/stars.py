@@ -179,7 +179,7 @@ def build_normalized_star(spark: SparkSession, root: str, out: str | None = None
         keyed = _keyed_level(members, f"{name}_id")
         if parent:
             up = levels[parent].select(F.col("path").alias("_parent_path"), f"{parent}_id")
-            keyed = keyed.join(F.broadcast(up), "_parent_path", "left")
+            keyed = keyed.join(up, "_parent_path", "left")
         return keyed.drop("_parent_path")
 
     # The three hierarchies are independent: each depth is written in one concurrent batch.
@@ -211,13 +211,13 @@ def build_normalized_star(spark: SparkSession, root: str, out: str | None = None
         {
             "branches": (
                 br.withColumn("_city_path", _path(F.col("region"), F.col("state"), F.col("city")))
-                .join(F.broadcast(city_keys), "_city_path", "left")
+                .join(city_keys, "_city_path", "left")
                 .select("branch_id", "branch_name", "city_id", "manager_name"),
                 f"{out}/dim_branch",
             ),
             "products": (
                 pr.withColumn("_brand_path", _path(F.col("category"), F.col("brand")))
-                .join(F.broadcast(brand_keys), "_brand_path", "left")
+                .join(brand_keys, "_brand_path", "left")
                 .select("product_id", "product_name", "brand_id", F.col("unit_price").alias("price")),
                 f"{out}/dim_product",
             ),

@@ -75,8 +75,8 @@ def build_versioned_sales(spark: SparkSession, root: str, out: str | None = None
     sales = rb.current_sales(spark, root).select(
         "sale_id", "customer_id", "product_id", "branch_id", "quantity", "sold_at", "loaded_at"
     )
-    sales = sales.join(F.broadcast(products.select("product_id")), "product_id", "left_semi").join(
-        F.broadcast(stores.select("branch_id")), "branch_id", "left_semi"
+    sales = sales.join(products.select("product_id"), "product_id", "left_semi").join(
+        stores.select("branch_id"), "branch_id", "left_semi"
     )
     bound = asof_join(
         sales,
@@ -89,8 +89,8 @@ def build_versioned_sales(spark: SparkSession, root: str, out: str | None = None
         pick="effective_date",
     ).where(F.col("customer_key").isNotNull())
     priced = (
-        bound.join(F.broadcast(products.select("product_id", "product_key", "unit_price")), "product_id")
-        .join(F.broadcast(stores.select("branch_id", "store_key")), "branch_id")
+        bound.join(products.select("product_id", "product_key", "unit_price"), "product_id")
+        .join(stores.select("branch_id", "store_key"), "branch_id")
         .withColumn("sale_date", dates.sale_date("sold_at"))
         .withColumn("total_amount", (F.col("quantity") * F.col("unit_price")).cast("decimal(21,2)"))
     )
@@ -179,8 +179,8 @@ def sales_as_purchased(spark: SparkSession, root: str) -> DataFrame:
     prods = built.products.select("product_key", "product_name")
     return (
         built.fact.join(cust, "customer_key")
-        .join(F.broadcast(stores), "store_key")
-        .join(F.broadcast(prods), "product_key")
+        .join(stores, "store_key")
+        .join(prods, "product_key")
         .select(
             F.col("transaction_id").alias("sale_id"),
             F.col("transaction_date").alias("sale_date"),
