@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkit.llm.arrow_tasks import give_back_memory
 from starkit.llm.fm_index import FMIndex
 from starkit.llm.subwords import gather
 from starkit.sources.tables import read_table
@@ -23,7 +24,7 @@ from starkit.sources.tables import read_table
 #: Words of a phrase.
 PHRASE_WORDS = 10
 #: Text bytes indexed at once; a longer document is a shard of its own.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 2_000_000
 #: Benchmark text searched in one pass; a larger benchmark takes several.
 BLOCK_BYTES = 8_000_000
 
@@ -156,6 +157,7 @@ def _search(phrases, shard_bytes: int):
                 ],
                 batch.schema.names,
             )
+        give_back_memory()
 
     return run
 

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starkit.llm.arrow_tasks import read_file, texts_of
+from starkit.llm.arrow_tasks import give_back_memory, read_file, texts_of
 from starkit.llm.bin_completion import Filling, pack_lengths
 from starkit.llm.subwords import gather, slices, word_tokenizer
 from starkit.session import run_folder, write_table
@@ -83,6 +83,7 @@ def cut_documents(
                     ],
                     ["shard", "doc_id", "piece", "start", "length", "rank_in_shard", "ids_crc32", "ids"],
                 )
+        give_back_memory()
 
     return texts_of(docs, id_column, text_column).mapInArrow(cut, PIECE_SCHEMA)
 

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkit.llm.arrow_tasks import read_file, texts_of
+from starkit.llm.arrow_tasks import give_back_memory, read_file, texts_of
 from starkit.llm.subwords import slices, word_tokenizer
 from starkit.session import run_folder
 from starkit.sources.tables import read_table
@@ -71,6 +71,7 @@ def write_token_files(
                     ["shard", "start_in_shard", "doc_id", "n_tokens", "ids"],
                 )
                 before += int(ends[-1])
+        give_back_memory()
 
     key = ["doc_id", F.xxhash64("text")]
     ordered = texts_of(docs, id_column, text_column).repartitionByRange(*key).sortWithinPartitions(*key)
