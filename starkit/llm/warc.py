@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkit.session import run_folder
+from starkit.session import run_folder, write_table
 from starkit.sources.tables import read_table
 
 #: Pages with equal content of at least this many bytes are stored once.
@@ -80,6 +80,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
         .filter("n > 1 and original is not null")
         .drop("n")
     )
+    # Stored, its size is known: where Spark finds it small enough to send to all tasks, no page is shuffled.
+    shared = write_table(shared, run_folder(pages.sparkSession, "shared_pages"))
     stored = pages.select("page_id", "url", payload.alias("payload"), digest.alias("digest")).join(
         shared, (F.col("digest") == F.col("of_digest")), "left"
     )
