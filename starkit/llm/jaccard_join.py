@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkit.llm.arrow_tasks import give_back_memory
 from starkit.llm.components import connected_components
 from starkit.llm.decontamination import words_of
 from starkit.llm.shingles import sampled_shingles, shingle_sets
@@ -44,10 +45,11 @@ def shingle_table(docs: DataFrame, id_column: str, text_column: str, width: int,
     """One row per document with its shingles and samples, numbered by ``row_id`` and stored."""
 
     def sets(batches):
+        known: dict[bytes, int] = {}
         for batch in batches:
             for start, stop in slices(batch["text"]):
                 part = batch.slice(start, stop - start)
-                shingles, sizes = shingle_sets([words_of(t) for t in part["text"].to_pylist()], width)
+                shingles, sizes = shingle_sets([words_of(t) for t in part["text"].to_pylist()], width, known)
                 chosen = sampled_shingles(shingles, sizes, samples)
                 ends = np.concatenate(([0], np.cumsum(sizes)))
                 data = memoryview(shingles).cast("B") if len(shingles) else b""
@@ -64,6 +66,8 @@ def shingle_table(docs: DataFrame, id_column: str, text_column: str, width: int,
                     ],
                     ["doc_id", "text_hash", "set_hash", "size", "samples", "shingles"],
                 )
+        known.clear()
+        give_back_memory()
 
     texts = docs.select(
         F.col(id_column).cast("long").alias("doc_id"),
@@ -77,9 +81,10 @@ def shingle_table(docs: DataFrame, id_column: str, text_column: str, width: int,
 def candidate_groups(sets: DataFrame, runs: int, depth: int) -> DataFrame:
     """Return (bucket, id, blocks): groups of two or more sets that met in a run, each group once."""
     folder = run_folder(sets.sparkSession, "buckets")
-    sample = F.get("samples", F.col("run") * depth)
-    open_ = sets.select("id", "size", "samples", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
-    open_ = open_.select("*", F.xxhash64("run", sample).alias("bucket"))
+    run = F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")
+    own = F.slice("samples", F.col("run") * depth + 1, F.lit(depth))  # this run's shingles, one for each split
+    open_ = sets.select("id", "size", "samples", run).select("id", "size", F.col("run"), own.alias("own"))
+    open_ = open_.select("id", "size", F.slice("own", 2, depth).alias("rest"), F.xxhash64("run", F.get("own", F.lit(0))).alias("bucket"))
     done = None
     for level in range(1, depth + 1):
         paths = write_table(open_, f"{folder}/{level}")
@@ -94,7 +99,7 @@ def candidate_groups(sets: DataFrame, runs: int, depth: int) -> DataFrame:
         once = ready.groupBy("n", "members").agg(F.min(F.struct("bucket", "blocks")).alias("first")).select("first.*")
         found = paths.join(once, "bucket").select("bucket", "id", "blocks")
         done = found if done is None else done.union(found)
-        split = F.xxhash64("bucket", F.get("samples", F.col("run") * depth + level))
+        split = F.xxhash64("bucket", F.get("rest", F.lit(level - 1)))
         open_ = paths.join(buckets.filter("blocks > 1").select("bucket"), "bucket", "left_semi").withColumn("bucket", split)
     return done
 
@@ -134,6 +139,7 @@ def compare_groups(groups: DataFrame, shingles: DataFrame, similarity: float) ->
                     [pa.array(ids[linked]), pa.array(roots), pa.array((similar[linked] @ weights).astype(np.int64))],
                     ["id", "root", "links"],
                 )
+        give_back_memory()
 
     return ordered.select(*key, "block", "id", "weight", "shingles").mapInArrow(compare, "id long, root long, links long")
 
@@ -216,7 +222,8 @@ def near_duplicates(
     groups = candidate_groups(weights.join(ids.select("id", "size", "samples"), "id"), runs, DEPTH)
     groups = write_table(groups, f"{folder}/groups")
     # Most sets share no bucket with another; the others' shingles are stored once for both comparisons.
-    sets = ids.select("id", "size", "shingles").join(groups.select("id").distinct(), "id").join(weights, "id")
+    candidates = groups.select("id").distinct().join(weights, "id")
+    sets = ids.select("id", "size", "shingles").join(candidates.hint("merge"), "id")  # one plan at every size
     sets = write_table(sets, f"{folder}/candidates")
     found = compare_groups(groups, sets.drop("size"), similarity)
     links = write_table(found.select(F.col("id").alias("a"), F.col("root").alias("b")), f"{folder}/links")

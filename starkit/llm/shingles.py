@@ -5,11 +5,10 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-#: Word hashes a worker remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+#: Word hashes a task remembers before it starts anew.
+REMEMBERED_WORDS = 300_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_known: dict[bytes, int] = {}
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -19,21 +18,22 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _word_hashes(texts: list[list[bytes]], total: int) -> np.ndarray:
-    if len(_known) > REMEMBERED_WORDS:
-        _known.clear()
-    for word in {w for t in texts for w in t}.difference(_known):
-        _known[word] = xxhash.xxh64_intdigest(word)
-    return np.fromiter((_known[w] for t in texts for w in t), dtype=np.uint64, count=total)
+def _word_hashes(texts: list[list[bytes]], total: int, known: dict[bytes, int]) -> np.ndarray:
+    if len(known) > REMEMBERED_WORDS:
+        known.clear()
+    for word in {w for t in texts for w in t}.difference(known):
+        known[word] = xxhash.xxh64_intdigest(word)
+    return np.fromiter((known[w] for t in texts for w in t), dtype=np.uint64, count=total)
 
 
-def shingle_sets(texts: list[list[bytes]], width: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: list[list[bytes]], width: int, known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of ``width`` words of each text, laid end to end and sorted, and their numbers.
 
     A text with fewer words has one shingle of all its words; one without words has none.
+    ``known`` keeps word hashes from call to call.
     """
     counts = np.array([len(t) for t in texts], dtype=np.int64)
-    words = _word_hashes(texts, int(counts.sum()))
+    words = _word_hashes(texts, int(counts.sum()), known)
     owner = np.repeat(np.arange(len(texts)), counts)
     left = np.repeat(np.cumsum(counts), counts) - np.arange(len(words))  # words from here to the end of the text
     hashes = np.zeros(len(words), dtype=np.uint64)
