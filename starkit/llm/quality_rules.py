@@ -1,10 +1,12 @@
 """Document quality by weak supervision.
 
-Several simple rules each call a document good or bad, or abstain.
-Expectation-maximisation over the votes of all documents estimates how often
-each rule is right, and a document's probability of being good follows from all
-its votes, so no rule rejects a document alone. Votes are counted by pattern:
-the fit sees a table whose size depends on the number of rules only.
+Several simple rules each call a document good or bad, or abstain. Each kind of
+junk has two rules that look at it in different ways, such as how many
+symbols a text has and how many of its words have one. For each kind,
+expectation-maximisation over the votes of all documents estimates how often its
+rules are right. A document's probability of being good follows from all its
+votes: no rule rejects a document alone, two that agree on a kind of junk do, and how
+common that junk is makes no difference.
 
 Everything runs as built-in column functions.
 """
@@ -12,7 +14,9 @@ Everything runs as built-in column functions.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,22 +27,47 @@ from starkit.sources.tables import read_table
 WHITE_SPACE = " \t\n\x0b\f\r"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: Further measures that only the rules read.
-RULE_MEASURES = ["n_lines", "n_capitals", "n_cries"]
-
-#: Rules that find one kind of junk: the share above which they vote bad; below it they abstain.
-JUNK_RULES = {
-    "n_symbols / n_words": 0.2,
-    "n_repeat_words / n_words": 0.4,
-    "n_dup_lines / n_lines": 0.6,
-    "n_capitals / word_chars": 0.4,
-    "n_cries / n_words": 0.2,
+RULE_MEASURES = [
+    "n_lines", "n_capitals", "n_cries", "n_marked_words", "n_repeat_windows", "dup_line_chars", "n_loud_words",
+    "n_cry_words", "n_joints", "n_single_chars",
+]
+
+#: For each kind of junk, its rules: (least, most) to vote good, and (least, most) beyond which they vote bad.
+RULES = {
+    "symbols": {
+        "n_symbols / n_words": ((0.0, 0.1), (0.0, 0.2)),
+        "n_marked_words / n_words": ((0.0, 0.05), (0.0, 0.1)),
+    },
+    "repeated words": {
+        "n_repeat_words / n_words": ((0.0, 0.2), (0.0, 0.4)),
+        "n_repeat_windows / n_words": ((0.0, 0.1), (0.0, 0.2)),
+    },
+    "repeated lines": {
+        "n_dup_lines / n_lines": ((0.0, 0.3), (0.0, 0.6)),
+        "dup_line_chars / word_chars": ((0.0, 0.2), (0.0, 0.4)),
+    },
+    "capitals": {
+        "n_capitals / word_chars": ((0.0, 0.2), (0.0, 0.4)),
+        "n_loud_words / n_words": ((0.0, 0.2), (0.0, 0.4)),
+    },
+    "cries": {
+        "n_cries / n_words": ((0.0, 0.1), (0.0, 0.2)),
+        "n_cry_words / n_words": ((0.0, 0.05), (0.0, 0.1)),
+    },
+    "codes": {
+        "word_chars / n_words": ((0.0, 12.0), (0.0, 20.0)),
+        "n_joints / n_words": ((0.0, 0.5), (0.0, 2.0)),
+    },
+    "fragments": {
+        "word_chars / n_words": ((3.0, math.inf), (2.0, math.inf)),
+        "n_single_chars / n_words": ((0.0, 0.3), (0.0, 0.6)),
+    },
+    "lists": {
+        "n_words / n_lines": ((5.0, math.inf), (2.0, math.inf)),
+        "word_chars / n_lines": ((25.0, math.inf), (15.0, math.inf)),
+    },
 }
-#: Rules on what prose looks like: (least, most) to vote good, and (least, most) beyond which they vote bad.
-PROSE_RULES = {
-    "word_chars / n_words": ((3.0, 12.0), (2.0, 20.0)),
-    "n_words / n_lines": ((5.0, math.inf), (2.0, math.inf)),
-}
-N_RULES = len(JUNK_RULES) + len(PROSE_RULES)
+N_RULES = sum(map(len, RULES.values()))
 
 
 def _with(value: Column, body) -> Column:
@@ -46,8 +75,8 @@ def _with(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Words lying in three-word windows that occur twice or more in the text."""
+def _repeats(words: Column) -> Column:
+    """(words, windows): words lying in three-word windows that occur twice or more, and windows that occurred before."""
 
     def hashes(w: Column) -> Column:
         starts = F.when(F.size(w) >= 3, F.sequence(F.lit(0), F.size(w) - 3)).otherwise(F.array().cast("array<int>"))
@@ -67,7 +96,12 @@ def _repeated_words(words: Column) -> Column:
 
     def count(h: Column) -> Column:
         ordered = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
-        return F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0)).otherwise(_with(ordered, repeated))
+
+        def both(again: Column) -> Column:
+            covered_words = F.when(again == 0, F.lit(0)).otherwise(_with(ordered, repeated))
+            return F.struct(covered_words.alias("words"), again.alias("windows"))
+
+        return _with(F.size(h) - F.size(F.array_distinct(h)), both)
 
     return _with(hashes(words), count)
 
@@ -78,19 +112,42 @@ def measure(docs: DataFrame, text: Column) -> DataFrame:
     words = F.array_remove(F.split(text, f"[{WHITE_SPACE}]+"), "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
 
-    def of(w: Column) -> Column:
-        return F.struct(
-            F.size(w).cast("long").alias("n_words"),
-            F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
-            F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-            _with(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-            _repeated_words(w).cast("long").alias("n_repeat_words"),
-            _with(lines, F.size).cast("long").alias("n_lines"),
-            F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
-            F.regexp_count(text, F.lit("!")).cast("long").alias("n_cries"),
+    def of_lines(x: Column) -> Column:
+        chars = lambda some: F.char_length(F.array_join(some, ""))
+        return _with(
+            F.array_distinct(x),
+            lambda once: F.struct(
+                F.size(x).alias("n"), (F.size(x) - F.size(once)).alias("again"), (chars(x) - chars(once)).alias("chars_again")
+            ),
         )
 
-    return docs.withColumn("measures", _with(words, of))
+    def count(pattern: str) -> Column:
+        return F.regexp_count(text, F.lit(pattern))
+
+    def of(w: Column, repeats: Column, of_line: Column) -> Column:
+        found = {
+            "n_words": F.size(w),
+            "word_chars": F.char_length(F.array_join(w, "")),
+            "n_symbols": count(r"[#*$%&|<>]"),
+            "n_dup_lines": of_line["again"],
+            "n_repeat_words": repeats["words"],
+            "n_lines": of_line["n"],
+            "n_capitals": count(r"\p{Lu}"),
+            "n_cries": count("!"),
+            "n_marked_words": count(rf"[#*$%&|<>][^{WHITE_SPACE}]*+"),
+            "n_repeat_windows": repeats["windows"],
+            "dup_line_chars": of_line["chars_again"],
+            # Words with two capitals in a row.
+            "n_loud_words": count(rf"\p{{Lu}}{{2}}[^{WHITE_SPACE}]*+"),
+            "n_cry_words": count(rf"![^{WHITE_SPACE}]*+"),
+            # ASCII digits and signs between letters of one word, as in addresses, keys and encoded data.
+            "n_joints": count(r"\p{L}[!-@\[-`{-~]++(?=\p{L})"),
+            "n_single_chars": F.size(F.filter(w, lambda word: F.char_length(word) == 1)),
+        }
+        return F.struct(*[value.cast("long").alias(name) for name, value in found.items()])
+
+    measures = _with(words, lambda w: _with(_repeats(w), lambda r: _with(_with(lines, of_lines), lambda x: of(w, r, x))))
+    return docs.withColumn("measures", measures)
 
 
 def base_failed() -> Column:
@@ -100,72 +157,95 @@ def base_failed() -> Column:
 
 def votes() -> Column:
     """One letter for each rule: g (good), b (bad) or - (abstains; so do all rules on a text without words)."""
-    junk = [F.when(F.expr(value) > most, "b").otherwise("-") for value, most in JUNK_RULES.items()]
-    prose = [
+    cast = [
         F.when(F.expr(value).between(*good), "g").when(F.expr(value).between(*fair), "-").otherwise("b")
-        for value, (good, fair) in PROSE_RULES.items()
+        for rules in RULES.values()
+        for value, (good, fair) in rules.items()
     ]
-    return F.when(F.col("n_words") == 0, "-" * N_RULES).otherwise(F.concat(*junk, *prose))
+    return F.when(F.col("n_words") == 0, "-" * N_RULES).otherwise(F.concat(*cast))
+
+
+def _places() -> list[range]:
+    """Where the votes of each kind's rules stand in a pattern."""
+    ends = list(accumulate(map(len, RULES.values())))
+    return [range(end - len(rules), end) for end, rules in zip(ends, RULES.values())]
 
 
 @dataclass
 class VoteModel:
-    """Log odds for good: of any document, and of each rule's vote."""
+    """Log odds against a kind of junk: of any document, and of each vote of the kind's rules."""
 
     prior: float
     votes: list[dict[str, float]]
 
     def probability(self, pattern: Column) -> Column:
-        """Posterior probability that a document with this vote pattern is good."""
-        odds = F.lit(self.prior)
-        for i, of in enumerate(self.votes):
-            vote = F.substring(pattern, i + 1, 1)
-            odds = odds + F.when(vote == "g", of["g"]).when(vote == "b", of["b"]).otherwise(0.0)
-        return 1 / (1 + F.exp(-odds))
+        """Posterior probability that a document with this vote pattern is no junk of any kind."""
+        good = F.lit(1.0)
+        for places in _places():
+            odds = F.lit(self.prior)
+            for i in places:
+                vote, of = F.substring(pattern, i + 1, 1), self.votes[i]
+                odds = odds + F.when(vote == "g", of["g"]).when(vote == "b", of["b"]).otherwise(0.0)
+            good = good / (1 + F.exp(-odds))
+        return good
 
 
-#: Expected share of good and of bad documents that a rule calls good, and bad.
-EXPECTED = {"g": (0.9, 0.6), "b": (0.005, 0.3)}
-EXPECTED_GOOD = 0.8
+#: Expected share of documents without and with a kind of junk that one of its rules calls good, and bad.
+EXPECTED = {"g": (0.9, 0.1), "b": (0.02, 0.9)}
+#: Share of documents taken to have a kind of junk. It isn't estimated: a text is judged alike in any corpus.
+EXPECTED_JUNK = 0.02
+#: Least and most weight of a bad vote, as a share of what outweighs the prior: one vote never does, two of a kind do.
+BAD_VOTE = (0.6, 0.9)
 
 
 def fit_votes(patterns: dict[str, int], trust: float = 1.0, steps: int = 200) -> VoteModel:
     """Estimate the rules' accuracies from how many documents show each vote pattern.
 
-    For each rule and vote there are two unknowns: how often the rule casts it on good
-    and on bad documents. Where only one rule finds some kind of junk, votes alone
-    can't tell who is right, so the expected rates count like ``trust`` times the
-    documents seen. Abstaining is no evidence.
+    Each kind of junk is fitted by itself, from its own rules' votes. For each rule and
+    vote there are two unknowns: how often the rule casts it on documents without and
+    with that junk. Two rules can't settle who is right by votes alone, so the expected
+    rates count like ``trust`` times the documents seen, and a bad vote's weight stays
+    within BAD_VOTE. Abstaining is no evidence.
     """
+    prior = math.log((1 - EXPECTED_JUNK) / EXPECTED_JUNK)
     weight = trust * sum(patterns.values()) + 1
-    good = EXPECTED_GOOD
-    rates = [dict(EXPECTED) for _ in range(N_RULES)]
-
-    def model() -> VoteModel:
-        evidence = [{v: math.log(on_good / on_bad) for v, (on_good, on_bad) in of.items()} for of in rates]
-        return VoteModel(math.log(good / (1 - good)), evidence)
-
+    evidence = []
+    for places in _places():
+        seen = Counter()
+        for pattern, n in patterns.items():
+            seen[pattern[places.start : places.stop]] += n
+        evidence += _fit_kind(seen, len(places), prior, weight, steps)
+    return VoteModel(prior, evidence)
+
+
+def _fit_kind(patterns: dict[str, int], n_rules: int, prior: float, weight: float, steps: int) -> list[dict[str, float]]:
+    """Log odds against one kind of junk, for each of its rules and votes."""
+    rates = [dict(EXPECTED) for _ in range(n_rules)]
     for _ in range(steps):
-        now, before = model(), rates
-        posterior = {
-            p: 1 / (1 + math.exp(-now.prior - sum(of.get(vote, 0.0) for of, vote in zip(now.votes, p))))
-            for p in patterns
+        before, now = rates, _evidence(rates, prior)
+        without = {
+            p: 1 / (1 + math.exp(-prior - sum(of.get(vote, 0.0) for of, vote in zip(now, p)))) for p in patterns
         }
-        n_good = sum(n * posterior[p] for p, n in patterns.items())
-        n_bad = sum(patterns.values()) - n_good
-        good = (n_good + EXPECTED_GOOD * weight) / (n_good + n_bad + weight)
+        n_without = sum(n * without[p] for p, n in patterns.items())
+        n_with = sum(patterns.values()) - n_without
         rates = []
-        for i in range(N_RULES):
+        for i in range(n_rules):
             rates.append({})
-            for vote, (on_good, on_bad) in EXPECTED.items():
-                cast = [(n, posterior[p]) for p, n in patterns.items() if p[i] == vote]
+            for vote, (on_clean, on_junk) in EXPECTED.items():
+                cast = [(n, without[p]) for p, n in patterns.items() if p[i : i + 1] == vote]
                 rates[i][vote] = (
-                    (sum(n * q for n, q in cast) + on_good * weight) / (n_good + weight),
-                    (sum(n * (1 - q) for n, q in cast) + on_bad * weight) / (n_bad + weight),
+                    (sum(n * q for n, q in cast) + on_clean * weight) / (n_without + weight),
+                    (sum(n * (1 - q) for n, q in cast) + on_junk * weight) / (n_with + weight),
                 )
         if all(abs(x - y) < 1e-9 for a, b in zip(before, rates) for v in a for x, y in zip(a[v], b[v])):
             break
-    return model()
+    return _evidence(rates, prior)
+
+
+def _evidence(rates: list[dict[str, tuple[float, float]]], prior: float) -> list[dict[str, float]]:
+    least, most = (share * prior for share in BAD_VOTE)
+    odds = [{vote: math.log(on_clean / on_junk) for vote, (on_clean, on_junk) in of.items()} for of in rates]
+    return [{"g": of["g"], "b": -min(max(-of["b"], least), most)} for of in odds]
 
 
 def score_measured(measured: DataFrame, least: float = 0.5) -> DataFrame:
@@ -175,7 +255,7 @@ def score_measured(measured: DataFrame, least: float = 0.5) -> DataFrame:
     or more. Texts without words fail. An empty table stays empty.
     """
     voted = measured.withColumn("votes", votes())
-    patterns = {r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()}  # 3 ** N_RULES rows at most
+    patterns = {r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()}  # a row for each pattern seen
     return (
         voted.withColumn("good_probability", fit_votes(patterns).probability(F.col("votes")))
         .withColumn("base_failed", base_failed())

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starkit.llm.language_id import UNDETERMINED, codewords, fit_languages, identify
-from starkit.llm.quality_rules import MEASURES, fit_votes, keep_good_documents, measure, score_measured
+from starkit.llm.quality_rules import MEASURES, N_RULES, fit_votes, keep_good_documents, measure, score_measured
 from starkit.llm.toxicity import ToxicityModel
 from starkit.llm.warc import CaptureIndex, index_archives, read_captures, url_key, write_archives
 from starkit.session import run_folder, write_table
@@ -50,6 +50,30 @@ def test_junk_goes_and_prose_stays(documents):
     assert keep_good_documents(documents([])).count() == 0
 
 
+@pytest.mark.parametrize("n_junk", [5, 15, 33])
+def test_junk_goes_however_common_it_is(documents, n_junk):
+    rng = random.Random(n_junk)
+    good = [(i, _prose(rng)) for i in range(99 - n_junk)]
+    # Prose with one long ruler: many symbols, but in one word.
+    good.append((99, _prose(rng) + "\n" + "*" * 80))
+    junk = [(100 + i, re.sub(r"(\w+)", r"\1###", _prose(rng))) for i in range(n_junk)]
+    kept = keep_good_documents(documents([*good, *junk])).collect()
+    assert sorted(r.doc_id for r in kept) == [i for i, _ in good]
+
+
+@pytest.mark.parametrize("share", [0.001, 0.05, 0.15, 0.33, 0.9])
+def test_two_rules_of_a_kind_reject_and_one_does_not(share):
+    clean, n = "g" * N_RULES, 100_000
+    for first in range(0, N_RULES, 2):
+        cast = lambda votes: clean[:first] + votes + clean[first + 2 :]
+        rows = []
+        for common in ("bb", "b-", "bg"):
+            model = fit_votes({clean: round(n * (1 - share)), cast(common): round(n * share)})
+            of = model.votes[first : first + 2]
+            rows += [(model.prior + of[0]["b"] + of[1]["b"], model.prior + of[0]["b"], model.prior + of[1]["b"])]
+        assert all(both < 0 < min(one, other) for both, one, other in rows)
+
+
 def test_vote_model_trusts_rules_that_agree():
     model = fit_votes({"-----gg": 900, "b----gg": 60, "---bb-g": 40})
     assert all(votes["b"] < 0 for votes in model.votes) and model.prior > 0
