@@ -443,16 +443,29 @@ FROM cur ORDER BY sale_id
 """)
 
 
+def _file_state(spark: SparkSession, path: str) -> str | None:
+    """Size and time of the last change of a file; None for a folder."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = file.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(file)
+    return f"{status.getLen()}-{status.getModificationTime()}" if status.isFile() else None
+
+
 def sales_stream_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Read the sales history as a stream and upsert each new set of rows into a persistent table.
 
     The table and the stream's checkpoint lie in ``out``, by default a folder of
     their own for each ``root`` in the shared folder. A later call goes on from
     the last committed offset and, with no new files, writes nothing.
+
+    A stream never reads a path twice. So where the history is a single file, each
+    state of the file has a table and checkpoint of its own, in a folder below
+    ``out``: a rewritten file is merged anew.
     """
     # As a pattern, the path may be one file or a folder of part files; Spark streams a plain path from folders only.
     source = f"{root.rstrip('/')}/sales_batches.parque[t]"
     out = out or f"{storage_root(spark)}/starkit/sales_stream/{hashlib.sha1(source.encode()).hexdigest()}"
+    if state := _file_state(spark, f"{root.rstrip('/')}/sales_batches.parquet"):
+        out = f"{out}/file={state}"
     run_merge_stream(spark, source, _history(spark, root).schema, f"{out}/table", f"{out}/checkpoint", KEY, VERSION)
     merged = read_upsert_table(spark, f"{out}/table", KEY, VERSION)
     return merged.select(*TABLE_COLUMNS, F.col(VERSION).alias("last_batch_id")).orderBy("sale_id")

@@ -5,7 +5,9 @@ The batch files are small rows made up for the test.
 
 from __future__ import annotations
 
+import glob
 import os
+import shutil
 import tempfile
 
 from starkit.plans.sales_loads import sales_stream_merge
@@ -73,3 +75,17 @@ def test_job_reads_a_file_or_a_folder_and_resumes(spark, root):
     logged = sorted(os.listdir(f"{work}/from_folder/table/log"))
     assert sales_stream_merge(spark, f"{work}/tables", f"{work}/from_folder").collect() == from_folder
     assert sorted(os.listdir(f"{work}/from_folder/table/log")) == logged
+
+
+def test_job_merges_a_rewritten_file(spark, root):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    sales = spark.read.parquet(f"{root}/sales_batches.parquet")
+    middle = sales.approxQuantile("batch_id", [0.5], 0.1)[0]
+    os.makedirs(f"{work}/tables")
+    for out in (None, f"{work}/merged"):
+        for name, rows in (("half", sales.where(sales.batch_id <= middle)), ("all", sales)):
+            rows.coalesce(1).write.mode("overwrite").parquet(f"{work}/{name}")
+            shutil.copyfile(glob.glob(f"{work}/{name}/*.parquet")[0], f"{work}/tables/sales_batches.parquet")
+            merged = sales_stream_merge(spark, f"{work}/tables", out)
+            found = merged.selectExpr("count(*)", "max(last_batch_id)").first()
+            assert tuple(found) == tuple(rows.selectExpr("count(distinct sale_id)", "max(batch_id)").first())
