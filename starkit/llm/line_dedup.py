@@ -1,6 +1,7 @@
 """Removal of passages that documents share, found as runs of three equal lines.
 
-Every three consecutive lines of text form a window. Of windows that occur more
+Every three consecutive lines of text form a window; a text of fewer lines is one
+window as a whole. Of windows that occur more
 than once anywhere in the corpus, the first occurrence stays and the lines of
 all later ones go; overlapping windows merge into longer removals.
 """
@@ -18,20 +19,23 @@ WINDOW_LINES = 3
 
 
 def _windows(text: Column, size: int) -> Column:
-    """(hash, first, last) of each window over lines that aren't blank; first and last are line numbers."""
+    """(hash, first, last) of each window over lines that aren't blank; first and last are line numbers.
+
+    A text with fewer than ``size`` such lines is one window; the hash passes over the missing ones.
+    """
     lines = F.filter(
         F.transform(F.split(text, "\n"), lambda line, i: F.struct(F.btrim(line).alias("line"), i.alias("i"))),
         lambda x: x["line"] != "",
     )
 
     def over(x: Column) -> Column:
-        starts = F.when(F.size(x) >= size, F.sequence(F.lit(0), F.size(x) - size))
+        starts = F.when(F.size(x) > 0, F.sequence(F.lit(0), F.greatest(F.size(x) - size, F.lit(0))))
         return F.transform(
             starts,
             lambda p: F.struct(
                 F.xxhash64(*[F.get(x, p + k)["line"] for k in range(size)]).alias("hash"),
                 F.get(x, p)["i"].alias("first"),
-                F.get(x, p + size - 1)["i"].alias("last"),
+                F.get(x, F.least(p + size, F.size(x)) - 1)["i"].alias("last"),
             ),
         )
 

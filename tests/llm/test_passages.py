@@ -24,10 +24,12 @@ def words(text):
 def test_repeated_lines_go_but_the_first(documents, odd_rows):
     rows = [(1, "p\nq\nr\ns"), (2, "new\np\n\nq\nr\ns\nend"), (3, "p\nq"), (4, "x\nx\nx\nx\nx"), *odd_rows]
     found = {(r.row.doc_id, r.text, r.n_removed) for r in remove_repeated_lines(documents(rows)).collect()}
-    # Of five equal lines, the first window's three stay.
+    # Of five equal lines, the first stays; the other text of that id is a copy.
     assert {(1, rows[0][1], 0), (2, "new\nend", 5), (3, "p\nq", 0)} <= found
-    assert [n for i, _, n in found if i == 4 and n] == [4]
-    assert {(i, t, 0) for i, t in odd_rows if i not in (1, 2, 3, 4)} <= found
+    assert sorted((t, n) for i, t, n in found if i == 4) == [("", 1), ("x", 4)]
+    # Short texts stay once, in the row without an id, and their copies go as a whole.
+    assert {(i, t, 0) for i, t in odd_rows if i is None or t is None} <= found
+    assert {(i, r, n) for i, r, n in found if i in (5, 6, 7)} == {(i, "", t.count("\n") + 1) for i, t in odd_rows if i in (5, 6, 7)}
     assert remove_repeated_lines(documents([])).count() == 0
 
 
