@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starkit.operators.latest import latest_by
+from starkit.operators.batch_log import BatchLog
+from starkit.operators.latest import latest_by, latest_rows
 
 INSERT, DELETE = "INSERT", "DELETE"
 
@@ -89,3 +90,43 @@ def merge_counts(history: DataFrame, key: str, version: str) -> DataFrame:
     return tagged.groupBy(version).agg(
         F.count_if(inserted).alias("rows_inserted"), F.count_if(~inserted).alias("rows_updated")
     )
+
+
+def state_from_feed(feed: BatchLog, key: str, snapshots: BatchLog | None = None, upto: int | None = None) -> DataFrame:
+    """The table after batch ``upto`` (the last one if None), from the newest earlier snapshot and the changes since.
+
+    Each row has the batch that last changed it. Keys whose last change is a delete are gone.
+    """
+    mark, start = snapshots.last_append(upto) if snapshots else (None, None)
+    rows = feed.read(after=mark, upto=upto)
+    if start is not None:
+        rows = rows.unionByName(start.select("*", F.lit(INSERT).alias("action"), F.lit(False).alias("is_update")))
+    last = latest_rows(rows, [key], [F.col(feed.batch).desc(), (F.col("action") == INSERT).desc()])
+    return last.where(F.col("action") == INSERT).drop("action", "is_update")
+
+
+def extend_feed(feed: BatchLog, history: DataFrame, key: str, compared: Sequence[str], snapshots: BatchLog | None = None) -> None:
+    """Append the changes of all batches of ``history`` that ``feed`` hasn't taken in yet.
+
+    Only these batches are read. What the table held before comes from the feed
+    itself and its newest snapshot, for the keys they deliver.
+    """
+    version, mark = feed.batch, feed.mark()
+    new = history if mark is None else history.where(F.col(version) > mark)
+    upto = new.agg(F.max(version)).first()[0]
+    if upto is not None:
+        rows = new.select(key, version, *compared)
+        if mark is not None:
+            before = state_from_feed(feed, key, snapshots)
+            rows = rows.unionByName(before.join(rows.select(key).distinct(), key, "left_semi"))
+        changes = change_feed(rows, key, version, compared)
+        feed.append(changes if mark is None else changes.where(F.col(version) > mark), upto)
+
+
+def take_snapshot(feed: BatchLog, key: str, snapshots: BatchLog) -> None:
+    """Store the table's state at the feed's mark, so that later reads start from there.
+
+    Call it now and then, as it writes the whole table: after a week of daily loads, say.
+    """
+    if feed.mark() != snapshots.mark():
+        snapshots.append(state_from_feed(feed, key, snapshots), feed.mark())

@@ -63,14 +63,17 @@ def with_row_number(df: DataFrame, order: Sequence[Column], name: str, parts: in
 
     ``order`` must be total (no ties) for the numbering to be repeatable.
     """
-    ranged = _ranged(df, order, parts)
-    local = ranged.withColumn("_local_rn", F.row_number().over(Window.partitionBy(_PART).orderBy(*order)))
+    # A generated id holds the partition above its 33 low bits, and below them the row's place there.
+    ranged = df.repartitionByRange(_partitions(df, parts), *order).sortWithinPartitions(*order)
+    ranged = ranged.withColumn("_place", F.monotonically_increasing_id())
+    ranged = write_table(ranged, run_folder(df.sparkSession, "ranges"))
+    ranged = ranged.withColumn(_PART, F.shiftright("_place", 33)).withColumn("_place", F.col("_place").bitwiseAND((1 << 33) - 1))
     stats = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows"))
     offs = _offsets(stats, ["_rows"]).select(_PART, "_rows_before")
     return (
-        local.join(F.broadcast(offs), _PART)
-        .withColumn(name, (F.col("_rows_before") + F.col("_local_rn")).cast("bigint"))
-        .drop(_PART, "_local_rn", "_rows_before")
+        ranged.join(F.broadcast(offs), _PART)
+        .withColumn(name, (F.col("_rows_before") + F.col("_place") + 1).cast("bigint"))
+        .drop(_PART, "_place", "_rows_before")
     )
 
 
@@ -221,6 +224,11 @@ def with_running_stats(
     )
 
 
+def in_key_ranges(df: DataFrame, key: str, seq: str, parts: int | None = None) -> DataFrame:
+    """``df`` laid out for several calls of :func:`segmented_window`, which then don't shuffle it again."""
+    return _ranged(df, [F.col(key).asc(), F.col(seq).asc()], parts)
+
+
 def segmented_window(
     df: DataFrame,
     key: str,
@@ -237,7 +245,9 @@ def segmented_window(
     - ``prior_max``: the greatest ``src`` over the key's earlier rows (NULL for the first);
     - ``lag``: ``src`` of the key's previous row; ``lead``: ``src`` of its next row.
 
-    ``(key, seq)`` must be unique and ``key`` not NULL. A plain window
+    ``(key, seq)`` must be unique and ``key`` not NULL. Rows from :func:`in_key_ranges`,
+    or some of them, stay where they are; ``seq`` may then be any column that orders a
+    key's rows the same way. A plain window
     partitioned by ``key`` puts all of a key's rows in one task; here the rows
     are range-partitioned on ``(key, seq)``, so a key holding a third of all
     rows spans several ranges. Each range computes the windows locally, and
@@ -247,10 +257,9 @@ def segmented_window(
     number of ranges and broadcast.
     """
     prior_max, lag, lead = dict(prior_max or {}), dict(lag or {}), dict(lead or {})
-    order = [F.col(key).asc(), F.col(seq).asc()]
-    ranged = _ranged(df, order, parts)
+    laid_out = _PART in df.columns
     w = Window.partitionBy(_PART, key).orderBy(seq)
-    local = ranged
+    local = df if laid_out else in_key_ranges(df, key, seq, parts)
     for out, src in prior_max.items():
         local = local.withColumn(f"_pm_{out}", F.max(src).over(w.rowsBetween(Window.unboundedPreceding, -1)))
         local = local.withColumn(f"_pmi_{out}", F.max(src).over(w.rowsBetween(Window.unboundedPreceding, 0)))
@@ -302,4 +311,4 @@ def segmented_window(
         cont = is_tail & (F.col("_next_first.p.k") == k)
         joined = joined.withColumn(out, F.when(cont, F.col(f"_next_first.lead_{out}")).otherwise(F.col(f"_lead_{out}")))
     helper = [c for c in joined.columns if c.startswith(("_pm_", "_pmi_", "_lag_", "_lead_", "_carry_"))]
-    return joined.drop(_PART, "_first", "_last", "_prev_last", "_next_first", *helper)
+    return joined.drop("_first", "_last", "_prev_last", "_next_first", *helper, *([] if laid_out else [_PART]))

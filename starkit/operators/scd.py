@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starkit.functions.dates import OPEN_END
 from starkit.operators.keys import assign_keys
-from starkit.operators.ordered import segmented_window
+from starkit.operators.ordered import in_key_ranges, segmented_window
 from starkit.operators.tables import with_scalars
 from starkit.session import run_folder, write_table
 
@@ -141,41 +141,28 @@ def add_versions(
 
     An accepted update closes the version in force the day before its own
     effective date. New versions get surrogate keys after the existing
-    maximum, in sequence order. Keys without accepted updates pass through
-    untouched (an anti join); touched keys are rebuilt with windows over the
-    key's versions.
+    maximum, in sequence order.
+
+    Old versions and updates are laid out once, by key: a key's versions first, then its
+    updates in sequence order. Accepted updates stand in date order there, so the same
+    layout serves their acceptance and each version's neighbours.
     """
     eff, exp, cur = validity.effective, validity.expiry, validity.current
-    in_force = dim.where(F.col(cur)).select(key, F.col(eff).alias("_in_force"))
     upd = updates if policy.insert_new else updates.join(dim.select(key).distinct(), key, "left_semi")
-    upd = upd.join(in_force, key, "left")
-    acc = accept_in_order(upd, key, eff, sequence, F.col("_in_force")).where("_accepted")
-    acc = write_table(acc, run_folder(dim.sparkSession, "accepted_updates"))  # read several times below
-
-    top = dim.agg(F.coalesce(F.max(surrogate), F.lit(0)).alias("_key_base"))
-    new_cols = {c: (F.col(v) if isinstance(v, str) else v) for c, v in policy.new_values.items()}
-    fresh = acc.select(
-        key,
-        F.col(sequence).alias("_seq"),
-        F.col(eff).alias(eff),
-        *[expr.alias(c) for c, expr in new_cols.items()],
+    place = lambda new, date, number: F.struct(F.lit(new).alias("new"), date.alias("date"), number.alias("number")).alias("_place")
+    types, seq_type = dict(dim.dtypes), dict(updates.dtypes)[sequence]
+    new_cols = {key: F.col(key), eff: F.col(eff), **{c: F.col(v) if isinstance(v, str) else v for c, v in policy.new_values.items()}}
+    fresh = upd.select(
+        *[new_cols.get(c, F.lit(None)).cast(types[c]).alias(c) for c in dim.columns],
+        place(True, F.lit(None).cast("date"), F.col(sequence)),
     )
-    fresh = with_scalars(assign_keys(fresh, ["_seq"], "_key_local"), top)
-    fresh = fresh.withColumn(surrogate, (F.col("_key_base") + F.col("_key_local")).cast("bigint"))
-
-    touched = acc.select(key).distinct()
-    untouched = dim.join(touched, key, "left_anti").select(*dim.columns)
-    old = dim.join(touched, key, "left_semi").select(*dim.columns).withColumn("_new", F.lit(False))
-    filler = {c: F.lit(None).cast(t) for c, t in dim.dtypes}
-    new_rows = fresh.select(
-        *[(F.col(c) if c in fresh.columns else filler[c]).alias(c) for c in dim.columns], F.lit(True).alias("_new")
-    )
-    chain = old.unionByName(new_rows)
+    old = dim.select("*", place(False, F.col(eff), F.lit(None).cast(seq_type)))
+    rows = in_key_ranges(old.unionByName(fresh), key, "_place")
+    rows = accept_in_order(rows, key, eff, "_place").where(~F.col("_place.new") | F.col("_accepted"))
 
-    # Neighbours within each key's versions in effective-date order, as a
-    # segmented scan so that a key with very many versions is split.
+    # Neighbours within each key's versions, a scan that splits a key with very many versions.
     prev_src = {f"_prior_{c}": src for c, src in policy.previous.items()}
-    chain = segmented_window(chain, key, eff, lag=prev_src, lead={"_next_eff": eff})
+    chain = segmented_window(rows, key, eff, lag=prev_src, lead={"_next_eff": eff}).withColumn("_new", F.col("_place.new"))
     nxt = F.col("_next_eff")
     is_new = F.col("_new")
     reopened = F.col(cur) | is_new
@@ -189,7 +176,12 @@ def add_versions(
             cols[c] = F.when(is_new, F.col(f"_prior_{c}")).otherwise(F.col(c))
         else:
             cols[c] = F.col(c)
-    stepped = chain.select(*[v.alias(c) for c, v in cols.items()])
+    stepped = chain.select(*[v.alias(c) for c, v in cols.items()], "_new", F.col("_place.number").alias("_seq"))
+    stepped = write_table(stepped, run_folder(dim.sparkSession, "versions"))
+    top = dim.agg(F.coalesce(F.max(surrogate), F.lit(0)).alias("_key_base"))
+    keyed = with_scalars(assign_keys(stepped.where("_new"), ["_seq"], "_key_local"), top)
+    keyed = keyed.withColumn(surrogate, (F.col("_key_base") + F.col("_key_local")).cast("bigint"))
+    stepped = stepped.where("not _new").select(*dim.columns).unionByName(keyed.select(*dim.columns))
     if policy.synced:
         # Every version shows its key's latest values: one row per key (a
         # partial aggregate) joined back.
@@ -199,7 +191,7 @@ def add_versions(
         stepped = stepped.join(latest.select(key, "_sync.*"), key).select(
             *[(F.col(f"_sync_{c}") if c in policy.synced else F.col(c)).alias(c) for c in dim.columns]
         )
-    return untouched.unionByName(stepped)
+    return stepped
 
 
 def current_versions(dim: DataFrame, validity: Validity = Validity()) -> DataFrame:

@@ -3,77 +3,133 @@
 A summary stores mergeable partials per group: row count, sums, the count of
 non-NULL amounts (so that a sum of nothing stays NULL and averages are exact)
 and the minimum and maximum. Inserts add to the partials; deletes subtract.
-Minimum and maximum cannot be undone, so every group that lost a row in the
-feed is recomputed from the new state; groups left empty disappear.
+Minimum and maximum cannot be undone, so they are found anew, from the group's own
+changes, for every group that lost a row.
+
+The summary is a log: each load batch writes the groups that it changed, as they stand
+after it. Reading takes the last row of each group, up to any batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starkit.operators.batch_log import BatchLog
 from starkit.operators.history import DELETE, INSERT
+from starkit.operators.latest import latest_rows
+from starkit.session import write_table
+
+PARTIALS = {
+    "sales": "long",
+    "quantity": "long",
+    "amount_sum": "decimal(22,2)",
+    "amount_n": "long",
+    "max_amount": "decimal(12,2)",
+    "min_amount": "decimal(12,2)",
+}
+SUMS = ["sales", "quantity", "amount_sum", "amount_n"]
+
+
+def summary_log(spark: SparkSession, path: str, group: Mapping[str, str], batch: str) -> BatchLog:
+    """A summary under ``path``; ``group`` gives the names and types of its grouping columns."""
+    columns = {**group, batch: "long", **PARTIALS}
+    return BatchLog(spark, path, ", ".join(f"{name} {kind}" for name, kind in columns.items()), batch)
 
-PARTIALS = ["sales", "quantity", "amount_sum", "amount_n", "max_amount", "min_amount"]
 
+def _blocks(periods: DataFrame, levels: int, keep: Sequence[str]) -> DataFrame:
+    """Blocks (k, i) of 2^k whole numbers from i * 2^k on that together make up each period [lo, hi).
 
-def summarize(rows: DataFrame, group: Sequence[Column | str], quantity: str, amount: str) -> DataFrame:
-    """Partials per group over current rows."""
-    return rows.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.sum(quantity).cast("bigint").alias("quantity"),
-        F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(22,2)").alias("amount_sum"),
-        F.count(amount).alias("amount_n"),
-        F.max(amount).alias("max_amount"),
-        F.min(amount).alias("min_amount"),
+    They are as few as can be: of each size, at most one at either end of the period.
+    """
+    inside = "(shiftleft({i}, {k}) >= lo and shiftleft({i} + 1, {k}) <= hi)"
+    return (
+        periods.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(levels))))
+        .withColumn("i", F.explode(F.array_distinct(F.expr("array(shiftright(lo + shiftleft(1L, k) - 1, k), shiftright(hi, k) - 1)"))))
+        .where(inside.format(i="i", k="k") + " and not " + inside.format(i="shiftright(i, 1)", k="(k + 1)"))
+        .select("k", "i", *keep)
     )
 
 
-def refresh_summary(
-    summary: DataFrame,
-    feed: DataFrame,
-    state: DataFrame,
-    group: Sequence[str],
-    quantity: str,
-    amount: str,
-) -> DataFrame:
-    """The summary after applying ``feed`` (rows with ``action`` INSERT/DELETE).
+def extremes_at(changes: DataFrame, points: DataFrame, group: Sequence[str], key: str, batch: str, amount: str) -> DataFrame:
+    """Return (group, batch, max_amount, min_amount) for each row of ``points`` (group, batch).
 
-    ``state`` is the table after the feed; it is read only for the groups
-    that had a delete. The feed is aggregated per group first, so the join
-    with the stored summary meets one row per group on each side.
+    An amount counts from the batch that inserts it to the one that deletes it. Each such
+    period is cut into blocks of batches whose sizes are powers of two, and each point
+    looks up the one block of each size that holds it. So the work grows with the periods
+    and the points, not with their product.
     """
-    sign = F.when(F.col("action") == INSERT, F.lit(1)).when(F.col("action") == DELETE, F.lit(-1))
+    events = Window.partitionBy(*group, key).orderBy(batch, F.col("action") == INSERT)
+    low, high = points.agg(F.min(batch), F.max(batch)).first()
+    if low is None:
+        return points.select(*group, batch, *[F.lit(None).cast("decimal(12,2)").alias(c) for c in ("max_amount", "min_amount")])
+    levels = (high + 1 - low).bit_length()
+    merged = [F.max("max_amount").alias("max_amount"), F.min("min_amount").alias("min_amount")]
+    periods = (
+        changes.withColumn("hi", F.coalesce(F.lead(batch).over(events), F.lit(high + 1)))
+        .where(F.col("action") == INSERT)
+        .select(*group, (F.greatest(batch, F.lit(low)) - low).alias("lo"), (F.least("hi", F.lit(high + 1)) - low).alias("hi"), F.col(amount).alias("amount"))
+        .where("lo < hi")
+        .groupBy(*group, "lo", "hi")
+        .agg(F.max("amount").alias("max_amount"), F.min("amount").alias("min_amount"))
+    )
+    blocks = _blocks(periods, levels, [*group, "max_amount", "min_amount"]).groupBy(*group, "k", "i").agg(*merged)
+    holding = points.select(*group, batch, F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("k"))
+    holding = holding.withColumn("i", F.expr(f"shiftright({batch} - {low}, k)"))
+    return holding.join(blocks, [*group, "k", "i"]).groupBy(*group, batch).agg(*merged)
+
+
+def refresh_summary(summary: BatchLog, feed: BatchLog, group: Mapping[str, str], key: str, quantity: str, amount: str) -> None:
+    """Bring ``summary`` up to the feed's last batch: one row for each group and batch that changed it.
+
+    Reads the changes of new batches only, and of groups that lost a row, their earlier
+    ones. ``group`` names the grouping columns and gives them as SQL over a changed row.
+    A group left without rows is logged with 0 sales.
+    """
+    mark, upto = summary.mark(), feed.mark()
+    if upto == mark:
+        return
+    by, batch = list(group), feed.batch
+    changed = lambda rows: rows.select("*", *[F.expr(e).alias(n) for n, e in group.items() if n not in rows.columns])
     ins = F.col("action") == INSERT
-    amt = F.col(amount)
-    delta = feed.groupBy(*group).agg(
-        F.sum(sign).alias("d_sales"),
-        F.sum(sign * F.col(quantity)).alias("d_quantity"),
-        F.sum(sign * F.coalesce(amt, F.lit(0))).alias("d_amount_sum"),
-        F.sum(F.when(amt.isNotNull(), sign).otherwise(0)).alias("d_amount_n"),
-        F.max(F.when(ins, amt)).alias("d_max"),
-        F.min(F.when(ins, amt)).alias("d_min"),
-        F.max((F.col("action") == DELETE).cast("int")).alias("d_deleted"),
+    sign = F.when(ins, 1).otherwise(-1)
+    per_batch = changed(feed.read(after=mark)).groupBy(*by, batch).agg(
+        F.sum(sign).alias("sales"),
+        F.sum(sign * F.col(quantity)).alias("quantity"),
+        F.sum(sign * F.coalesce(amount, F.lit(0))).alias("amount_sum"),
+        F.sum(F.when(F.col(amount).isNotNull(), sign).otherwise(0)).alias("amount_n"),
+        F.max(F.when(ins, F.col(amount))).alias("max_amount"),
+        F.min(F.when(ins, F.col(amount))).alias("min_amount"),
+        F.max(F.col("action") == DELETE).alias("lost"),
     )
-    z = F.lit(0)
-    merged = summary.join(delta, list(group), "full_outer").select(
-        *group,
-        (F.coalesce(F.col("sales"), z) + F.coalesce(F.col("d_sales"), z)).cast("bigint").alias("sales"),
-        (F.coalesce(F.col("quantity"), z) + F.coalesce(F.col("d_quantity"), z)).cast("bigint").alias("quantity"),
-        (F.coalesce(F.col("amount_sum"), z) + F.coalesce(F.col("d_amount_sum"), z)).cast("decimal(22,2)").alias("amount_sum"),
-        (F.coalesce(F.col("amount_n"), z) + F.coalesce(F.col("d_amount_n"), z)).cast("bigint").alias("amount_n"),
-        F.greatest("max_amount", "d_max").alias("max_amount"),
-        F.least("min_amount", "d_min").alias("min_amount"),
-        F.coalesce(F.col("d_deleted"), z).alias("_deleted"),
-    ).where(F.col("sales") > 0)
-    touched = merged.where(F.col("_deleted") == 1).select(*group)
-    recomputed = summarize(state.join(touched, list(group), "left_semi"), group, quantity, amount)
-    kept = merged.where(F.col("_deleted") == 0).drop("_deleted")
-    extremes = recomputed.select(*group, "max_amount", "min_amount")
-    fixed = merged.where(F.col("_deleted") == 1).drop("_deleted", "max_amount", "min_amount").join(extremes, list(group))
-    return kept.unionByName(fixed.select(*kept.columns))
+    # The stored row of each group stands before its new batches; running totals go on from it.
+    stored = summary_at(summary, by).select(*by, batch, *SUMS, "max_amount", "min_amount", F.lit(False).alias("lost"))
+    so_far = Window.partitionBy(*by).orderBy(batch).rowsBetween(Window.unboundedPreceding, 0)
+    rows = per_batch.unionByName(stored).select(
+        *by,
+        batch,
+        *[F.sum(c).over(so_far).alias(c) for c in SUMS],
+        F.max("max_amount").over(so_far).alias("max_amount"),
+        F.min("min_amount").over(so_far).alias("min_amount"),
+        F.max("lost").over(so_far).alias("lost"),
+    )
+    rows = rows if mark is None else rows.where(F.col(batch) > mark)
+    rows = write_table(rows, f"{summary.path}/refreshes/{uuid.uuid4().hex}")
+    lost = rows.where("lost").select(*by, batch)
+    whole = changed(feed.read()).join(lost.select(*by).distinct(), by, "left_semi")
+    again = extremes_at(whole, lost, by, key, batch, amount)
+    mended = rows.where("lost").drop("max_amount", "min_amount").join(again, [*by, batch], "left")
+    rows = rows.where("not lost").unionByName(mended)
+    summary.append(rows.select(*by, batch, *[F.col(name).cast(kind).alias(name) for name, kind in PARTIALS.items()]), upto)
+
+
+def summary_at(summary: BatchLog, group: Sequence[str], upto: int | None = None) -> DataFrame:
+    """The summary after batch ``upto`` (the last one if None); groups without rows are absent."""
+    last = latest_rows(summary.read(upto=upto), group, [F.col(summary.batch).desc()])
+    return last.where("sales > 0")
 
 
 def revenue(summary: DataFrame) -> Column:

@@ -25,6 +25,14 @@ SPEC = RecordSpec((Field("customer_id"), *[Field(c) for c in ATTRIBUTES]))
 INITIAL, UPDATES = "customers/initial", "customers/updates"
 
 
+def parsed_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Every data record of every landed customer file as text fields, with its line and ``reject_reason``."""
+    files = read_table(spark, root, "customer_files").select("file_name", "landed_at", "content")
+    parsed = parse_records(file_lines(files, "content", FORMAT), SPEC, FORMAT)
+    bad_id = ~F.coalesce(F.col("customer_id").rlike(r"^[0-9]{1,18}\z"), F.lit(False))
+    return parsed.withColumn("reject_reason", F.coalesce("reject_reason", F.when(bad_id, F.lit("bad customer_id"))))
+
+
 @dataclass
 class CustomerRefresh:
     """The refreshed dimension, what the update changed, the files refused and the record counts."""
@@ -41,11 +49,7 @@ def refresh_customers(spark: SparkSession, root: str, out: str | None = None) ->
     Within each kind of file, records apply by landing time, file name and line.
     """
     out = out or run_folder(spark, "customer_files")
-    files = read_table(spark, root, "customer_files").select("file_name", "landed_at", "content")
-    parsed = parse_records(file_lines(files, "content", FORMAT), SPEC, FORMAT)
-    bad_id = ~F.coalesce(F.col("customer_id").rlike("^[0-9]{1,18}$"), F.lit(False))
-    reason = F.coalesce("reject_reason", F.when(bad_id, F.lit("bad customer_id")))
-    records = write_table(parsed.withColumn("reject_reason", reason).drop("line"), f"{out}/stg_records")
+    records = write_table(parsed_customers(spark, root).drop("line"), f"{out}/stg_records")
     refused = (
         records.where(F.col("reject_reason").isNotNull())
         .groupBy("file_name")
@@ -87,3 +91,27 @@ def customer_file_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The customer dimension after all landed files, with generated keys and the updates each customer got."""
     refreshed = refresh_customers(spark, root).dimension
     return refreshed.select("customer_key", "customer_id", *ATTRIBUTES, "updates_applied").orderBy("customer_id")
+
+
+# What senders read, for each reason a record is rejected for.
+REASONS = {"wrong field count": "field count", "bad customer_id": "customer_id", "malformed quoting": "quoting"}
+
+
+def customer_file_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Each refused customer file with its number of bad records, the first bad line and why it is bad."""
+    records = parsed_customers(spark, root).select("file_name", "landed_at", "line_no", "line", "reject_reason")
+    reason = F.coalesce(*[F.when(F.col("reject_reason") == k, F.lit(v)) for k, v in REASONS.items()])
+    bad = F.col("reject_reason").isNotNull()
+    first = F.min_by(F.when(bad, F.struct("line_no", "line", reason.alias("reason"))), F.when(bad, F.col("line_no")))
+    files = records.groupBy("file_name", "landed_at").agg(
+        F.count("*").alias("records"), F.count_if(bad).alias("bad_records"), first.alias("first")
+    )
+    return files.where("bad_records > 0").select(
+        "file_name",
+        "landed_at",
+        "records",
+        "bad_records",
+        F.col("first.line_no").cast("bigint").alias("line_no"),
+        F.col("first.line").alias("line_text"),
+        F.col("first.reason").alias("reason"),
+    ).orderBy("file_name")

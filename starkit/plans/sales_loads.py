@@ -11,7 +11,6 @@ batches on the Spark driver.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,13 +18,10 @@ from pyspark.sql import functions as F
 from starkit.functions import dates
 from starkit.operators import history as hist
 from starkit.operators.mutate import delete_where, overlay, restore, update_where
-from starkit.operators.summary import refresh_summary, revenue, summarize
-from starkit.functions.money import exact_ratio
-from starkit.operators.tables import with_scalars
 from starkit.plans import retail_base as rb
-from starkit.plans.sqltext import ratio, with_current
-from starkit.session import VersionedTable, run_folder, storage_root, write_table, write_tables
-from starkit.streaming.merge_stream import read_upsert_table, run_merge_stream
+from starkit.plans.sqltext import with_current
+from starkit.session import VersionedTable, run_folder, write_table, write_tables
+from starkit.streaming.merge_stream import compact_when_grown, read_upsert_table, run_merge_stream, stream_of_table
 from starkit.sources.tables import read_table
 
 KEY, VERSION = "sale_id", "batch_id"
@@ -324,117 +320,6 @@ def sales_status_repair(spark: SparkSession, root: str, out: str | None = None)
     return repaired.orderBy("sale_id")
 
 
-# ---------------------------------------------------------------- summary tables
-
-DAILY_SALES_SUMMARY_REFRESH_SQL = with_current(f"""
-SELECT CAST(sold_at AS DATE) AS sale_date, count(*)::BIGINT AS sales, sum(quantity)::BIGINT AS quantity,
-       CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue,
-       {ratio('sum(total_amount)', 'count(total_amount)', 2, 16)} AS avg_amount,
-       max(total_amount) AS max_amount, min(total_amount) AS min_amount
-FROM cur GROUP BY sale_date ORDER BY sale_date
-""")
-
-
-def _summary_feed(spark: SparkSession, root: str) -> DataFrame:
-    feed = hist.change_feed(_history(spark, root), KEY, VERSION, COMPARED)
-    return feed.withColumn("sale_date", dates.sale_date("sold_at"))
-
-
-def refresh_daily_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Keep the daily summary as a table and refresh it from the change feed.
-
-    The stored summary starts empty; the refresh adds each batch's inserts,
-    subtracts its deletes and recomputes the extremes of the days that lost a
-    row. One refresh call can take one batch's feed or the feed of every
-    batch not yet applied; here it takes all of them at once, which gives the
-    same table as refreshing after each batch.
-    """
-    out = out or run_folder(spark, "daily_sales_summary")
-    table = VersionedTable(spark, out)
-    feed = _summary_feed(spark, root)
-    empty = summarize(feed.limit(0), ["sale_date"], "quantity", "total_amount")
-    stored = table.write(empty, 0)
-    state = rb.current_sales(spark, root).withColumn("sale_date", dates.sale_date("sold_at"))
-    return table.write(refresh_summary(stored, feed, state, ["sale_date"], "quantity", "total_amount"), 1)
-
-
-def daily_sales_summary_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Daily sales summary kept current incrementally; equal to a full recompute."""
-    s = refresh_daily_summary(spark, root)
-    return s.select(
-        "sale_date",
-        "sales",
-        "quantity",
-        revenue(s).alias("revenue"),
-        exact_ratio(revenue(s), "amount_n", 2, 16).alias("avg_amount"),
-        "max_amount",
-        "min_amount",
-    ).orderBy("sale_date")
-
-
-BRANCH_REVENUE_SUMMARY_REFRESH_SQL = with_current("""
-SELECT s.branch_id, b.branch_name, count(*)::BIGINT AS sales, CAST(sum(s.total_amount) AS DECIMAL(22,2)) AS revenue
-FROM cur s JOIN branches b USING (branch_id) GROUP BY s.branch_id, b.branch_name ORDER BY s.branch_id
-""")
-
-
-def branch_revenue_summary_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue per branch kept as a summary table refreshed from the change feed; names joined on read."""
-    out = run_folder(spark, "branch_revenue_summary")
-    table = VersionedTable(spark, out)
-    feed = hist.change_feed(_history(spark, root), KEY, VERSION, COMPARED)
-    stored = table.write(summarize(feed.limit(0), ["branch_id"], "quantity", "total_amount"), 0)
-    state = rb.current_sales(spark, root)
-    s = table.write(refresh_summary(stored, feed, state, ["branch_id"], "quantity", "total_amount"), 1)
-    names = rb.branches(spark, root).select("branch_id", "branch_name")
-    return (
-        s.join(names, "branch_id")
-        .select("branch_id", "branch_name", "sales", revenue(s).alias("revenue"))
-        .orderBy("branch_id")
-    )
-
-
-SALES_SUMMARY_HISTORY_SQL = f"""
-WITH h AS (SELECT DISTINCT sale_id, batch_id, quantity, total_amount, sold_at FROM sales_batches),
-v AS (SELECT *, lead(batch_id) OVER (PARTITION BY sale_id ORDER BY batch_id) AS until FROM h)
-SELECT b.batch_id, CAST(sold_at AS DATE) AS sale_date, count(*)::BIGINT AS sales, sum(quantity)::BIGINT AS quantity,
-       CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue, {ratio('sum(total_amount)', 'count(total_amount)', 2, 16)} AS avg_amount,
-       max(total_amount) AS max_amount, min(total_amount) AS min_amount
-FROM (SELECT DISTINCT batch_id FROM h) b JOIN v ON v.batch_id <= b.batch_id AND (until IS NULL OR until > b.batch_id)
-GROUP BY b.batch_id, sale_date ORDER BY b.batch_id, sale_date
-"""
-
-
-def sales_summary_history(spark: SparkSession, root: str) -> DataFrame:
-    """The daily sales summary as it stood after each load batch.
-
-    A delivery of a sale counts from its batch until the sale's next one.
-    Deliveries are first summed by day and by these two batches; only such sums
-    are repeated for the batches between, so the rows made depend on the numbers
-    of days and batches, not on the sales. All batches' refreshes come from one pass.
-    """
-    rows = hist.deliveries(_history(spark, root), KEY, VERSION, ["quantity", "total_amount", "sold_at"])
-    numbers = _history(spark, root).select(VERSION).distinct()
-    numbers = numbers.withColumn("n", F.row_number().over(Window.orderBy(VERSION)))  # one row per load batch
-    following = Window.partitionBy(KEY).orderBy(VERSION)
-    lasting = rows.withColumn("until", F.lead(VERSION).over(following)).withColumn("sale_date", dates.sale_date("sold_at"))
-    spans = summarize(lasting, ["sale_date", VERSION, "until"], "quantity", "total_amount")
-    until = numbers.select(F.col(VERSION).alias("until"), F.col("n").alias("until_n"))
-    spans = spans.join(numbers, VERSION).join(until, "until", "left").drop(VERSION, "until")
-    last = with_scalars(spans, numbers.agg(F.max("n").alias("last_n")))
-    each = F.explode(F.sequence("n", F.coalesce(F.col("until_n") - 1, "last_n"))).alias("n")
-    daily = last.select("sale_date", each, "sales", "quantity", "amount_sum", "amount_n", "max_amount", "min_amount")
-    sums = daily.groupBy("n", "sale_date").agg(
-        *[F.sum(c).alias(c) for c in ("sales", "quantity", "amount_sum", "amount_n")],
-        F.max("max_amount").alias("max_amount"),
-        F.min("min_amount").alias("min_amount"),
-    )
-    return sums.join(numbers, "n").select(
-        VERSION, "sale_date", "sales", "quantity", revenue(sums).alias("revenue"),
-        exact_ratio(revenue(sums), "amount_n", 2, 16).alias("avg_amount"), "max_amount", "min_amount",
-    ).orderBy(VERSION, "sale_date")
-
-
 # ---------------------------------------------------------------- streaming merge
 
 SALES_STREAM_MERGE_SQL = with_current("""
@@ -443,29 +328,16 @@ FROM cur ORDER BY sale_id
 """)
 
 
-def _file_state(spark: SparkSession, path: str) -> str | None:
-    """Size and time of the last change of a file; None for a folder."""
-    file = spark._jvm.org.apache.hadoop.fs.Path(path)
-    status = file.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(file)
-    return f"{status.getLen()}-{status.getModificationTime()}" if status.isFile() else None
-
-
 def sales_stream_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Read the sales history as a stream and upsert each new set of rows into a persistent table.
 
     The table and the stream's checkpoint lie in ``out``, by default a folder of
     their own for each ``root`` in the shared folder. A later call goes on from
-    the last committed offset and, with no new files, writes nothing.
-
-    A stream never reads a path twice. So where the history is a single file, each
-    state of the file has a table and checkpoint of its own, in a folder below
-    ``out``: a rewritten file is merged anew.
+    the last committed offset and, with no new files, writes nothing. Now and then it
+    stores a snapshot, so that reads needn't go through the whole log.
     """
-    # As a pattern, the path may be one file or a folder of part files; Spark streams a plain path from folders only.
-    source = f"{root.rstrip('/')}/sales_batches.parque[t]"
-    out = out or f"{storage_root(spark)}/starkit/sales_stream/{hashlib.sha1(source.encode()).hexdigest()}"
-    if state := _file_state(spark, f"{root.rstrip('/')}/sales_batches.parquet"):
-        out = f"{out}/file={state}"
+    source, out = stream_of_table(spark, root, "sales_batches", "sales_stream", out)
     run_merge_stream(spark, source, _history(spark, root).schema, f"{out}/table", f"{out}/checkpoint", KEY, VERSION)
+    compact_when_grown(spark, f"{out}/table", KEY, VERSION)
     merged = read_upsert_table(spark, f"{out}/table", KEY, VERSION)
     return merged.select(*TABLE_COLUMNS, F.col(VERSION).alias("last_batch_id")).orderBy("sale_id")

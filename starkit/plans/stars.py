@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkit.functions import dates
 from starkit.operators.calendar import calendar_between, date_span
+from starkit.operators.keys import assign_keys
 from starkit.operators.quality import Rule, check_constraints, row_counts
 from starkit.plans import retail_base as rb
 from starkit.session import run_folder, write_table, write_tables
@@ -133,15 +134,6 @@ class NormalizedStar:
     members: DataFrame
 
 
-def _keyed_level(members: DataFrame, key: str) -> DataFrame:
-    """Number the members of one level in path order.
-
-    Levels are bounded by the reference tables (branches, products) and by
-    the calendar, so one window over a level is small.
-    """
-    return members.withColumn(key, F.row_number().over(Window.orderBy("path")).cast("bigint"))
-
-
 def build_normalized_star(spark: SparkSession, root: str, out: str | None = None) -> NormalizedStar:
     """Write one keyed table per hierarchy level, the leaf-keyed dimensions and the fact."""
     out = out or run_folder(spark, "normalized_star")
@@ -176,7 +168,7 @@ def build_normalized_star(spark: SparkSession, root: str, out: str | None = None
             F.col(parts[-1]).alias(f"{name}_name"),
             (_path(*cols[:-1]) if parent else F.lit(None).cast("string")).alias("_parent_path"),
         ).distinct()
-        keyed = _keyed_level(members, f"{name}_id")
+        keyed = assign_keys(members, ["path"], f"{name}_id")
         if parent:
             up = levels[parent].select(F.col("path").alias("_parent_path"), f"{parent}_id")
             keyed = keyed.join(up, "_parent_path", "left")

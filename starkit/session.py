@@ -48,6 +48,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{storage_root(spark)}/starkit/{job}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at ``path``, in any file system Spark can reach."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(place)
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at a new ``path`` and return it read back.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starkit.operators.keys import assign_keys
@@ -55,6 +55,46 @@ def split_lines(spark: SparkSession, path: str, fmt: CsvFormat) -> DataFrame:
     return lines.where(F.col("line") != "").select("file_name", F.col("_pos").alias("line_no"), "line")
 
 
+def split_records(spark: SparkSession, path: str, fmt: CsvFormat) -> DataFrame:
+    """Data records of every file under ``path`` whose quoted fields may hold line breaks, read by many tasks.
+
+    A line begins a record if an even number of quotes lies before it. Within a split, a
+    running count tells; what earlier splits of the file add is their sum, of one row for
+    each split. Lines of one record are then joined, even if it spans several splits.
+    ``line_no`` is the position of a record's first line, as in :func:`split_lines`.
+    Everything inside quotes stays as it is, carriage returns included.
+    """
+    raw = spark.read.text(path, lineSep="\n").select(
+        F.input_file_name().alias("file_name"),
+        F.input_file_block_start().alias("_block"),
+        F.expr("monotonically_increasing_id() & 8589934591").alias("_row"),
+        F.col("value").alias("line"),
+    )
+    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit(fmt.quote), F.lit("")))
+    raw = write_table(raw.withColumn("_quotes", quotes), run_folder(spark, "csv_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = raw.groupBy("file_name", "_block").agg(F.sum("_quotes").alias("_sum"))
+    splits = splits.select("file_name", "_block", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("file_name", "_block").orderBy("_row")
+    before = F.coalesce(F.sum("_quotes").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    position = F.struct("_block", "_row")
+    lines = raw.withColumn("_inner", before).join(splits, ["file_name", "_block"])
+    lines = lines.withColumn("_start", F.when((F.col("_before") + F.col("_inner")) % 2 == 0, position))
+    # A record that an earlier split began is named by that split's last start.
+    starts = lines.groupBy("file_name", "_block").agg(F.max("_start").alias("_last"))
+    starts = starts.select("file_name", "_block", F.max("_last").over(earlier).alias("_open"))
+    upto = within.rowsBetween(Window.unboundedPreceding, 0)
+    own = F.coalesce(F.max("_start").over(upto), "_open")
+    lines = lines.join(starts, ["file_name", "_block"]).select("file_name", own.alias("line_no"), position.alias("_pos"), "line")
+    pieces = F.transform(F.array_sort(F.collect_list(F.struct("_pos", "line"))), lambda x: x["line"])
+    records = lines.groupBy("file_name", "line_no").agg(F.array_join(pieces, "\n").alias("line"))
+    if fmt.header:
+        heads = records.groupBy("file_name").agg(F.min("line_no").alias("_head"))
+        records = records.join(heads, "file_name").where(F.col("line_no") != F.col("_head"))
+    records = records.select("file_name", "line_no", F.regexp_replace("line", r"\r\z", "").alias("line"))
+    return records.where(F.col("line") != "")
+
+
 def landed_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under ``path``: ``file_name`` and whole-text ``content``."""
     return spark.read.text(path, wholetext=True).select(
@@ -88,13 +128,14 @@ def load_csv(
     twice. ``rows`` holds the good records with ``file_name`` and
     ``line_no``; ``rejects`` the bad ones with the line and the reason. With
     ``on_error="abort"`` a single bad record raises :class:`LoadRefused`.
-    Files are read by splittable line reads (:func:`split_lines`);
-    ``whole_files=True`` (implied by ``fmt.multiline``, since a quoted line
-    break may cross a split) reads each file as one text instead, which gives
-    true line numbers but puts a whole file in one task.
+    Files are read by splittable line reads (:func:`split_lines`, or with
+    ``fmt.multiline`` :func:`split_records`); ``whole_files=True`` reads each file
+    as one text instead, which gives true line numbers but puts a whole file in one task.
     """
-    if whole_files or fmt.multiline:
+    if whole_files:
         lines = file_lines(landed_files(spark, path), "content", fmt)
+    elif fmt.multiline:
+        lines = split_records(spark, path, fmt)
     else:
         lines = split_lines(spark, path, fmt)
     parsed = write_table(parse_records(lines, spec, fmt), run_folder(spark, "csv_load"))

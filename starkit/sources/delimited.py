@@ -33,7 +33,7 @@ class CsvFormat:
     header: bool = True
     quote: str = '"'
     null_if: tuple[str, ...] = ("NULL", "null", "")
-    # Quoted fields may hold line breaks (files are then read whole).
+    # Quoted fields may hold line breaks.
     multiline: bool = False
 
 
@@ -72,7 +72,7 @@ def file_lines(files: DataFrame, content: str, fmt: CsvFormat) -> DataFrame:
     lines = lines.select(
         *keep,
         (F.col("_pos") + 1).alias("line_no"),
-        F.regexp_replace("_raw", "\r$", "").alias("line"),
+        F.regexp_replace("_raw", r"\r\z", "").alias("line"),
     )
     if fmt.multiline:
         quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit(fmt.quote), F.lit("")))
@@ -164,9 +164,10 @@ def parse_records(lines: DataFrame, spec: RecordSpec, fmt: CsvFormat) -> DataFra
     return df.select(*keep, *typed, reason.alias("reject_reason"), "line")
 
 
-_WHOLE = r"^[+-]?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_MONEY = r"^[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
+# \z is the very end; $ would also match before a last line end.
+_WHOLE = r"^[+-]?[0-9]+\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_MONEY = r"^[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})\z"
 
 
 def _convert(text: Column, type_: str) -> tuple[Column, Column]:
@@ -180,6 +181,9 @@ def _convert(text: Column, type_: str) -> tuple[Column, Column]:
     if t == "date":
         v = F.when(text.rlike(_DATE), F.try_to_date(text, "yyyy-MM-dd"))
         return v, v.isNotNull()
+    if t.startswith("timestamp"):
+        v = text.try_cast(t)
+        return v, v.isNotNull()
     if t.startswith("decimal"):
         v = F.when(text.rlike(_MONEY), text.try_cast(t))
         return v, v.isNotNull()

@@ -24,19 +24,22 @@ arrived, not with the table.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starkit.operators.latest import latest_by
+from starkit.session import path_exists, storage_root
 
 
-def _writer(table: str, key: str, version: str, columns: Sequence[str]):
+def _writer(table: str, key: str, version: str, columns: Sequence[str], prepare: Callable[[DataFrame], DataFrame] | None):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = latest_by(batch.select(*columns).distinct(), key, version)
+        rows = prepare(batch) if prepare else batch
+        rows = latest_by(rows.select(*columns).distinct(), key, version)
         rows.write.mode("errorifexists").parquet(f"{table}/log/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     return write_batch
@@ -53,9 +56,12 @@ def run_merge_stream(
     columns: Sequence[str] | None = None,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Process every file that arrived in the ``source`` folder since the last run, then stop.
 
+    ``prepare`` turns the rows that arrive into those that the table keeps, which
+    ``columns`` then names.
     ``file_glob`` picks the table's files when the landing folder holds other
     files too (for example ``"sales_batches*.parquet"``).
     """
@@ -67,7 +73,7 @@ def run_merge_stream(
     stream = reader.parquet(source)
     cols = list(columns or schema.fieldNames())
     query = (
-        stream.writeStream.foreachBatch(_writer(table, key, version, cols))
+        stream.writeStream.foreachBatch(_writer(table, key, version, cols, prepare))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -77,15 +83,26 @@ def run_merge_stream(
         raise query.exception()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(folder)
+def stream_of_table(spark: SparkSession, root: str, name: str, job: str, out: str | None = None) -> tuple[str, str]:
+    """Where the table ``name`` under ``root`` is streamed from, and the folder in which ``job`` keeps its state.
+
+    The folder is ``out``, by default one for each ``root`` in the shared folder. A
+    stream never reads a path twice. So where the table is a single file, each state of
+    the file has a folder of its own below: a rewritten file is read anew.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    # As a pattern, the path may be one file or a folder of part files; Spark streams a plain path from folders only.
+    source = f"{path[:-1]}[{path[-1]}]"
+    out = out or f"{storage_root(spark)}/starkit/{job}/{hashlib.sha1(source.encode()).hexdigest()}"
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = file.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(file)
+    return source, f"{out}/file={status.getLen()}-{status.getModificationTime()}" if status.isFile() else out
 
 
 def _logged(spark: SparkSession, table: str) -> DataFrame:
     """Rows to resolve: the newest snapshot, if any, and the micro-batches after it."""
     log = spark.read.option("basePath", f"{table}/log").parquet(f"{table}/log/batch=*/attempt=*").drop("attempt")
-    if not _exists(spark, f"{table}/snapshots"):
+    if not path_exists(spark, f"{table}/snapshots"):
         return log
     snapshots = spark.read.parquet(f"{table}/snapshots")
     upto = snapshots.agg(F.max("upto")).first()[0]
@@ -105,3 +122,13 @@ def compact(spark: SparkSession, table: str, key: str, version: str) -> None:
     """
     upto = _logged(spark, table).agg(F.max("batch")).first()[0]
     read_upsert_table(spark, table, key, version).write.mode("errorifexists").parquet(f"{table}/snapshots/upto={upto}")
+
+
+def compact_when_grown(spark: SparkSession, table: str, key: str, version: str, micro_batches: int = 7) -> None:
+    """Write a snapshot once the log has grown by ``micro_batches`` since the last one: weekly, with daily runs."""
+    logged = spark.read.option("basePath", f"{table}/log").parquet(f"{table}/log/batch=*/attempt=*").select("batch").distinct()
+    snapshots = f"{table}/snapshots"
+    if path_exists(spark, snapshots):
+        logged = logged.where(F.col("batch") > spark.read.parquet(snapshots).agg(F.max("upto")).first()[0])
+    if logged.count() >= micro_batches:
+        compact(spark, table, key, version)

@@ -119,3 +119,27 @@ def test_fields_of_any_length_and_many_quotes(spark):
     out = load_csv(spark, _folder(lines), SPEC, CsvFormat())
     assert sorted((r.k, r.v) for r in out.rows.collect()) == [(1, long), (2, quotes)]
     assert out.rejects.count() == 2
+
+
+def test_a_stray_line_end_is_not_part_of_a_number(spark):
+    """Fields and records that end with a carriage return too many, in files read whole."""
+    rows = ["1,a,1.00", '"2\r",b,2.00', "3,c,3.00\r", '4,d,"4.00\r"']
+    loaded = load_csv(spark, _folder(rows, crlf=True), SPEC, whole_files=True)
+    assert [r.k for r in loaded.rows.collect()] == [1]
+    assert sorted(r.reject_reason for r in loaded.rejects.collect()) == ["bad k", "bad m", "bad m"]
+
+
+def test_quoted_line_breaks_are_read_by_many_tasks(spark):
+    """Records far longer than a split, and splits that begin inside quotes, give the same rows as whole files."""
+    texts = [("x" * n + '\n"",,\r\n') * 3 for n in (1, 40, 700, 3)] + ["plain", "\n\n\n"]
+    folder = _folder([f'{i},"{t}",{i}.00' for i, t in enumerate(texts * 5)])
+    whole = load_csv(spark, folder, SPEC, CsvFormat(multiline=True)).rows.select("k", "v", "m").collect()
+    assert sorted(whole) == [(i, t.replace('""', '"'), D(i)) for i, t in enumerate(texts * 5)]
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        split = load_csv(spark, folder, SPEC, CsvFormat(multiline=True)).rows
+        assert sorted(split.select("k", "v", "m").collect()) == sorted(whole)
+        assert split.select("line_no._block").distinct().count() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)

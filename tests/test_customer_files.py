@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 import re
 
-from starkit.plans.customer_files import ATTRIBUTES, refresh_customers
+from starkit.plans.customer_files import ATTRIBUTES, customer_file_rejects, refresh_customers
 
 
 def _records(content):
@@ -43,3 +43,17 @@ def test_refresh_equals_a_plain_load(spark, root):
     counts = found.counts.first()
     assert (counts.customers_loaded, counts.update_records_received) == (len(expected), received)
     assert all(r.old != r.new for r in found.changes.collect())
+
+
+def test_rejects_name_the_first_bad_line(spark, root):
+    expected = set()
+    for file in spark.read.parquet(f"{root}/customer_files.parquet").collect():
+        records = list(_records(file.content))
+        bad = [fields for fields, good in records if not good]
+        if bad:
+            lines = file.content.split("\n")
+            good_line = lambda line: all(good for _, good in _records("header\n" + line))
+            at = next(n for n, line in enumerate(lines) if n and not good_line(line))
+            reason = "customer_id" if len(bad[0]) == 6 else "field count"
+            expected.add((file.file_name, file.landed_at, len(records), len(bad), at + 1, lines[at].removesuffix("\r"), reason))
+    assert {tuple(r) for r in customer_file_rejects(spark, root).collect()} == expected and expected

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from starkit.plans import customer_behavior as cb
 from starkit.plans import customers as cu
 from tests.conftest import rows_equal
 
@@ -20,6 +21,7 @@ CASES = {
     "customer_hybrid_history": (cu.customer_hybrid_history, cu.CUSTOMER_HYBRID_HISTORY_SQL, True),
     "customer_current_versions": (cu.customer_current_versions, cu.CUSTOMER_CURRENT_VERSIONS_SQL, True),
     "customer_as_of": (cu.customer_as_of, cu.CUSTOMER_AS_OF_SQL, True),
+    "membership_census": (cb.membership_census, cb.MEMBERSHIP_CENSUS_SQL, True),
     "audit_scd_counts": (cu.audit_scd_counts, cu.AUDIT_SCD_COUNTS_SQL, False),
 }
 

@@ -10,6 +10,7 @@ import pytest
 
 from starkit.plans import billing as bl
 from starkit.plans import healthcare as hc
+from starkit.plans import hospital_flow as hf
 from tests.conftest import rows_equal
 
 CASES = {
@@ -24,6 +25,8 @@ CASES = {
     "patient_dimension_load": (hc.patient_dimension_load, hc.PATIENT_DIMENSION_LOAD_SQL, True),
     "healthcare_admissions_build": (hc.healthcare_admissions_build, hc.HEALTHCARE_ADMISSIONS_BUILD_SQL, False),
     "landing_inventory": (bl.landing_inventory, bl.LANDING_INVENTORY_SQL, True),
+    "hospital_daily_census": (hf.hospital_daily_census, hf.HOSPITAL_DAILY_CENSUS_SQL, True),
+    "hospital_readmissions": (hf.hospital_readmissions, hf.HOSPITAL_READMISSIONS_SQL, True),
     "admissions_dropped": (hc.admissions_dropped, hc.ADMISSIONS_DROPPED_SQL, True),
 }
 

@@ -48,7 +48,9 @@ def test_ranks_when_every_value_is_null(spark):
 def test_windows_over_ranges_shuffle_once(spark):
     df = with_row_number(_frame(spark, 50, 1), [F.col("id").asc()], "k", parts=4)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("hashpartitioning") == 0, plan
+    # The stored ranges aren't shuffled again; what is exchanged are their counts, one row for each.
+    assert "REPARTITION" not in plan, plan
+    assert plan.count("hashpartitioning") == plan.count("partial_count") == 1, plan
 
 
 @pytest.mark.parametrize("parts", [1, 4, 16])

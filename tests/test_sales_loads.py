@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from starkit.plans import customer_behavior as cb
+from starkit.plans import customer_reach, month_end
 from starkit.plans import sales_loads as sl
+from starkit.plans import sales_summaries as ss
 from tests.conftest import rows_equal
 
 CASES = {
@@ -17,8 +20,12 @@ CASES = {
     "cancelled_sales_purge": (sl.cancelled_sales_purge, sl.CANCELLED_SALES_PURGE_SQL, True),
     "restore_deleted_sales": (sl.restore_deleted_sales, sl.RESTORE_DELETED_SALES_SQL, True),
     "sales_what_if_copy": (sl.sales_what_if_copy, sl.SALES_WHAT_IF_COPY_SQL, True),
-    "daily_sales_summary_refresh": (sl.daily_sales_summary_refresh, sl.DAILY_SALES_SUMMARY_REFRESH_SQL, True),
-    "branch_revenue_summary_refresh": (sl.branch_revenue_summary_refresh, sl.BRANCH_REVENUE_SUMMARY_REFRESH_SQL, True),
+    "daily_sales_summary_refresh": (ss.daily_sales_summary_refresh, ss.DAILY_SALES_SUMMARY_REFRESH_SQL, True),
+    "branch_revenue_summary_refresh": (ss.branch_revenue_summary_refresh, ss.BRANCH_REVENUE_SUMMARY_REFRESH_SQL, True),
+    "sales_summary_history": (ss.sales_summary_history, ss.SALES_SUMMARY_HISTORY_SQL, True),
+    "month_end_close": (month_end.month_end_close, month_end.MONTH_END_CLOSE_SQL, True),
+    "customer_reach": (customer_reach.customer_reach, customer_reach.CUSTOMER_REACH_SQL, True),
+    "customer_recent_spend": (cb.customer_recent_spend, cb.CUSTOMER_RECENT_SPEND_SQL, True),
     "sales_stream_merge": (sl.sales_stream_merge, sl.SALES_STREAM_MERGE_SQL, True),
 }
 
