@@ -40,6 +40,8 @@ NEAR_WORDS = 5
 SECOND_PERSON = frozenset(
     "you your yours yourself u ur du dich dir dein deine ihr euch euer tu te toi ton ta vous votre vos ti tú tus usted ustedes vosotros".split()
 )
+#: What the parts of the labelled texts are for.
+LEXICON, TREES, CALIBRATION = 0, 1, 2
 FEATURES = [
     "log_words", "hit_density", "weight_density", "log_hits", "distinct_hits", "strongest", "near_second_person",
     "capitals", "exclamations", "disguised",
@@ -157,27 +159,27 @@ class ToxicityModel:
     def __init__(self, labelled: DataFrame, seed: int = 7):
         """Fit on at most TRAINING_ROWS labelled rows, given as a stored table.
 
-        Three quarters fit the trees, the rest the calibration. Without both kinds of
-        documents every text gets the share of toxic ones as its score.
+        Half of the texts fit the lexicon, a quarter the trees, and the
+        last quarter the calibration: on texts that it was fitted on, each looks better than it is.
+        Copies of a text go together. Where one of these parts lacks a kind of documents,
+        as with very few different texts, every text gets the share of toxic ones as its score.
         """
-        known = labelled.groupBy("toxic").count().collect()
-        n_toxic = sum(r["count"] for r in known if r["toxic"] == 1)
-        self.share = n_toxic / max(1, sum(r["count"] for r in known))
+        quarter = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(4))
+        labelled = labelled.withColumn("part", F.when(quarter < 2, LEXICON).when(quarter < 3, TREES).otherwise(CALIBRATION))
+        known = {(r["part"], r["toxic"]): r["count"] for r in labelled.groupBy("part", "toxic").count().collect()}
+        self.share = sum(n for (_, toxic), n in known.items() if toxic == 1) / max(1, sum(known.values()))
         self.model = None
-        if min(n_toxic, sum(r["count"] for r in known) - n_toxic) < 4:
+        if len(known) < 6:
             return
-        # The lexicon comes from one half and the trees from another: on its own half, any lexicon looks perfect.
-        part = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(4))
-        labelled = labelled.withColumn("part", part)
-        self.lexicon = learn_lexicon(labelled.filter("part < 2"))
+        self.lexicon = learn_lexicon(labelled.filter(F.col("part") == LEXICON))
         described = describe(labelled.select("toxic", "part", "text"), self.lexicon)
         described = write_table(described.repartition(4), run_folder(labelled.sparkSession, "toxicity_training"))
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
         weighted = vectors.transform(described)
         trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.2, minInstancesPerNode=3, seed=seed)
-        trees = trees.fit(weighted.filter("part >= 2"))
+        trees = trees.fit(weighted.filter(F.col("part") == TREES))
         self.trees = PipelineModel([vectors, trees])
-        raw = self._raw(described)
+        raw = self._raw(described.filter(F.col("part") == CALIBRATION))
         self.model = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="score").fit(raw)
 
     def _raw(self, described: DataFrame) -> DataFrame:

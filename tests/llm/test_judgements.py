@@ -101,6 +101,14 @@ def test_toxicity_on_documents_held_back(documents, odd_rows):
     assert {r.score for r in unlabelled.score(documents(odd_rows)).collect()} == {0.0}
 
 
+@pytest.mark.parametrize("n_texts", [1, 2, 5, 60])
+def test_toxicity_learns_from_repeated_texts(spark, documents, odd_rows, n_texts):
+    """Few different labelled texts, each many times: a defined score, never a failure."""
+    labelled = spark.createDataFrame([(f"text {i % n_texts} blorphead", i % n_texts % 2) for i in range(120)], "text string, toxic int")
+    found = ToxicityModel(write_table(labelled, run_folder(spark, "test_toxicity"))).score(documents(odd_rows)).collect()
+    assert len(found) == len(odd_rows) and all(0 <= r.score <= 1 for r in found)
+
+
 def test_languages_on_documents_held_back(spark, documents, odd_rows):
     rng = random.Random(5)
     # Syllables made up for the test, some shared by two languages.
