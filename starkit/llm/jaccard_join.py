@@ -5,6 +5,9 @@ split by a sampled shingle they share, and large buckets again by further ones,
 until a bucket is small enough to compare all of it. Runs repeat until similar
 sets have met with the wanted probability. Buckets that stay large, as those of
 thousands of near copies do, are compared block by block in many tasks.
+
+Most sets that meet share little else. The sets of a bucket are therefore compared by
+size and sampled shingles first, and only those with a likely partner in full.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkit.llm.arrow_tasks import give_back_memory
@@ -28,6 +31,8 @@ from starkit.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
+#: Chance that two similar sets share so few samples that they aren't compared in full.
+MISSED = 1e-4
 #: Times a bucket is split before its sets are compared whatever their number.
 DEPTH = 3
 #: Sets, and shingles, compared at once; larger buckets are cut into blocks.
@@ -41,6 +46,16 @@ def runs_needed(similarity: float, recall: float, depth: int = DEPTH) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**depth))
 
 
+def samples_to_share(similarity: float, samples: int, missed: float = MISSED) -> int:
+    """Samples that two sets of this similarity share at least, but for a chance of ``missed``."""
+    below = 0.0
+    for shared in range(samples + 1):
+        below += math.comb(samples, shared) * similarity**shared * (1 - similarity) ** (samples - shared)
+        if below > missed:
+            return shared
+    return samples
+
+
 def shingle_table(docs: DataFrame, id_column: str, text_column: str, width: int, samples: int) -> DataFrame:
     """One row per document with its shingles and samples, numbered by ``row_id`` and stored."""
 
@@ -91,7 +106,7 @@ def candidate_groups(sets: DataFrame, runs: int, depth: int) -> DataFrame:
         buckets = paths.groupBy("bucket").agg(
             F.count("*").alias("n"),
             F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members"),
-            F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).alias("blocks"),
+            _blocks().alias("blocks"),
         )
         buckets = write_table(buckets.filter("n > 1"), f"{folder}/{level}-buckets")
         ready = buckets if level == depth else buckets.filter("blocks = 1")
@@ -104,25 +119,74 @@ def candidate_groups(sets: DataFrame, runs: int, depth: int) -> DataFrame:
     return done
 
 
-def compare_groups(groups: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
-    """Compare the sets of each group; return (id, root, links) per set and pair of blocks.
+def _in_blocks(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of ``sets`` (id, ...) for each two blocks of each group, side by side.
 
-    ``groups`` has (bucket, id, blocks), ``shingles`` (id, weight, shingles). ``root`` is the
-    smallest id that links lead to within the blocks, ``links`` the weight of the similar
-    sets in the other block. Pairs stay inside the task. A group of b blocks sends each
-    set to b tasks, so rows grow with the sets times the blocks.
+    ``groups`` has (bucket, id, blocks). A group of b blocks sends each set to b tasks,
+    so rows grow with the sets times the blocks.
     """
     block = F.pmod(F.xxhash64("id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     cut = groups.select("bucket", "id", block.alias("block"), other.alias("other")).select(
         "bucket",
-        "id",
-        "block",
         F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"),
+        "block",
+        "id",
     )
     key = ["bucket", "low", "high"]
-    ordered = cut.join(shingles, "id").repartition(*key).sortWithinPartitions(*key)
+    ordered = cut.join(sets, "id").repartition(*key).sortWithinPartitions(*key)
+    return ordered.select(*cut.columns, *[c for c in sets.columns if c != "id"])
+
+
+def likely_groups(groups: DataFrame, sets: DataFrame, similarity: float, samples: int) -> DataFrame:
+    """Return ``groups`` (bucket, id, blocks) without the sets that have no likely partner in them.
+
+    ``sets`` has (id, size, samples). Similar sets differ little in size and share most samples.
+    A group whose members all lie in one other group is left out too.
+    """
+    least = samples_to_share(similarity, samples)
+
+    def partners(batches):
+        for group in _groups(batches):
+            sizes = group["size"].to_numpy()
+            chosen = group["samples"].combine_chunks().flatten().to_numpy().reshape(len(sizes), samples)
+            shared = np.zeros((len(sizes), len(sizes)), dtype=np.int16)
+            for sample in chosen.T:
+                shared += sample[:, None] == sample[None, :]
+            likely = (shared >= least) & (sizes[:, None] >= similarity * sizes[None, :] - 1e-6)
+            likely &= likely.T
+            np.fill_diagonal(likely, False)
+            yield pa.RecordBatch.from_arrays(
+                [group[c].combine_chunks().filter(pa.array(likely.any(axis=1))) for c in ("bucket", "id", "size")],
+                ["bucket", "id", "size"],
+            )
+        give_back_memory()
+
+    folder = run_folder(groups.sparkSession, "likely_groups")
+    likely = _in_blocks(groups, sets).mapInArrow(partners, "bucket long, id long, size int").distinct()
+    likely = write_table(likely, f"{folder}/members")
+    numbers = likely.groupBy("bucket").agg(F.count("*").alias("n"), _blocks().alias("blocks"))
+    members = write_table(likely.join(numbers, "bucket"), f"{folder}/numbered")
+    # Near copies share many buckets. Where all members of one have the same largest bucket, that one has all its pairs.
+    largest = members.groupBy("id").agg(F.max(F.struct("n", "bucket"))["bucket"].alias("largest"))
+    ends = members.join(largest, "id").groupBy("bucket").agg(F.min("largest").alias("low"), F.max("largest").alias("high"))
+    own = ends.filter("low <> high or low = bucket").select("bucket")
+    return members.join(own, "bucket", "left_semi").select("bucket", "id", "blocks")
+
+
+def _blocks() -> Column:
+    """Blocks for a group of rows with a ``size``."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES))
+
+
+def compare_groups(groups: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """Compare the sets of each group; return (id, root, links) per set and pair of blocks.
+
+    ``groups`` has (bucket, id, blocks), ``shingles`` (id, weight, shingles). ``root`` is the
+    smallest id that links lead to within the blocks, ``links`` the weight of the similar
+    sets in the other block. Pairs stay inside the task.
+    """
 
     def compare(batches):
         for group in _groups(batches):
@@ -141,7 +205,7 @@ def compare_groups(groups: DataFrame, shingles: DataFrame, similarity: float) ->
                 )
         give_back_memory()
 
-    return ordered.select(*key, "block", "id", "weight", "shingles").mapInArrow(compare, "id long, root long, links long")
+    return _in_blocks(groups, shingles).mapInArrow(compare, "id long, root long, links long")
 
 
 def _groups(batches):
@@ -219,9 +283,10 @@ def near_duplicates(
     classes = write_table(classes, f"{folder}/sets")
     weights = classes.drop("set_hash")
     ids = table.withColumnRenamed("row_id", "id")
-    groups = candidate_groups(weights.join(ids.select("id", "size", "samples"), "id"), runs, DEPTH)
+    sampled = write_table(weights.join(ids.select("id", "size", "samples"), "id").drop("weight"), f"{folder}/samples")
+    groups = likely_groups(candidate_groups(sampled, runs, DEPTH), sampled, similarity, runs * DEPTH)
     groups = write_table(groups, f"{folder}/groups")
-    # Most sets share no bucket with another; the others' shingles are stored once for both comparisons.
+    # Few sets have a likely partner; their shingles are stored once for both comparisons.
     candidates = groups.select("id").distinct().join(weights, "id")
     sets = ids.select("id", "size", "shingles").join(candidates.hint("merge"), "id")  # one plan at every size
     sets = write_table(sets, f"{folder}/candidates")
@@ -231,8 +296,7 @@ def near_duplicates(
     named = classes.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     if count_links:
         members = components.join(sets.select("id", "size"), "id")
-        blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).alias("blocks")
-        groups = members.join(members.groupBy("component").agg(blocks), "component")
+        groups = members.join(members.groupBy("component").agg(_blocks().alias("blocks")), "component")
         groups = groups.select(F.col("component").alias("bucket"), "id", "blocks")
         compared = compare_groups(groups, sets.drop("size"), similarity)
         named = named.join(compared.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
