@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from starkit.functions import dates
 from starkit.operators import history as hist
-from starkit.operators.mutate import delete_where, overlay, restore, update_where
+from starkit.operators.mutate import delete_where, restore, update_where
+from starkit.operators.table_copy import TableCopy
 from starkit.plans import retail_base as rb
 from starkit.plans.sqltext import with_current
 from starkit.session import VersionedTable, run_folder, write_table, write_tables
@@ -271,9 +272,8 @@ def sales_what_if_copy(spark: SparkSession, root: str, base_upto: int = 20260331
                        apply_to: int = 20260430) -> DataFrame:
     """A what-if copy that takes April's batches while the base table stays as it was.
 
-    The base is written once; the copy is the base overlaid with the latest
-    April row of each changed sale and written beside it. Both are then
-    summarized per branch.
+    The copy stores only the latest April row of each changed sale, and reads all
+    others from the base. Both are then summarized per branch.
     """
     history = _history(spark, root)
     out = run_folder(spark, "sales_what_if")
@@ -282,14 +282,15 @@ def sales_what_if_copy(spark: SparkSession, root: str, base_upto: int = 20260331
         f"{out}/base",
     )
     april = hist.state_as_of(history, KEY, VERSION, F.col(VERSION).between(apply_from, apply_to))
-    copy = write_table(overlay(base, april.select(*base.columns), [KEY]), f"{out}/copy")
+    copy = TableCopy(base, f"{out}/copy", [KEY])
+    copy.upsert(april)
 
     def per_branch(df: DataFrame, label: str) -> DataFrame:
         return df.groupBy("branch_id").agg(
             F.count(F.lit(1)).alias("sales"), F.sum("total_amount").cast("decimal(22,2)").alias("revenue")
         ).select(F.lit(label).alias("table_copy"), "branch_id", "sales", "revenue")
 
-    return per_branch(base, "base").unionByName(per_branch(copy, "copy")).orderBy("table_copy", "branch_id")
+    return per_branch(base, "base").unionByName(per_branch(copy.read(), "copy")).orderBy("table_copy", "branch_id")
 
 
 STATUSES = ["COMPLETED", "PENDING", "CANCELLED", "RETURNED"]
