@@ -21,8 +21,7 @@ from starkit.llm.subwords import slices
 from starkit.session import run_folder, write_table
 from starkit.sources.tables import read_table
 
-#: Documents of each language that the classifiers are fitted on, at most. Up to 1,000, Spark drops the others
-#: before it brings a language together, so a frequent language is no large task.
+#: Documents of each language that the classifiers are fitted on, at most.
 TRAINING_ROWS = 1_000
 #: N-gram lengths in bytes; n-grams share this many slots by hash.
 LENGTHS = (2, 3, 4, 5)
@@ -195,9 +194,12 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def labelled_sample(docs: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
     """Stored (lang, text) of at most ``rows`` documents of each language that aren't held out, chosen by a hash."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    usable = docs.filter(F.col("lang").isNotNull() & ~held_out()).select("doc_id", "lang")
-    chosen = usable.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= rows).select("doc_id", "lang").distinct()
+    usable = docs.filter(F.col("lang").isNotNull() & ~held_out()).select("doc_id", "lang", F.xxhash64("doc_id").alias("h"))
+    # The smallest hashes are chosen. About twice as many as needed are brought together, however frequent a language is.
+    known = usable.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("known"))
+    near = usable.join(known, "lang").filter(F.col("h") / 2.0**64 + 0.5 <= 2.0 * (rows + 50) / F.col("known"))
+    order = Window.partitionBy("lang").orderBy("h", "doc_id")
+    chosen = near.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= rows).select("doc_id", "lang").distinct()
     # Some thousand ids of each language.
     sample = docs.filter("text is not null").join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "text")
     return write_table(sample, run_folder(docs.sparkSession, "language_sample"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import time
 import zlib
 from bisect import bisect_left, bisect_right
 
@@ -24,8 +25,9 @@ from starkit.sources.tables import read_table
 
 #: Pages with equal content of at least this many bytes are stored once.
 REVISIT_BYTES = 1000
-#: Records of one archive file, at most.
+#: Records of one archive file, at most. Larger pages get a file each, so that no file outgrows a reader.
 ARCHIVE_RECORDS = 2_000
+LARGE_PAGE_BYTES = 1 << 18
 #: Captures of one index block.
 BLOCK_LINES = 3_000
 
@@ -51,7 +53,7 @@ def _record(page_id: Column, url: Column, payload: Column, digest: Column, origi
     headers = [
         ("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         ("WARC-Record-ID", name(page_id)),
-        ("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        ("WARC-Date", F.lit(time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()))),
         ("WARC-Target-URI", clean_url),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), digest)),
         ("WARC-Profile", F.when(revisit, _REVISIT_PROFILE)),
@@ -86,9 +88,12 @@ def write_archives(pages: DataFrame, path: str) -> None:
         shared, (F.col("digest") == F.col("of_digest")), "left"
     )
     original = F.when(~F.col("original").eqNullSafe(F.col("page_id")), F.col("original"))
-    records = stored.select(_record(F.col("page_id"), F.col("url"), F.col("payload"), F.col("digest"), original))
-    # A record ends with two line ends, which the text writer puts after each row.
-    records.write.mode("errorifexists").option("lineSep", _END + _END).option("maxRecordsPerFile", ARCHIVE_RECORDS).text(path)
+    record = _record(F.col("page_id"), F.col("url"), F.col("payload"), F.col("digest"), original)
+    is_large = (F.octet_length("payload") > LARGE_PAGE_BYTES) & original.isNull()
+    for rows, per_file, mode in ((~is_large, ARCHIVE_RECORDS, "errorifexists"), (is_large, 1, "append")):
+        # A record ends with two line ends, which the text writer puts after each row.
+        files = stored.filter(rows).select(record).write.mode(mode).option("lineSep", _END + _END)
+        files.option("maxRecordsPerFile", per_file).text(path)
 
 
 def url_key(url: str) -> str:

@@ -6,14 +6,15 @@ import hashlib
 import random
 import re
 from collections import Counter
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from starkit.llm.language_id import UNDETERMINED, codewords, fit_languages, identify
+from starkit.llm.language_id import UNDETERMINED, codewords, fit_languages, held_out, identify, labelled_sample
 from starkit.llm.quality_rules import MEASURES, N_RULES, fit_votes, keep_good_documents, measure, score_measured
 from starkit.llm.toxicity import ToxicityModel
-from starkit.llm.warc import CaptureIndex, index_archives, read_captures, url_key, write_archives
+from starkit.llm.warc import LARGE_PAGE_BYTES, CaptureIndex, index_archives, read_captures, url_key, write_archives
 from starkit.session import run_folder, write_table
 
 
@@ -126,6 +127,18 @@ def test_languages_on_documents_held_back(spark, documents, odd_rows):
     assert {r.lang_pred for r in identify(documents(odd_rows), None).collect()} == {UNDETERMINED}
 
 
+def test_language_sample_is_bounded_for_frequent_languages_only(spark):
+    rows = [(i % 4_000, "often" if i % 4_000 > 60 else "rare", "some text") for i in range(5_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    usable = docs.filter(~held_out())
+    sample = labelled_sample(docs.repartition(5), rows=200)
+    found = {r["lang"]: r["count"] for r in sample.groupBy("lang").count().collect()}
+    assert found["rare"] == usable.filter("lang = 'rare'").count()
+    # The 200 ids with the smallest hashes, some of which have two rows.
+    smallest = usable.filter("lang = 'often'").groupBy("doc_id").count().orderBy(F.xxhash64("doc_id")).limit(200)
+    assert 200 <= found["often"] <= sum(r["count"] for r in smallest.collect())
+
+
 @pytest.mark.parametrize("n", [1, 2, 4, 12])
 def test_codewords_differ(n):
     assert len({tuple(row) for row in codewords(n)}) == n
@@ -158,6 +171,24 @@ def test_archives_round_trip(spark):
     assert read_captures(spark, f"{folder}/none_index").count() == 0
 
 
+def test_large_pages_have_archives_of_their_own(spark):
+    large = "x" * (LARGE_PAGE_BYTES + 1)
+    pages = [(1, large), (2, large), (3, large + "y"), (4, "small"), (5, "small too")]
+    folder = run_folder(spark, "test_large_pages")
+    table = spark.createDataFrame([(i, f"http://a.org/{i}", t) for i, t in pages], "page_id long, url string, html string")
+    before = datetime.now(timezone.utc).replace(microsecond=0)
+    write_archives(table.coalesce(1), f"{folder}/archives")
+    index_archives(spark, f"{folder}/archives", f"{folder}/index")
+    captures = read_captures(spark, f"{folder}/index")
+    files = {r.page_id: r.file for r in captures.collect()}
+    assert files[1] == files[4] == files[5]  # the first refers to the second, and is small itself
+    assert len({files[2], files[3], files[4]}) == 3
+    index = CaptureIndex(spark, f"{folder}/index")
+    record = index.record(index.find("http://a.org/4")[0]).decode()
+    date = datetime.strptime(record.split("WARC-Date: ")[1][:20], "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=timezone.utc)
+    assert before <= date <= datetime.now(timezone.utc)
+
+
 def test_url_keys_put_a_site_together():
     assert url_key("http://www.A.org:8080/b?c") == "org,a,www:8080)/b?c"
     assert url_key("https://a.org") == "org,a)/"
