@@ -34,6 +34,7 @@ def asof_join(
     salt_by: Sequence[str],
     rows_per_task: int = 1_000_000,
     pick: str | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Left rows with the ``right_columns`` of their key's right row in force at ``left_time``.
 
@@ -43,12 +44,13 @@ def asof_join(
     with the greatest ``pick`` column wins (by default the latest in time).
     Left rows with no right row in force get NULLs. ``salt_by`` names left
     columns whose hash spreads a hot key's left rows; it must be
-    deterministic (e.g. the left row's own id).
+    deterministic (e.g. the left row's own id). ``counted`` may name a table that is cheaper
+    to count than ``left`` and has at least as many rows of each key.
     """
     order_by = F.col(pick) if pick else right_time
     packed = F.struct(order_by.alias("_order"), *[F.col(c).alias(c) for c in right_columns])
     hot = (
-        left.where(F.col(key).isNotNull())
+        (left if counted is None else counted).where(F.col(key).isNotNull())
         .groupBy(F.col(key).alias("_k"))
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > rows_per_task)
@@ -61,7 +63,7 @@ def asof_join(
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         .drop("_salts")
     )
-    lcols = left.columns
+    lcols = [c for c in left.columns if c != key]  # the key travels as `_k`
     l_ = (
         left.select(
             F.col(key).alias("_k"),
@@ -87,4 +89,5 @@ def asof_join(
     # Structs compare field by field, so the maximum is the row with the greatest `_order`.
     carried = both.withColumn("_in_force", F.max("_r").over(w))
     out = carried.where(F.col("_side") == 1)
-    return out.select(*[F.col(f"_l.{c}").alias(c) for c in lcols], *[F.col(f"_in_force.{c}").alias(c) for c in right_columns])
+    own = [F.col("_k" if c == key else f"_l.{c}").alias(c) for c in left.columns]
+    return out.select(*own, *[F.col(f"_in_force.{c}").alias(c) for c in right_columns])

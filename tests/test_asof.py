@@ -25,3 +25,13 @@ def test_asof_matches_brute_force(spark, rows_per_task):
         best = max(live) if live else (None, None)
         expected.append((i, k, t, *best))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_hot_keys_counted_on_another_table(spark):
+    left = spark.createDataFrame([(i, 1, i) for i in range(9)] + [(9, 2, 0), (10, None, 3)], "id long, k long, t long")
+    right = spark.createDataFrame([(1, 0, "a"), (1, 5, "b"), (2, 1, "c")], "k long, t long, v string")
+    counted = left.select("k").union(left.select("k"))
+    got = asof_join(left, right, "k", F.col("t"), F.col("t"), ["v"], salt_by=["id"], rows_per_task=2, counted=counted)
+    assert got.columns == ["id", "k", "t", "v"]
+    expected = [(i, 1, i, "a" if i < 5 else "b") for i in range(9)] + [(9, 2, 0, None), (10, None, 3, None)]
+    assert sorted(map(tuple, got.collect())) == expected
