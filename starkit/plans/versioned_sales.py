@@ -23,7 +23,9 @@ from starkit.plans import customers as cu
 from starkit.plans import retail_base as rb
 from starkit.session import run_folder, write_table, write_tables
 
-VERSION_COLUMNS = ["customer_key", "effective_date", "customer_name", "city", "historical_membership", "segment"]
+# What a sale keeps of its customer version; names and memberships are read from the dimension by its key.
+VERSION_COLUMNS = ["customer_key", "effective_date"]
+FACT_COLUMNS = ["sale_id", "sale_date", "customer_key", "store_key", "product_key", "quantity", "unit_price", "total_amount"]
 
 
 def version_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +75,7 @@ def build_versioned_sales(spark: SparkSession, root: str, out: str | None = None
     )
     stores, products = small["stores"], small["products"]
     sales = rb.current_sales(spark, root).select(
-        "sale_id", "customer_id", "product_id", "branch_id", "quantity", "sold_at", "loaded_at"
+        "sale_id", "customer_id", "product_id", "branch_id", "quantity", dates.sale_date("sold_at").alias("sale_date"), "loaded_at"
     )
     sales = sales.join(products.select("product_id"), "product_id", "left_semi").join(
         stores.select("branch_id"), "branch_id", "left_semi"
@@ -87,16 +89,16 @@ def build_versioned_sales(spark: SparkSession, root: str, out: str | None = None
         VERSION_COLUMNS,
         salt_by=["sale_id"],
         pick="effective_date",
+        counted=rb.sales_history(spark, root),
     ).where(F.col("customer_key").isNotNull())
     priced = (
         bound.join(products.select("product_id", "product_key", "unit_price"), "product_id")
         .join(stores.select("branch_id", "store_key"), "branch_id")
-        .withColumn("sale_date", dates.sale_date("sold_at"))
         .withColumn("total_amount", (F.col("quantity") * F.col("unit_price")).cast("decimal(21,2)"))
     )
-    bound_rows = write_table(priced, f"{out}/stg_sales_bound")
+    bound_rows = write_table(priced.drop("loaded_at"), f"{out}/stg_sales_bound")
     fact = write_table(
-        assign_keys(bound_rows, ["sale_id"], "sales_key").select(
+        assign_keys(bound_rows.select(*FACT_COLUMNS), ["sale_id"], "sales_key").select(
             "sales_key",
             F.col("sale_id").alias("transaction_id"),
             F.col("sale_date").alias("transaction_date"),

@@ -18,3 +18,9 @@ CASES = {
 def test_matches_sql(spark, duck, root, name):
     job, sql = CASES[name]
     rows_equal(job(spark, root).collect(), duck.execute(sql).fetchall(), ordered=True)
+
+
+def test_bound_sales_carry_keys_not_names(spark, root, tmp_path):
+    vs.build_versioned_sales(spark, root, f"{tmp_path}/out")
+    columns = spark.read.parquet(f"{tmp_path}/out/stg_sales_bound").columns
+    assert "customer_key" in columns and not {"customer_name", "city", "historical_membership", "segment"} & set(columns)
