@@ -1,14 +1,14 @@
 """How many different customers bought, per area and period.
 
 Distinct counts don't add up: who buys on two days counts once in their month. So each
-day keeps its buyers as bitmaps, which do merge: into months, quarters and years, and from
-branches into regions. Sales are read once, and a new load rewrites only the days it
-touches.
+day keeps its buyers. With a customer's days in order, the first one in a month, quarter or
+year is known, and these first days do add up. Sales are read once, and a new load rewrites
+only the days it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starkit.operators.batch_log import BatchLog
@@ -18,7 +18,10 @@ from starkit.plans.sales_loads import KEY, VERSION
 from starkit.plans.sales_summaries import sales_snapshots, take_in_batches
 from starkit.session import run_folder, write_table
 
-BUYERS = f"{VERSION} long, sale_date date, branch_id long, bucket long, buyers binary, sales long"
+BUYERS = f"{VERSION} long, sale_date date, branch_id long, customer_id long, sales long"
+PERIODS = ("day", "month", "quarter", "year")
+# Columns that tell the areas of a level apart.
+AREAS = {"business": [], "region": ["region"], "branch": ["branch_id"]}
 VIEW = "customer_reach"
 
 CUSTOMER_REACH_SQL = """
@@ -37,32 +40,43 @@ WHERE customer_id IS NOT NULL GROUP BY ALL ORDER BY ALL
 
 
 def refresh_buyers(spark: SparkSession, history: DataFrame, path: str) -> DataFrame:
-    """Buyers per day, branch and bucket of customer ids, after storing anew the days that new batches touch."""
+    """Buyers per day and branch with their number of sales, after storing anew the days that new batches touch."""
     feed = take_in_batches(spark, history, path)
-    log = BatchLog(spark, f"{path}/buyers", BUYERS, VERSION)
+    log = BatchLog(spark, f"{path}/daily_buyers", BUYERS, VERSION)
     if log.mark() != feed.mark():
         day = F.to_date("sold_at").alias("sale_date")
         days = feed.read(after=log.mark()).select(day).distinct()
         sales = state_from_feed(feed, KEY, sales_snapshots(spark, path)).select("customer_id", "branch_id", day)
         rows = (
             sales.where("customer_id is not null")
-            .join(days, "sale_date", "left_semi")
-            .groupBy("sale_date", "branch_id", F.bitmap_bucket_number("customer_id").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("customer_id")).alias("buyers"), F.count("*").alias("sales"))
+            .join(F.broadcast(days), "sale_date", "left_semi")
+            .groupBy("sale_date", "branch_id", "customer_id")
+            .agg(F.count("*").alias("sales"))
         )
         # A day's first row has no buyers: it replaces the day also when no sale is left there.
         rows = rows.unionByName(days.withColumn("sales", F.lit(0).cast("long")), allowMissingColumns=True)
         log.append(rows.withColumn(VERSION, F.lit(feed.mark()).cast("long")), feed.mark())
     stored = log.read()
     newest = stored.groupBy("sale_date").agg(F.max(VERSION).alias(VERSION))
-    return stored.join(newest, ["sale_date", VERSION]).where("sales > 0").drop(VERSION)
+    return stored.join(F.broadcast(newest), ["sale_date", VERSION]).where("sales > 0").drop(VERSION)
 
 
-def _merged(rows: DataFrame, period: str) -> DataFrame:
-    """Bitmaps of shorter periods merged into those of ``period``."""
-    start = F.col("start") if period == "day" else F.trunc("start", period)
-    merged = rows.groupBy("area_level", "area", start.alias("start"), "bucket")
-    return merged.agg(F.bitmap_or_agg("buyers").alias("buyers"), F.sum("sales").alias("sales"))
+def _start(day: str | Column, period: str) -> Column:
+    return F.col(day) if period == "day" else F.trunc(day, period)
+
+
+def first_days(buyers: DataFrame) -> DataFrame:
+    """Per day and branch: sales, and for each level and period the buyers who hadn't bought there earlier in the period.
+
+    Rows are brought together by customer once, for all levels and periods. Even an account
+    that many share has only one row for each day and branch.
+    """
+    for level, columns in AREAS.items():
+        before = F.lag("sale_date").over(Window.partitionBy("customer_id", *columns).orderBy("sale_date"))
+        buyers = buyers.withColumn(f"{level}_before", before)
+    first = lambda level, period: ~_start(f"{level}_before", period).eqNullSafe(_start("sale_date", period))
+    counts = [F.count_if(first(level, period)).alias(f"{level}_{period}") for level in AREAS for period in PERIODS]
+    return buyers.groupBy("sale_date", "branch_id", "region").agg(F.sum("sales").alias("sales"), *counts)
 
 
 def customer_reach(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -74,17 +88,22 @@ def customer_reach(spark: SparkSession, root: str, out: str | None = None) -> Da
     out = out or run_folder(spark, "customer_reach")
     buyers = refresh_buyers(spark, rb.sales_history(spark, root), out)
     branches = rb.branches(spark, root).select("branch_id", "region")
-    area = lambda level, name: F.struct(F.lit(level).alias("area_level"), name.alias("area"))
+    run = run_folder(spark, "reach_periods")
+    days = write_table(first_days(buyers.join(F.broadcast(branches), "branch_id", "left")), f"{run}/first_days")
     branch = F.when(F.col("region").isNotNull(), F.col("branch_id").cast("string"))
-    areas = F.inline(F.array(area("business", F.lit("all")), area("region", F.col("region")), area("branch", branch)))
-    placed = buyers.join(branches, "branch_id", "left").select(F.col("sale_date").alias("start"), "bucket", "buyers", "sales", areas)
-    rows, report, run = placed.where("area is not null"), None, run_folder(spark, "reach_periods")
-    for period in ("day", "month", "quarter", "year"):
-        rows = write_table(_merged(rows, period), f"{run}/{period}")
-        counts = rows.groupBy("area_level", "area", F.lit(period).alias("period"), F.col("start").alias("period_start")).agg(
-            F.sum(F.bitmap_count("buyers")).alias("customers"), F.sum("sales").alias("sales")
+    areas = {"business": F.lit("all"), "region": F.col("region"), "branch": branch}
+    figures = [
+        F.struct(
+            F.lit(level).alias("area_level"), area.alias("area"), F.lit(period).alias("period"),
+            _start("sale_date", period).alias("period_start"), F.col(f"{level}_{period}").alias("customers"), "sales",
         )
-        report = counts if report is None else report.union(counts)
+        for level, area in areas.items()
+        for period in PERIODS
+    ]
+    rows = days.select(F.inline(F.array(*figures))).where("area is not null")
+    report = rows.groupBy("area_level", "area", "period", "period_start").agg(
+        F.sum("customers").alias("customers"), F.sum("sales").alias("sales")
+    )
     written = write_table(report, f"{run}/report")
     spark.sql(f"CREATE OR REPLACE VIEW {VIEW} AS SELECT * FROM parquet.`{run}/report`")
     return written.orderBy("area_level", "area", "period", "period_start")
