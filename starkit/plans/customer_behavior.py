@@ -67,21 +67,32 @@ FROM d JOIN v ON day BETWEEN effective_date AND expiry_date GROUP BY month_start
 """
 
 
-def members_by_month(versions: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """(month_start, membership, customers, member_days, at_month_end) for the months from ``first`` to ``last``.
+def months_held(versions: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Customers, days and customers at the month's end per month and membership, still in parts that add up.
 
-    Each version meets only the months in which it is in force, and a customer's days are
-    summed before customers are counted.
+    A version that fills a month is its customer's only one there, as a customer's versions
+    don't overlap; all of these make one row. Only those that begin or end within a month
+    are brought together by customer.
     """
     start = F.greatest(F.trunc("effective_date", "month"), F.lit(first))
     end = F.least(F.trunc("expiry_date", "month"), F.lit(last))
     months = F.when(start <= end, F.sequence(start, end, F.expr("interval 1 month")))
     month_end = F.last_day("month_start")
     days = F.datediff(F.least("expiry_date", month_end), F.greatest("effective_date", "month_start")) + 1
-    held = versions.withColumn("month_start", F.explode(months)).groupBy("month_start", "membership", "customer_id")
-    held = held.agg(F.sum(days).alias("days"), F.max(F.col("expiry_date") >= month_end).alias("at_end"))
-    return held.groupBy("month_start", "membership").agg(
-        F.count("*").alias("customers"), F.sum("days").alias("member_days"), F.count_if("at_end").alias("at_month_end")
+    whole = (F.col("effective_date") <= F.col("month_start")) & (F.col("expiry_date") >= month_end)
+    held = versions.withColumn("month_start", F.explode(months)).withColumn("whole", whole)
+    held = held.groupBy("month_start", "membership", "whole", F.when(~F.col("whole"), F.col("customer_id")).alias("changed")).agg(
+        F.count("*").alias("versions"), F.sum(days).alias("days"), F.max(F.col("expiry_date") >= month_end).alias("at_end")
+    )
+    customers = F.when(F.col("whole"), F.col("versions")).otherwise(1)
+    at_end = F.when(F.col("at_end"), customers).otherwise(0)
+    return held.select("month_start", "membership", customers.alias("customers"), "days", at_end.alias("at_end"))
+
+
+def members_by_month(versions: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """(month_start, membership, customers, member_days, at_month_end) for the months from ``first`` to ``last``."""
+    return months_held(versions, first, last).groupBy("month_start", "membership").agg(
+        F.sum("customers").alias("customers"), F.sum("days").alias("member_days"), F.sum("at_end").alias("at_month_end")
     )
 
 
