@@ -96,13 +96,14 @@ def orphan_rows(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     """(sale_id, missing, missing_id): sales whose customer or product is NULL or unknown.
 
     Ids are checked once each; only unknown ones go back to the single sales, so a
-    customer with a large share of all sales is looked up once.
+    customer with a large share of all sales is looked up once. There each task keeps the
+    unknown ids in memory and lets the sales pass by, unsorted.
     """
     found = []
     for what, known in (("customer", customers), ("product", products)):
         column = f"{what}_id"
         unknown = sales.select(column).distinct().join(known, column, "left_anti").where(F.col(column).isNotNull())
-        missing = sales.join(unknown, column, "left_semi").unionByName(sales.where(F.col(column).isNull()))
+        missing = sales.join(unknown.hint("shuffle_hash"), column, "left_semi").unionByName(sales.where(F.col(column).isNull()))
         found.append(missing.select("sale_id", F.lit(what).alias("missing"), F.col(column).alias("missing_id")))
     return found[0].unionByName(found[1])
 

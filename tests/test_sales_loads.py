@@ -41,3 +41,12 @@ def test_incremental_load_audits(spark, root):
     assert out["duplicates"].count() == 0
     counts = [r.rows_after_batch for r in out["row_counts"].orderBy("batch_id").collect()]
     assert counts == sorted(counts) and counts[-1] == out["table"].count()
+
+
+def test_orphan_check_does_not_sort_sales(spark):
+    sales = spark.createDataFrame([(1, 7, 5), (2, 8, 5), (3, None, 6)], "sale_id long, customer_id long, product_id long")
+    customers, products = spark.createDataFrame([(7,)], "customer_id long"), spark.createDataFrame([(5,)], "product_id long")
+    found = sl.orphan_rows(sales, customers, products)
+    assert sorted((r.sale_id, r.missing, r.missing_id) for r in found.collect()) == [(2, "customer", 8), (3, "customer", None), (3, "product", 6)]
+    joins = [x for x in found._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftSemi" in x]
+    assert joins and all("ShuffledHashJoin" in x for x in joins)
