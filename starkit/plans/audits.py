@@ -8,6 +8,7 @@ from starkit.operators import quality as q
 from starkit.plans import retail_base as rb
 from starkit.plans.sales_loads import orphan_rows
 from starkit.plans.sqltext import with_current
+from starkit.session import run_folder, write_table
 from starkit.sources.tables import read_table
 
 RAW_TABLES = [
@@ -77,7 +78,8 @@ WHERE product_id IS NULL OR product_id NOT IN (SELECT product_id FROM products)
 
 def audit_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Current sales whose customer or product is NULL or missing, one row per missing parent."""
-    cur = rb.current_sales(spark, root)
+    cur = rb.current_sales(spark, root).select("sale_id", "customer_id", "product_id")
+    cur = write_table(cur, f"{run_folder(spark, 'audit_orphans')}/current_sales")  # read once for each check below
     customers = read_table(spark, root, "customer_master").select("customer_id").distinct()
     products = read_table(spark, root, "products").select("product_id")
     return orphan_rows(cur, customers, products)

@@ -19,3 +19,8 @@ CASES = {
 def test_matches_sql(spark, duck, root, name):
     job, sql = CASES[name]
     rows_equal(job(spark, root).collect(), duck.execute(sql).fetchall())
+
+
+def test_orphan_audit_finds_current_sales_once(spark, root):
+    plan = au.audit_orphans(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "sales_batches" not in plan
