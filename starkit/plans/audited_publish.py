@@ -49,7 +49,10 @@ GROUP BY ALL ORDER BY b.batch_id
 
 
 def _audited(rows: DataFrame, spark: SparkSession, root: str) -> DataFrame:
-    """``rows`` with ``orphan``: the customer or product is null or not on file. Each id is looked up once."""
+    """``rows`` with ``orphan``: the customer or product is null or not on file. Each id is looked up once.
+
+    Tasks keep only the missing ids in memory; the rows pass by unsorted.
+    """
     known = {
         "customer_id": read_table(spark, root, "customer_master").select("customer_id").distinct(),
         "product_id": read_table(spark, root, "products").select("product_id"),
@@ -57,7 +60,7 @@ def _audited(rows: DataFrame, spark: SparkSession, root: str) -> DataFrame:
     orphan = F.lit(False)
     for column, ids in known.items():
         missing = rows.select(column).distinct().join(ids, column, "left_anti").where(F.col(column).isNotNull())
-        rows = rows.join(missing.withColumn(f"no_{column}", F.lit(True)), column, "left")
+        rows = rows.join(missing.withColumn(f"no_{column}", F.lit(True)).hint("shuffle_hash"), column, "left")
         orphan = orphan | F.col(column).isNull() | F.col(f"no_{column}").isNotNull()
     return rows.select(KEY, VERSION, *COMPARED, orphan.alias("orphan"))
 
