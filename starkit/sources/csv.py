@@ -50,8 +50,9 @@ def split_lines(spark: SparkSession, path: str, fmt: CsvFormat) -> DataFrame:
     # Rows of one split keep file order, so (split start, row) orders a file's lines.
     lines = raw.select("file_name", F.struct("_block", "_row").alias("_pos"), "_block", "line")
     if fmt.header:
-        heads = lines.where(F.col("_block") == 0).groupBy("file_name").agg(F.min("_pos").alias("_head"))
-        lines = lines.join(heads, "file_name", "left").where(F.col("_head").isNull() | (F.col("_pos") != F.col("_head")))
+        heads = lines.where(F.col("_block") == 0).groupBy("file_name").agg(F.min("_pos").alias("_pos"))
+        # By position too: the file's name alone would bring a large file's lines to one task.
+        lines = lines.join(heads, ["file_name", "_pos"], "left_anti")
     return lines.where(F.col("line") != "").select("file_name", F.col("_pos").alias("line_no"), "line")
 
 
@@ -81,16 +82,17 @@ def split_records(spark: SparkSession, path: str, fmt: CsvFormat) -> DataFrame:
     lines = raw.withColumn("_inner", before).join(splits, ["file_name", "_block"])
     lines = lines.withColumn("_start", F.when((F.col("_before") + F.col("_inner")) % 2 == 0, position))
     # A record that an earlier split began is named by that split's last start.
-    starts = lines.groupBy("file_name", "_block").agg(F.max("_start").alias("_last"))
-    starts = starts.select("file_name", "_block", F.max("_last").over(earlier).alias("_open"))
+    starts = lines.groupBy("file_name", "_block").agg(F.min("_start").alias("_first"), F.max("_start").alias("_last"))
+    head = F.min("_first").over(Window.partitionBy("file_name"))
+    starts = starts.select("file_name", "_block", F.max("_last").over(earlier).alias("_open"), head.alias("_head"))
     upto = within.rowsBetween(Window.unboundedPreceding, 0)
     own = F.coalesce(F.max("_start").over(upto), "_open")
-    lines = lines.join(starts, ["file_name", "_block"]).select("file_name", own.alias("line_no"), position.alias("_pos"), "line")
+    lines = lines.join(starts, ["file_name", "_block"])
+    lines = lines.select("file_name", own.alias("line_no"), position.alias("_pos"), "line", "_head")
+    if fmt.header:
+        lines = lines.where(F.col("line_no") != F.col("_head"))
     pieces = F.transform(F.array_sort(F.collect_list(F.struct("_pos", "line"))), lambda x: x["line"])
     records = lines.groupBy("file_name", "line_no").agg(F.array_join(pieces, "\n").alias("line"))
-    if fmt.header:
-        heads = records.groupBy("file_name").agg(F.min("line_no").alias("_head"))
-        records = records.join(heads, "file_name").where(F.col("line_no") != F.col("_head"))
     records = records.select("file_name", "line_no", F.regexp_replace("line", r"\r\z", "").alias("line"))
     return records.where(F.col("line") != "")
 

@@ -7,9 +7,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from starkit.operators.tables import append, append_values, conform, empty_like
-from starkit.sources.csv import LoadRefused, list_files, load_csv, load_csv_columns
+from starkit.sources.csv import LoadRefused, list_files, load_csv, load_csv_columns, split_lines, split_records
 from starkit.sources.delimited import CsvFormat, Field, RecordSpec
 
 SPEC = RecordSpec((Field("k", "bigint"), Field("v"), Field("m", "decimal(12,2)")))
@@ -113,6 +114,27 @@ def test_one_file_read_in_many_splits(spark):
         spark.conf.unset("spark.sql.files.openCostInBytes")
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_lines_of_one_file_stay_spread_over_tasks(spark, multiline):
+    """Leaving out the header doesn't bring a whole file to one task, also where no table is small enough to broadcast."""
+    folder = _folder([f"{j},text {j},1.00" for j in range(2000)])
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        read = split_records if multiline else split_lines
+        lines = read(spark, folder, CsvFormat(multiline=multiline))
+        sizes = [r["count"] for r in lines.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sum(sizes) == 2000 and max(sizes) < 1000
+
+
 def test_fields_of_any_length_and_many_quotes(spark):
     long, quotes = "x," * 50_000, '"' * 5_000
     lines = [f'1,"{long}",1.00', f'2,"{quotes * 2}",2.00', f'3,"{quotes + chr(34)}",3.00', '4,a"b,4.00']
